@@ -189,7 +189,7 @@ def latest_state_gl(spark: SparkSession, landing_dir: str, start_date: _dt.date
     current = keyed.join(latest, (keyed["entry_no"] == latest["entry_no"]) & (run == F.col("_latest")), "left_semi")
     unkeyed = full_dump(raw).where(F.col("entry_no").isNull())
     state = current.unionByName(unkeyed)
-    return posting_window(conform(state, GL_ENTRIES, loaded_at or default_loaded_at()), start_date)
+    return posting_window(conform(state, GL_ENTRIES, loaded_at or default_loaded_at(spark, landing_dir)), start_date)
 
 
 def compare_gl_refreshes(spark: SparkSession, landing_dir: str, start_date: _dt.date = DEFAULT_START,
@@ -246,13 +246,46 @@ class Loaded:
         return V.VIEWS[name](self.tables)
 
 
+_BUILDS: dict[tuple, Loaded] = {}
+
+
+def landing_fingerprint(spark: SparkSession, landing_dir: str) -> tuple:
+    """Size and modification time of every landed table file: a cheap change detector."""
+    from ledgermart.sources.tables import _fs
+
+    out = []
+    for name in ENTITIES:
+        fs, p = _fs(spark, f"{landing_dir.rstrip('/')}/{name}.parquet")
+        for st in fs.listStatus(p):
+            out.append((name, str(st.getPath().getName()), int(st.getLen()), int(st.getModificationTime())))
+    return tuple(sorted(out))
+
+
+def clear_build_cache() -> None:
+    """Forget published builds, so the next job loads from the landings again."""
+    _BUILDS.clear()
+
+
 def full_load(spark: SparkSession, landing_dir: str, start_date: _dt.date = DEFAULT_START,
-              loaded_at: _dt.datetime | None = None, warehouse: str | None = None) -> Loaded:
-    """Stage all nine inputs, build and publish the mart; returns the loaded warehouse."""
+              loaded_at: _dt.datetime | None = None, warehouse: str | None = None, reuse: bool = True) -> Loaded:
+    """Stage all nine inputs, build and publish the mart; returns the loaded warehouse.
+
+    Within one session, a build of unchanged landings (same files, sizes and
+    modification times) with the same parameters is reused instead of being
+    loaded again; ``reuse=False`` or an explicit ``warehouse`` always loads.
+    """
+    key = None
+    if reuse and warehouse is None:
+        key = (id(spark), landing_dir.rstrip("/"), start_date, loaded_at, landing_fingerprint(spark, landing_dir))
+        if key in _BUILDS:
+            return _BUILDS[key]
     wh = _warehouse(spark, warehouse)
     counts = load_staging_full(spark, landing_dir, wh, start_date, loaded_at)
     build_mart(spark, wh, start_date)
-    return Loaded(spark, wh, counts)
+    loaded = Loaded(spark, wh, counts)
+    if key is not None:
+        _BUILDS[key] = loaded
+    return loaded
 
 
 def incremental_load(spark: SparkSession, landing_dir: str, start_date: _dt.date = DEFAULT_START,
@@ -260,7 +293,7 @@ def incremental_load(spark: SparkSession, landing_dir: str, start_date: _dt.date
                      warehouse: str | None = None) -> Loaded:
     """Ledgers by look-back replay, masters and sheets fully; mart rebuilt and published."""
     wh = _warehouse(spark, warehouse)
-    loaded_at = loaded_at or default_loaded_at()
+    full_stamp = loaded_at or default_loaded_at(spark, landing_dir)
     counts: dict[str, int] = {}
     for landing, contract in ENTITIES.items():
         if landing in LEDGER_LANDINGS:
@@ -268,7 +301,7 @@ def incremental_load(spark: SparkSession, landing_dir: str, start_date: _dt.date
             counts[contract.table] = wh.staging(contract.table).manifest().rows
         else:
             m = full_refresh(wh.staging(contract.table),
-                             staged_landing(spark, landing_dir, landing, start_date, loaded_at), {"mode": "full"})
+                             staged_landing(spark, landing_dir, landing, start_date, full_stamp), {"mode": "full"})
             counts[contract.table] = m.rows
     build_mart(spark, wh, start_date)
     return Loaded(spark, wh, counts)

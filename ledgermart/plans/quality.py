@@ -138,11 +138,13 @@ def reconcile_totals(staged_gl: DataFrame, fact_gl: DataFrame, dim_date: DataFra
     pav = plan_actual.groupBy(
         F.format_string("%04d-%02d", F.col("analysis_year"), F.col("analysis_month")).alias("year_month")
     ).agg(F.sum("actual_amount").alias("plan_view_actual"))
-    keys = staged.select("year_month").unionByName(fact.select("year_month")).unionByName(
-        view.select("year_month")).unionByName(pav.select("year_month")).distinct()
-    out = keys
-    for part in (staged, fact, view, pav):
-        out = out.join(part, out["year_month"].eqNullSafe(part["year_month"]), "left").drop(part["year_month"])
+    layers = [p.withColumnRenamed("year_month", f"_ym{i}") for i, p in enumerate((staged, fact, view, pav))]
+    keys = layers[0].select(F.col("_ym0").alias("year_month"))
+    for i, p in enumerate(layers[1:], start=1):
+        keys = keys.unionByName(p.select(F.col(f"_ym{i}").alias("year_month")))
+    out = keys.distinct()
+    for i, part in enumerate(layers):
+        out = out.join(part, F.col("year_month").eqNullSafe(F.col(f"_ym{i}")), "left").drop(f"_ym{i}")
 
     def z(c: str):
         return F.coalesce(F.col(c), F.lit(0)).cast(SUM_MONEY)

@@ -25,9 +25,22 @@ DEFAULT_START = _dt.date(2024, 1, 1)
 DEFAULT_LOOKBACK = 14
 
 
-def default_loaded_at() -> _dt.datetime:
-    """One load timestamp, taken once per load (wall clock, microseconds)."""
-    return _dt.datetime.now().replace(tzinfo=None)
+TIMESTAMPED_LANDINGS = ("gl_entries_raw", "vendor_entries_raw", "customer_entries_raw", "vendor_master",
+                        "customer_master", "project_master", "cost_center_master")
+
+
+def default_loaded_at(spark: SparkSession, landing_dir: str) -> _dt.datetime:
+    """Load timestamp of a full load: the latest extraction time among the ERP landings.
+
+    Deterministic, so that reloading the same landings reproduces the same
+    staged rows; pass ``loaded_at`` explicitly to stamp the wall clock.
+    """
+    parts = [read_landing(spark, landing_dir, t).agg(F.max("extracted_at").alias("m")) for t in TIMESTAMPED_LANDINGS]
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p)
+    m = stacked.agg(F.max("m").alias("m")).collect()[0]["m"]
+    return m if m is not None else _dt.datetime(1970, 1, 1)
 
 
 class Warehouse:
@@ -75,7 +88,9 @@ def staged_landing(
     raw = read_landing(spark, landing_dir, landing)
     if landing in LEDGER_LANDINGS:
         raw = full_dump(raw)
-    return stage_entity(raw, contract, start_date, loaded_at or default_loaded_at())
+    if loaded_at is None:
+        loaded_at = default_loaded_at(spark, landing_dir)
+    return stage_entity(raw, contract, start_date, loaded_at)
 
 
 def full_refresh(table: VersionedTable, df: DataFrame, meta: dict | None = None) -> Manifest:
@@ -91,7 +106,7 @@ def load_staging_full(
     loaded_at: _dt.datetime | None = None,
 ) -> dict[str, int]:
     """Full load of all nine staging tables with one ``loaded_at``; rows per table."""
-    loaded_at = loaded_at or default_loaded_at()
+    loaded_at = loaded_at or default_loaded_at(spark, landing_dir)
     counts: dict[str, int] = {}
     for landing, contract in ENTITIES.items():
         df = staged_landing(spark, landing_dir, landing, start_date, loaded_at)
@@ -148,7 +163,9 @@ def refresh_ledger_incremental(
 
     The earliest run is a full refresh windowed at ``start_date``; each
     later run on date d replaces the window from d - ``lookback_days``.
-    Rows appended by run i carry ``loaded_at + i`` seconds. Every run is
+    Rows appended by a run carry the run's latest ``extracted_at`` (or, when
+    ``loaded_at`` is given, ``loaded_at`` plus the run's index in seconds), so
+    later runs always carry later values. Every run is
     one committed version whose manifest records the run and its load
     statistics, so calling this again resumes after the last applied run
     (and changes nothing once all are applied). ``stop_after_runs`` stops
@@ -158,7 +175,6 @@ def refresh_ledger_incremental(
     table = warehouse.staging(contract.table)
     raw = read_landing(spark, landing_dir, landing)
     dates = extraction_dates(raw)
-    base = loaded_at or default_loaded_at()
     current = table.manifest()
     applied = current.meta.get("applied") if current else None
     history = list(current.meta.get("history", [])) if current else []
@@ -169,8 +185,10 @@ def refresh_ledger_incremental(
         if stop_after_runs is not None and done >= stop_after_runs:
             break
         rows = run_rows(raw, day)
-        landed = rows.count()
-        batch = conform(rows, contract, base + _dt.timedelta(seconds=i))
+        probe = rows.agg(F.count(F.lit(1)).alias("n"), F.max("extracted_at").alias("m")).collect()[0]
+        landed = probe["n"]
+        stamp = probe["m"] if loaded_at is None else loaded_at + _dt.timedelta(seconds=i)
+        batch = conform(rows, contract, stamp)
         if applied is None:
             parts = table.write_parts(posting_window(batch, start_date, contract.date_column))
             stats = {"rows_loaded": sum(int(p["rows"]) for p in parts.values()), "rows_deleted": 0}
