@@ -25,14 +25,14 @@ def normalize_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*[normalize_header(c) for c in df.columns])
 
 
-def candidate_columns(df: DataFrame, contract: Contract) -> dict[str, list[tuple[str, T.DataType]]]:
-    """Target -> source columns (positional names and types), in source order."""
+def candidate_columns(df: DataFrame, contract: Contract, by_name: bool = False) -> dict[str, list[tuple[str, T.DataType]]]:
+    """Target -> source columns (positional names, or own names, and types), in source order."""
     amap = contract.alias_map()
     out: dict[str, list[tuple[str, T.DataType]]] = {f.name: [] for f in contract.fields}
     for i, fld in enumerate(df.schema.fields):
         target = amap.get(normalize_header(fld.name))
         if target is not None:
-            out[target].append((f"_src{i}", fld.dataType))
+            out[target].append((f"`{fld.name}`" if by_name else f"_src{i}", fld.dataType))
     return out
 
 
@@ -55,9 +55,13 @@ def _typed(kind: str, raw: Column) -> Column:
     raise ValueError(f"unknown kind {kind!r}")
 
 
-def conform_columns(df: DataFrame, contract: Contract, skip_blank: bool = False) -> list[Column]:
-    """The typed contract columns of ``df``, as expressions over positional names."""
-    cands = candidate_columns(df, contract)
+def conform_columns(df: DataFrame, contract: Contract, skip_blank: bool = False, by_name: bool = False) -> list[Column]:
+    """The typed contract columns of ``df``.
+
+    Expressions refer to positional names (``_src<i>``, see :func:`conform`)
+    or, with ``by_name=True``, to the frame's own (unique) column names.
+    """
+    cands = candidate_columns(df, contract, by_name)
     target_types = {f.name: KIND_TYPES[f.kind] for f in contract.fields}
     exprs: dict[str, Column] = {}
     for f in contract.fields:

@@ -175,29 +175,46 @@ def refresh_ledger_incremental(
     table = warehouse.staging(contract.table)
     raw = read_landing(spark, landing_dir, landing)
     dates = extraction_dates(raw)
-    current = table.manifest()
-    applied = current.meta.get("applied") if current else None
-    history = list(current.meta.get("history", [])) if current else []
     done = 0
     for i, day in enumerate(dates):
+        current = table.manifest()
+        applied = current.meta.get("applied") if current else None
         if applied is not None and day.isoformat() <= applied:
             continue
         if stop_after_runs is not None and done >= stop_after_runs:
             break
-        rows = run_rows(raw, day)
-        probe = rows.agg(F.count(F.lit(1)).alias("n"), F.max("extracted_at").alias("m")).collect()[0]
-        landed = probe["n"]
-        stamp = probe["m"] if loaded_at is None else loaded_at + _dt.timedelta(seconds=i)
-        batch = conform(rows, contract, stamp)
-        if applied is None:
-            parts = table.write_parts(posting_window(batch, start_date, contract.date_column))
-            stats = {"rows_loaded": sum(int(p["rows"]) for p in parts.values()), "rows_deleted": 0}
-        else:
-            parts, stats = replace_from_date(table, batch, incremental_start(day, lookback_days), current)
-        after = sum(int(p["rows"]) for p in parts.values())
-        history.append(RunStats(day.isoformat(), int(landed), int(stats["rows_loaded"]), int(stats["rows_deleted"]), after).__dict__)
-        meta = {"mode": "incremental", "applied": day.isoformat(), "history": history}
-        current = table.commit(Manifest((current.version if current else 0) + 1, parts, meta))
-        applied = day.isoformat()
+        stamp = None if loaded_at is None else loaded_at + _dt.timedelta(seconds=i)
+        apply_run(table, contract, run_rows(raw, day), day, start_date, lookback_days, stamp)
         done += 1
-    return [RunStats(**h) for h in history]
+    final = table.manifest()
+    return [RunStats(**h) for h in (final.meta.get("history", []) if final else [])]
+
+
+def apply_run(table: VersionedTable, contract: Contract, rows: DataFrame, day: _dt.date,
+              start_date: _dt.date = DEFAULT_START, lookback_days: int = DEFAULT_LOOKBACK,
+              loaded_at: _dt.datetime | None = None) -> Manifest | None:
+    """Apply one extraction run's landed rows to a ledger staging table, once.
+
+    The first run seen by the table is a full refresh windowed at
+    ``start_date``; later runs replace the look-back window. A run at or
+    before the table's last applied run is skipped, so re-applying after a
+    restart changes nothing. The run and its statistics are committed with
+    the data in one manifest.
+    """
+    current = table.manifest()
+    applied = current.meta.get("applied") if current else None
+    if applied is not None and day.isoformat() <= applied:
+        return None
+    history = list(current.meta.get("history", [])) if current else []
+    probe = rows.agg(F.count(F.lit(1)).alias("n"), F.max("extracted_at").alias("m")).collect()[0]
+    batch = conform(rows, contract, loaded_at if loaded_at is not None else probe["m"])
+    if applied is None:
+        parts = table.write_parts(posting_window(batch, start_date, contract.date_column))
+        stats = {"rows_loaded": sum(int(p["rows"]) for p in parts.values()), "rows_deleted": 0}
+    else:
+        parts, stats = replace_from_date(table, batch, incremental_start(day, lookback_days), current)
+    after = sum(int(p["rows"]) for p in parts.values())
+    history.append(RunStats(day.isoformat(), int(probe["n"]), int(stats["rows_loaded"]),
+                            int(stats["rows_deleted"]), after).__dict__)
+    meta = {"mode": "incremental", "applied": day.isoformat(), "history": history}
+    return table.commit(Manifest((current.version if current else 0) + 1, parts, meta))
