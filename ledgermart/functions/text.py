@@ -11,9 +11,10 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing runs of Unicode white space, plus the four ASCII
-# information separators (0x1c-0x1f) that Python's str.strip() also removes.
-_EDGE_SPACE = r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+$"
+# Every character that counts as white space when stripping text: Unicode
+# white space plus the ASCII information separators 0x1c-0x1f, i.e. exactly
+# the characters for which Python's str.isspace() is true.
+WHITESPACE = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
 
 
 def as_column(c: str | Column) -> Column:
@@ -26,7 +27,7 @@ def clean_text(c: str | Column) -> Column:
 
     Case and inner text are kept. NULL stays NULL.
     """
-    stripped = F.regexp_replace(as_column(c).cast("string"), _EDGE_SPACE, "")
+    stripped = F.btrim(as_column(c).cast("string"), F.lit(WHITESPACE))
     return F.when(stripped == "", F.lit(None).cast("string")).otherwise(stripped)
 
 

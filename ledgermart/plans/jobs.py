@@ -160,12 +160,17 @@ def restartable_gl_refresh(spark: SparkSession, landing_dir: str, stops: tuple[i
 def incremental_load_counts(spark: SparkSession, landing_dir: str, start_date: _dt.date = DEFAULT_START,
                             lookback_days: int = DEFAULT_LOOKBACK, warehouse: str | None = None) -> DataFrame:
     """Rows landed, loaded, deleted and kept per ledger and extraction run."""
+    from ledgermart.plans.concurrency import run_together
+
     wh = _warehouse(spark, warehouse)
-    rows = []
-    for landing in LEDGER_LANDINGS:
-        for s in refresh_ledger_incremental(spark, landing_dir, wh, landing, start_date, lookback_days):
-            rows.append((LEDGER_TABLE_NAMES[landing], _dt.date.fromisoformat(s.extraction_date), s.rows_landed,
-                         s.rows_loaded, s.rows_deleted, s.rows_after))
+    replays = run_together({
+        landing: (lambda landing=landing: refresh_ledger_incremental(
+            spark, landing_dir, wh, landing, start_date, lookback_days))
+        for landing in LEDGER_LANDINGS
+    })
+    rows = [(LEDGER_TABLE_NAMES[landing], _dt.date.fromisoformat(s.extraction_date), s.rows_landed, s.rows_loaded,
+             s.rows_deleted, s.rows_after)
+            for landing in LEDGER_LANDINGS for s in replays[landing]]
     return spark.createDataFrame(
         rows, "table_name string, extraction_date date, rows_landed bigint, rows_loaded bigint, "
               "rows_deleted bigint, rows_after bigint")
@@ -292,17 +297,21 @@ def incremental_load(spark: SparkSession, landing_dir: str, start_date: _dt.date
                      lookback_days: int = DEFAULT_LOOKBACK, loaded_at: _dt.datetime | None = None,
                      warehouse: str | None = None) -> Loaded:
     """Ledgers by look-back replay, masters and sheets fully; mart rebuilt and published."""
+    from ledgermart.plans.concurrency import run_together
+
     wh = _warehouse(spark, warehouse)
     full_stamp = loaded_at or default_loaded_at(spark, landing_dir)
-    counts: dict[str, int] = {}
-    for landing, contract in ENTITIES.items():
-        if landing in LEDGER_LANDINGS:
-            refresh_ledger_incremental(spark, landing_dir, wh, landing, start_date, lookback_days, loaded_at)
-            counts[contract.table] = wh.staging(contract.table).manifest().rows
-        else:
-            m = full_refresh(wh.staging(contract.table),
-                             staged_landing(spark, landing_dir, landing, start_date, full_stamp), {"mode": "full"})
-            counts[contract.table] = m.rows
+
+    def load(landing: str, table: str):
+        def run() -> int:
+            if landing in LEDGER_LANDINGS:
+                refresh_ledger_incremental(spark, landing_dir, wh, landing, start_date, lookback_days, loaded_at)
+                return wh.staging(table).manifest().rows
+            df = staged_landing(spark, landing_dir, landing, start_date, full_stamp)
+            return full_refresh(wh.staging(table), df, {"mode": "full"}).rows
+        return run
+
+    counts = run_together({c.table: load(landing, c.table) for landing, c in ENTITIES.items()})
     build_mart(spark, wh, start_date)
     return Loaded(spark, wh, counts)
 

@@ -94,29 +94,53 @@ class MartBuild:
         return sum(self.wh.staging(t).manifest().rows for t in tables)
 
     def build_dimensions(self) -> None:
+        from ledgermart.plans.concurrency import run_together
+
         gl, vl, cl = (self.stg("stg_gl_ledger_entries"), self.stg("stg_vendor_ledger_entries"),
                       self.stg("stg_customer_ledger_entries"))
         plan, layout = self.stg("stg_plan_values"), self.stg("stg_financial_statement_layout")
         n = self.staged_rows
         g, v, c = "stg_gl_ledger_entries", "stg_vendor_ledger_entries", "stg_customer_ledger_entries"
-        self._write("dim_date", D.dim_date(self.spark, gl, vl, cl, plan, self.start_date))
-        pnl = self._write("dim_pnl_structure", D.dim_pnl_structure(
-            layout, plan, n("stg_financial_statement_layout", "stg_plan_values")))
-        self._write("dim_gl_account", D.dim_gl_account(layout, gl, pnl, n("stg_financial_statement_layout", g)))
-        self._write("dim_vendor", D.dim_vendor(self.stg("stg_vendors"), vl, plan, n("stg_vendors", v, "stg_plan_values")))
-        self._write("dim_customer", D.dim_customer(self.stg("stg_customers"), cl, n("stg_customers", c)))
-        self._write("dim_project", D.dim_project(self.stg("stg_projects"), gl, vl, cl, n("stg_projects", g, g, v, c)))
-        self._write("dim_cost_center", D.dim_cost_center(self.stg("stg_cost_centers"), gl, vl, cl,
-                                                         n("stg_cost_centers", g, v, c)))
+        bounds = {
+            "pnl": n("stg_financial_statement_layout", "stg_plan_values"),
+            "acc": n("stg_financial_statement_layout", g),
+            "vendor": n("stg_vendors", v, "stg_plan_values"),
+            "customer": n("stg_customers", c),
+            "project": n("stg_projects", g, g, v, c),
+            "cc": n("stg_cost_centers", g, v, c),
+        }
+        run_together({
+            "dim_date": lambda: self._write("dim_date", D.dim_date(self.spark, gl, vl, cl, plan, self.start_date)),
+            "dim_pnl_structure": lambda: self._write(
+                "dim_pnl_structure", D.dim_pnl_structure(layout, plan, bounds["pnl"])),
+            "dim_vendor": lambda: self._write(
+                "dim_vendor", D.dim_vendor(self.stg("stg_vendors"), vl, plan, bounds["vendor"])),
+            "dim_customer": lambda: self._write(
+                "dim_customer", D.dim_customer(self.stg("stg_customers"), cl, bounds["customer"])),
+            "dim_project": lambda: self._write(
+                "dim_project", D.dim_project(self.stg("stg_projects"), gl, vl, cl, bounds["project"])),
+            "dim_cost_center": lambda: self._write(
+                "dim_cost_center", D.dim_cost_center(self.stg("stg_cost_centers"), gl, vl, cl, bounds["cc"])),
+        })
+        # Accounts need the numbered P&L structure.
+        self._write("dim_gl_account", D.dim_gl_account(layout, gl, self.frames["dim_pnl_structure"], bounds["acc"]))
 
     def build_facts(self) -> None:
+        from ledgermart.plans.concurrency import run_together
+
         dims = self.dims()
+        dims.calendar_bounds()
         gl, vl, cl = (self.stg("stg_gl_ledger_entries"), self.stg("stg_vendor_ledger_entries"),
                       self.stg("stg_customer_ledger_entries"))
-        self._write("fact_gl_entries", M.fact_gl_entries(gl, vl, cl, dims))
-        self._write("fact_vendor_ledger_entries", M.fact_vendor_ledger(vl, dims))
-        self._write("fact_customer_ledger_entries", M.fact_customer_ledger(cl, dims))
-        self._write("fact_plan_costs", M.fact_plan_costs(self.stg("stg_plan_values"), dims))
+        run_together({
+            "fact_gl_entries": lambda: self._write("fact_gl_entries", M.fact_gl_entries(gl, vl, cl, dims)),
+            "fact_vendor_ledger_entries": lambda: self._write("fact_vendor_ledger_entries",
+                                                              M.fact_vendor_ledger(vl, dims)),
+            "fact_customer_ledger_entries": lambda: self._write("fact_customer_ledger_entries",
+                                                                M.fact_customer_ledger(cl, dims)),
+            "fact_plan_costs": lambda: self._write("fact_plan_costs",
+                                                   M.fact_plan_costs(self.stg("stg_plan_values"), dims)),
+        })
 
 
 def build_mart(spark: SparkSession, warehouse: Warehouse, start_date: _dt.date | None = DEFAULT_START,

@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 
 from ledgermart.operators.conform import conform
 from ledgermart.plans.contracts import ENTITIES, LEDGER_LANDINGS, Contract
-from ledgermart.sources.landing import extraction_dates, incremental_start, posting_window, read_landing, run_rows
+from ledgermart.sources.landing import (
+    extraction_dates,
+    incremental_start,
+    posting_window,
+    read_landing,
+    run_rows,
+    spread_thin_scan,
+)
 from ledgermart.sources.tables import NULL_PART, Manifest, VersionedTable
 
 DEFAULT_START = _dt.date(2024, 1, 1)
@@ -87,7 +94,7 @@ def staged_landing(
     contract = ENTITIES[landing]
     raw = read_landing(spark, landing_dir, landing)
     if landing in LEDGER_LANDINGS:
-        raw = full_dump(raw)
+        raw = spread_thin_scan(full_dump(raw))
     if loaded_at is None:
         loaded_at = default_loaded_at(spark, landing_dir)
     return stage_entity(raw, contract, start_date, loaded_at)
@@ -106,13 +113,17 @@ def load_staging_full(
     loaded_at: _dt.datetime | None = None,
 ) -> dict[str, int]:
     """Full load of all nine staging tables with one ``loaded_at``; rows per table."""
+    from ledgermart.plans.concurrency import run_together
+
     loaded_at = loaded_at or default_loaded_at(spark, landing_dir)
-    counts: dict[str, int] = {}
-    for landing, contract in ENTITIES.items():
-        df = staged_landing(spark, landing_dir, landing, start_date, loaded_at)
-        m = full_refresh(warehouse.staging(contract.table), df, {"mode": "full"})
-        counts[contract.table] = m.rows
-    return counts
+
+    def load(landing: str, table: str):
+        def run() -> int:
+            df = staged_landing(spark, landing_dir, landing, start_date, loaded_at)
+            return full_refresh(warehouse.staging(table), df, {"mode": "full"}).rows
+        return run
+
+    return run_together({c.table: load(landing, c.table) for landing, c in ENTITIES.items()})
 
 
 @dataclass
@@ -207,7 +218,7 @@ def apply_run(table: VersionedTable, contract: Contract, rows: DataFrame, day: _
         return None
     history = list(current.meta.get("history", [])) if current else []
     probe = rows.agg(F.count(F.lit(1)).alias("n"), F.max("extracted_at").alias("m")).collect()[0]
-    batch = conform(rows, contract, loaded_at if loaded_at is not None else probe["m"])
+    batch = conform(spread_thin_scan(rows), contract, loaded_at if loaded_at is not None else probe["m"])
     if applied is None:
         parts = table.write_parts(posting_window(batch, start_date, contract.date_column))
         stats = {"rows_loaded": sum(int(p["rows"]) for p in parts.values()), "rows_deleted": 0}

@@ -140,3 +140,15 @@ def source_limit(df: DataFrame, n: int | None, key: str = "entry_no") -> DataFra
     if isinstance(n, bool) or not isinstance(n, int) or n <= 0:
         raise ValueError(f"row cap must be a positive integer, got {n!r}")
     return df.orderBy(F.col(key).asc_nulls_last()).limit(n)
+
+
+def spread_thin_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the cluster has task slots.
+
+    Conforming is CPU-bound, so a landing that arrives as a few large row
+    groups would keep most cores idle; it is then spread round-robin over
+    the default parallelism. Scans of many files (the normal case at scale)
+    are left untouched and never shuffled.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
