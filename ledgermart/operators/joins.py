@@ -3,9 +3,9 @@
 A dimension is broadcast only after its row count is known to be below a
 limit (the count comes from the table's manifest or a cheap Parquet count);
 above it the join stays a shuffle join, where adaptive execution can still
-split skewed keys. Rows whose join key is NULL can never match, so they
-bypass the shuffle instead of piling onto the one task that would receive
-every NULL key.
+split skewed keys. Rows whose join key is NULL can never match; their key
+is spread over the partitions instead of piling onto the one task that
+would receive every NULL key.
 """
 
 from __future__ import annotations
@@ -65,20 +65,22 @@ def null_safe_condition(left: DataFrame, right: DataFrame, pairs: list[tuple[str
     return cond
 
 
-def left_join_skip_nulls(left: DataFrame, right: DataFrame, key: str, right_key: str | None = None) -> DataFrame:
-    """``left`` LEFT JOIN ``right`` on ``key``, routing NULL-key rows around the shuffle.
+def left_join_spread_nulls(left: DataFrame, right: DataFrame, key: str, spread: str,
+                           right_key: str | None = None) -> DataFrame:
+    """``left`` LEFT JOIN ``right`` on ``key``, with NULL keys spread instead of piled up.
 
-    Same rows and columns as a plain left join; right columns are NULL for
-    rows whose key is NULL. ``right_key`` is the right side's key column
-    (dropped from the output); right columns must not clash with left ones.
+    A plain equi-join sends every NULL-key row to the one partition that
+    NULL hashes to. Here the join key is the pair (key is NULL, key or the
+    row's ``spread`` column as text) against (false, right key): NULL-key
+    rows are distributed by ``spread`` and, since the right side's flag is
+    always false, never match. Same rows and columns as a plain left join.
+    ``right_key`` is the right side's key column (dropped from the output);
+    right columns must not clash with left ones.
     """
     rk = right_key or key
-    rk_tmp = _tmp("rk")
-    r = right.withColumnRenamed(rk, rk_tmp)
-    extra = [c for c in r.columns if c != rk_tmp]
-    matched = left.where(F.col(key).isNotNull()).join(r, F.col(key) == F.col(rk_tmp), "left").drop(rk_tmp)
-    types = dict(r.dtypes)
-    nulls = left.where(F.col(key).isNull()).select(
-        *left.columns, *[F.lit(None).cast(types[c]).alias(c) for c in extra]
-    )
-    return matched.unionByName(nulls)
+    flag, value = _tmp("nf"), _tmp("nv")
+    r = right.select(F.lit(False).alias(flag), F.col(rk).cast("string").alias(value),
+                     *[c for c in right.columns if c != rk])
+    lk = F.col(key)
+    cond = (lk.isNull() == F.col(flag)) & (F.coalesce(lk.cast("string"), F.col(spread).cast("string")) == F.col(value))
+    return left.join(r, cond, "left").drop(flag, value)

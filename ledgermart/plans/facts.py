@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.functions.calendar import date_key
-from ledgermart.operators.joins import broadcast_if_small, left_join_skip_nulls, lookup
+from ledgermart.operators.joins import broadcast_if_small, left_join_spread_nulls, lookup
 from ledgermart.operators.ranking import dedupe_entries, first_per_key
 from ledgermart.plans.dimensions import PLAN_LEVELS
 
@@ -64,8 +64,8 @@ def fact_gl_entries(gl: DataFrame, vendor_ledger: DataFrame, customer_ledger: Da
     """G/L fact: account and P&L line by account, partners by document, project and cost centre by fallback."""
     entries = dedupe_entries(gl)
     bounds = dims.calendar_bounds()
-    f = left_join_skip_nulls(entries, document_rows(vendor_ledger, "vendor_no", "v"), "document_no")
-    f = left_join_skip_nulls(f, document_rows(customer_ledger, "customer_no", "c"), "document_no")
+    f = left_join_spread_nulls(entries, document_rows(vendor_ledger, "vendor_no", "v"), "document_no", "entry_no")
+    f = left_join_spread_nulls(f, document_rows(customer_ledger, "customer_no", "c"), "document_no", "entry_no")
     f = f.withColumn("posting_date_id", date_id_within("posting_date", bounds))
     f = dims.lookup(f, "dim_gl_account", "gl_account_no", "gl_account_no",
                     {"gl_account_id": "gl_account_id", "pnl_structure_id": "pnl_structure_id"})
