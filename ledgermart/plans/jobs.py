@@ -565,3 +565,20 @@ def upsert_vendor_batch(spark, landing_dir, **kw):
     ld = full_load(spark, landing_dir, **kw)
     incoming = vendor_master_members(ld.staging("stg_vendors"))
     return merge_vendor_batch(ld, ld.mart("dim_vendor"), incoming)
+
+
+def overdue_receivables_detail(spark, landing_dir, as_of: _dt.date | None = None, **kw):
+    """Overdue receivables with days overdue (default as of the latest extraction run)."""
+    as_of = as_of or latest_run_date(spark, landing_dir, "customer_entries_raw")
+    return R.overdue_receivables_detail(full_load(spark, landing_dir, **kw).view("v_customer_ledger_entries"), as_of)
+
+
+def aged_payables(spark, landing_dir, as_of: _dt.date | None = None, **kw):
+    """Open payables per vendor by days past due (default as of the latest extraction run)."""
+    as_of = as_of or latest_run_date(spark, landing_dir)
+    return R.aged_payables(full_load(spark, landing_dir, **kw).view("v_vendor_ledger_entries"), as_of)
+
+
+def cost_center_pnl(spark, landing_dir, **kw):
+    """Per-cost-centre P&L by year and top level."""
+    return R.cost_center_pnl(full_load(spark, landing_dir, **kw).view("v_gl_entries"))

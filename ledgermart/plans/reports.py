@@ -184,3 +184,46 @@ def approx_open_invoice_counts(v_vendor: DataFrame, rsd: float = 0.01) -> DataFr
     return v_vendor.groupBy("vendor_no").agg(
         F.approx_count_distinct(F.when(open_inv, F.col("document_no")), rsd).cast("double").alias("approx_open_invoices")
     )
+
+
+def overdue_receivables_detail(v_customer: DataFrame, as_of: _dt.date) -> DataFrame:
+    """Open receivables past their due date as of ``as_of``, with days overdue."""
+    due = F.col("due_date")
+    rows = v_customer.where((F.col("open") == F.lit(True)) & due.isNotNull() & (due < F.lit(as_of)))
+    return rows.select("customer_no", "customer_name", "document_no", "document_type", "posting_date", "due_date",
+                       "amount_lcy", "remaining_amount_lcy",
+                       F.datediff(F.lit(as_of), due).cast("int").alias("days_overdue"))
+
+
+# Upper bounds (in days past due) of the ageing buckets after "not due".
+AGE_BUCKETS = ((30, "overdue_1_30"), (60, "overdue_31_60"), (90, "overdue_61_90"))
+
+
+def aged_payables(v_vendor: DataFrame, as_of: _dt.date) -> DataFrame:
+    """Open payables per vendor split by days past due as of ``as_of`` (source sign).
+
+    Buckets: not yet due (due on or after ``as_of``), 1-30, 31-60, 61-90 and
+    over 90 days past due, and open items without a due date; their sum is
+    the open amount.
+    """
+    is_open = F.col("open") == F.lit(True)
+    late = F.datediff(F.lit(as_of), F.col("due_date"))
+    amt = F.col("remaining_amount_lcy")
+    buckets = [_zero(F.sum(F.when(is_open & (late <= 0), amt))).alias("not_due")]
+    low = 0
+    for high, name in AGE_BUCKETS:
+        buckets.append(_zero(F.sum(F.when(is_open & (late > low) & (late <= high), amt))).alias(name))
+        low = high
+    buckets.append(_zero(F.sum(F.when(is_open & (late > low), amt))).alias(f"overdue_over_{low}"))
+    buckets.append(_zero(F.sum(F.when(is_open & F.col("due_date").isNull(), amt))).alias("no_due_date"))
+    buckets.append(_zero(F.sum(F.when(is_open, amt))).alias("open_amount"))
+    return v_vendor.groupBy("vendor_no", "vendor_name").agg(*buckets)
+
+
+def cost_center_pnl(v_gl: DataFrame) -> DataFrame:
+    """Result by cost centre, year and top P&L level; revenue positive."""
+    lines = v_gl.where(F.col("cost_center_code").isNotNull() & F.coalesce(*[F.col(c) for c in LEVELS]).isNotNull())
+    return lines.groupBy("cost_center_code", "posting_year", "pnl_level_1").agg(
+        (-F.sum("amount")).cast(SUM_MONEY).alias("result"),
+        F.count(F.lit(1)).cast("bigint").alias("lines"),
+    )

@@ -22,9 +22,11 @@ stream picks them up. Two kinds of jobs:
 from __future__ import annotations
 
 import datetime as _dt
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,6 +39,10 @@ from ledgermart.plans.staging import DEFAULT_LOOKBACK, DEFAULT_START, Warehouse,
 from ledgermart.sources.landing import LANDING_SCHEMAS, run_rows
 from ledgermart.sources.tables import Manifest, VersionedTable
 
+# The state operator runs in Python workers, which need not have this package
+# installed: ship this module's code with the task instead of a reference.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def landing_stream(spark: SparkSession, folder: str, landing: str, max_files: int | None = None) -> DataFrame:
     """A file stream of landed Parquet files of one landing, with its declared schema."""
