@@ -29,7 +29,7 @@ from ledgermart.plans.staging import (
     refresh_ledger_incremental,
     staged_landing,
 )
-from ledgermart.sources.landing import extraction_dates, read_landing, source_limit
+from ledgermart.sources.landing import landing_runs, read_landing, source_limit
 from ledgermart.sources.tables import new_warehouse
 
 STAGING_OF = {landing: c.table for landing, c in ENTITIES.items()}
@@ -192,7 +192,7 @@ def latest_state_gl(spark: SparkSession, landing_dir: str, start_date: _dt.date
     keyed = raw.where(F.col("entry_no").isNotNull())
     latest = keyed.groupBy("entry_no").agg(F.max(run).alias("_latest"))
     current = keyed.join(latest, (keyed["entry_no"] == latest["entry_no"]) & (run == F.col("_latest")), "left_semi")
-    unkeyed = full_dump(raw).where(F.col("entry_no").isNull())
+    unkeyed = full_dump(spark, landing_dir, "gl_entries_raw").where(F.col("entry_no").isNull())
     state = current.unionByName(unkeyed)
     return posting_window(conform(state, GL_ENTRIES, loaded_at or default_loaded_at(spark, landing_dir)), start_date)
 
@@ -211,7 +211,7 @@ def quarantine(spark: SparkSession, landing_dir: str, warehouse: str | None = No
     from ledgermart.sources.tables import VersionedTable
 
     wh = _warehouse(spark, warehouse)
-    parts = [Q.quarantine_rejected_rows(full_dump(read_landing(spark, landing_dir, t)), t) for t in LEDGER_LANDINGS]
+    parts = [Q.quarantine_rejected_rows(full_dump(spark, landing_dir, t), t) for t in LEDGER_LANDINGS]
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
     table = VersionedTable(spark, f"{wh.root}/quality/quarantine",
                            "source_table string, entry_no bigint, extracted_at timestamp_ntz, reason string, "
@@ -225,7 +225,7 @@ def late_ledger_arrivals(spark: SparkSession, landing_dir: str) -> DataFrame:
     parts = []
     for t in LEDGER_LANDINGS:
         raw = read_landing(spark, landing_dir, t)
-        parts.append(Q.late_arrivals(raw, t, extraction_dates(raw)))
+        parts.append(Q.late_arrivals(raw, t, [r.day for r in landing_runs(spark, landing_dir, t)]))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
@@ -429,8 +429,7 @@ def v_plan_actual_vendor(spark, landing_dir, **kw):
 # -- reports -----------------------------------------------------------------------
 def latest_run_date(spark: SparkSession, landing_dir: str, landing: str = "vendor_entries_raw") -> _dt.date:
     """Calendar date of the latest extraction run of a landing: the data's 'today'."""
-    m = read_landing(spark, landing_dir, landing).agg(F.max("extracted_at").alias("m")).collect()[0]["m"]
-    return m.date()
+    return landing_runs(spark, landing_dir, landing)[-1].day
 
 
 def pnl_matrix(spark, landing_dir, year: int | None = None, **kw):

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from ledgermart.operators.conform import conform
 from ledgermart.plans.contracts import ENTITIES, LEDGER_LANDINGS, Contract
 from ledgermart.sources.landing import (
-    extraction_dates,
     incremental_start,
+    landing_runs,
     posting_window,
+    Run,
     read_landing,
     run_rows,
     spread_thin_scan,
@@ -42,12 +43,8 @@ def default_loaded_at(spark: SparkSession, landing_dir: str) -> _dt.datetime:
     Deterministic, so that reloading the same landings reproduces the same
     staged rows; pass ``loaded_at`` explicitly to stamp the wall clock.
     """
-    parts = [read_landing(spark, landing_dir, t).agg(F.max("extracted_at").alias("m")) for t in TIMESTAMPED_LANDINGS]
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-    m = stacked.agg(F.max("m").alias("m")).collect()[0]["m"]
-    return m if m is not None else _dt.datetime(1970, 1, 1)
+    lasts = [r.last for t in TIMESTAMPED_LANDINGS for r in landing_runs(spark, landing_dir, t)]
+    return max(lasts) if lasts else _dt.datetime(1970, 1, 1)
 
 
 class Warehouse:
@@ -75,12 +72,11 @@ def stage_entity(raw: DataFrame, contract: Contract, start_date: _dt.date | None
     return df
 
 
-def full_dump(raw: DataFrame) -> DataFrame:
-    """The rows of the earliest extraction date (the full dump)."""
-    first = raw.agg(F.min("extracted_at").alias("m")).collect()[0]["m"]
-    if first is None:
-        return raw.limit(0)
-    return run_rows(raw, first.date())
+def full_dump(spark: SparkSession, landing_dir: str, landing: str) -> DataFrame:
+    """The landed rows of the earliest extraction date (the full dump)."""
+    raw = read_landing(spark, landing_dir, landing)
+    runs = landing_runs(spark, landing_dir, landing)
+    return run_rows(raw, runs[0].day) if runs else raw.limit(0)
 
 
 def staged_landing(
@@ -92,9 +88,10 @@ def staged_landing(
 ) -> DataFrame:
     """The staged rows of one landing under full refresh, not yet written."""
     contract = ENTITIES[landing]
-    raw = read_landing(spark, landing_dir, landing)
     if landing in LEDGER_LANDINGS:
-        raw = spread_thin_scan(full_dump(raw))
+        raw = spread_thin_scan(full_dump(spark, landing_dir, landing))
+    else:
+        raw = read_landing(spark, landing_dir, landing)
     if loaded_at is None:
         loaded_at = default_loaded_at(spark, landing_dir)
     return stage_entity(raw, contract, start_date, loaded_at)
@@ -185,9 +182,9 @@ def refresh_ledger_incremental(
     contract = ENTITIES[landing]
     table = warehouse.staging(contract.table)
     raw = read_landing(spark, landing_dir, landing)
-    dates = extraction_dates(raw)
     done = 0
-    for i, day in enumerate(dates):
+    for i, run in enumerate(landing_runs(spark, landing_dir, landing)):
+        day = run.day
         current = table.manifest()
         applied = current.meta.get("applied") if current else None
         if applied is not None and day.isoformat() <= applied:
@@ -195,7 +192,7 @@ def refresh_ledger_incremental(
         if stop_after_runs is not None and done >= stop_after_runs:
             break
         stamp = None if loaded_at is None else loaded_at + _dt.timedelta(seconds=i)
-        apply_run(table, contract, run_rows(raw, day), day, start_date, lookback_days, stamp)
+        apply_run(table, contract, run_rows(raw, day), day, start_date, lookback_days, stamp, run)
         done += 1
     final = table.manifest()
     return [RunStats(**h) for h in (final.meta.get("history", []) if final else [])]
@@ -203,29 +200,32 @@ def refresh_ledger_incremental(
 
 def apply_run(table: VersionedTable, contract: Contract, rows: DataFrame, day: _dt.date,
               start_date: _dt.date = DEFAULT_START, lookback_days: int = DEFAULT_LOOKBACK,
-              loaded_at: _dt.datetime | None = None) -> Manifest | None:
+              loaded_at: _dt.datetime | None = None, run: Run | None = None) -> Manifest | None:
     """Apply one extraction run's landed rows to a ledger staging table, once.
 
     The first run seen by the table is a full refresh windowed at
     ``start_date``; later runs replace the look-back window. A run at or
     before the table's last applied run is skipped, so re-applying after a
     restart changes nothing. The run and its statistics are committed with
-    the data in one manifest.
+    the data in one manifest. ``run`` gives the run's row count and last
+    extraction time when already known; otherwise they are aggregated here.
     """
     current = table.manifest()
     applied = current.meta.get("applied") if current else None
     if applied is not None and day.isoformat() <= applied:
         return None
     history = list(current.meta.get("history", [])) if current else []
-    probe = rows.agg(F.count(F.lit(1)).alias("n"), F.max("extracted_at").alias("m")).collect()[0]
-    batch = conform(spread_thin_scan(rows), contract, loaded_at if loaded_at is not None else probe["m"])
+    if run is None:
+        probe = rows.agg(F.count(F.lit(1)).alias("n"), F.max("extracted_at").alias("m")).collect()[0]
+        run = Run(day, int(probe["n"]), probe["m"], probe["m"])
+    batch = conform(spread_thin_scan(rows), contract, loaded_at if loaded_at is not None else run.last)
     if applied is None:
         parts = table.write_parts(posting_window(batch, start_date, contract.date_column))
         stats = {"rows_loaded": sum(int(p["rows"]) for p in parts.values()), "rows_deleted": 0}
     else:
         parts, stats = replace_from_date(table, batch, incremental_start(day, lookback_days), current)
     after = sum(int(p["rows"]) for p in parts.values())
-    history.append(RunStats(day.isoformat(), int(probe["n"]), int(stats["rows_loaded"]),
+    history.append(RunStats(day.isoformat(), run.rows, int(stats["rows_loaded"]),
                             int(stats["rows_deleted"]), after).__dict__)
     meta = {"mode": "incremental", "applied": day.isoformat(), "history": history}
     return table.commit(Manifest((current.version if current else 0) + 1, parts, meta))

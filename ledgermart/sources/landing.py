@@ -8,6 +8,7 @@ The earliest run is the full dump, later ones are incremental look-backs.
 from __future__ import annotations
 
 import datetime as _dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -152,3 +153,48 @@ def spread_thin_scan(df: DataFrame) -> DataFrame:
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+
+
+@dataclass(frozen=True)
+class Run:
+    """One extraction run of a landing: its date, landed rows and extraction time span."""
+
+    day: _dt.date
+    rows: int
+    first: _dt.datetime
+    last: _dt.datetime
+
+
+_RUNS: dict[tuple, list[Run]] = {}
+
+
+def _file_fingerprint(spark: SparkSession, path: str) -> tuple:
+    from ledgermart.sources.tables import _fs
+
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return ()
+    return tuple(sorted((str(s.getPath().getName()), int(s.getLen()), int(s.getModificationTime()))
+                        for s in fs.listStatus(p)))
+
+
+def landing_runs(spark: SparkSession, landing_dir: str, name: str) -> list[Run]:
+    """The extraction runs of a landing, ascending, from one small aggregate.
+
+    One pass over ``extracted_at`` gives every run's row count and time span;
+    the result is kept for the session while the landing's files are
+    unchanged, so the full dump, the default load time and an incremental
+    replay all share it instead of scanning the column again.
+    """
+    path = f"{landing_dir.rstrip('/')}/{name}.parquet"
+    key = (id(spark), path, _file_fingerprint(spark, path))
+    if key not in _RUNS:
+        rows = (
+            read_landing(spark, landing_dir, name)
+            .where(F.col("extracted_at").isNotNull())
+            .groupBy(extraction_date().alias("d"))
+            .agg(F.count(F.lit(1)).alias("n"), F.min("extracted_at").alias("lo"), F.max("extracted_at").alias("hi"))
+            .collect()
+        )
+        _RUNS[key] = sorted((Run(r["d"], int(r["n"]), r["lo"], r["hi"]) for r in rows), key=lambda r: r.day)
+    return _RUNS[key]
