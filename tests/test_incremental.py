@@ -98,3 +98,28 @@ def test_compare_refreshes_reports_only_differences(spark, small_dir):
     diff = jobs.compare_gl_refreshes(spark, small_dir)
     assert diff.where(~F.col("side").isin("full_only", "incremental_only")).count() == 0
     assert diff.where(F.col("copies") <= 0).count() == 0
+
+
+def test_crash_between_write_and_commit_then_restart(spark, small_dir, monkeypatch):
+    from ledgermart.sources.tables import VersionedTable
+
+    expected = jobs.refresh_gl_entries_incremental(spark, small_dir).drop("loaded_at")
+    wh = Warehouse(spark, new_warehouse(spark))
+    real_commit = VersionedTable.commit
+    calls = {"n": 0}
+
+    def failing_commit(self, manifest):
+        calls["n"] += 1
+        if calls["n"] == 3:
+            raise RuntimeError("made-up crash after the run's data was written")
+        return real_commit(self, manifest)
+
+    monkeypatch.setattr(VersionedTable, "commit", failing_commit)
+    with pytest.raises(RuntimeError):
+        refresh_ledger_incremental(spark, small_dir, wh, "gl_entries_raw")
+    # Readers still see the last whole run: two runs committed, the third not.
+    assert len(wh.staging(GL_ENTRIES.table).manifest().meta["history"]) == 2
+    monkeypatch.setattr(VersionedTable, "commit", real_commit)
+    refresh_ledger_incremental(spark, small_dir, wh, "gl_entries_raw")
+    got = wh.read_staging(GL_ENTRIES.table).drop("loaded_at")
+    assert expected.exceptAll(got).count() == 0 and got.exceptAll(expected).count() == 0
