@@ -281,7 +281,8 @@ def full_load(spark: SparkSession, landing_dir: str, start_date: _dt.date = DEFA
     """
     key = None
     if reuse and warehouse is None:
-        key = (id(spark), landing_dir.rstrip("/"), start_date, loaded_at, landing_fingerprint(spark, landing_dir))
+        key = (spark.sparkContext.applicationId, landing_dir.rstrip("/"), start_date, loaded_at,
+               landing_fingerprint(spark, landing_dir))
         if key in _BUILDS:
             return _BUILDS[key]
     wh = _warehouse(spark, warehouse)

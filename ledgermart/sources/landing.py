@@ -187,7 +187,7 @@ def landing_runs(spark: SparkSession, landing_dir: str, name: str) -> list[Run]:
     replay all share it instead of scanning the column again.
     """
     path = f"{landing_dir.rstrip('/')}/{name}.parquet"
-    key = (id(spark), path, _file_fingerprint(spark, path))
+    key = (spark.sparkContext.applicationId, path, _file_fingerprint(spark, path))
     if key not in _RUNS:
         rows = (
             read_landing(spark, landing_dir, name)
