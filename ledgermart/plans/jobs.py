@@ -256,14 +256,9 @@ _BUILDS: dict[tuple, Loaded] = {}
 
 def landing_fingerprint(spark: SparkSession, landing_dir: str) -> tuple:
     """Size and modification time of every landed table file: a cheap change detector."""
-    from ledgermart.sources.tables import _fs
+    from ledgermart.sources.landing import _file_fingerprint
 
-    out = []
-    for name in ENTITIES:
-        fs, p = _fs(spark, f"{landing_dir.rstrip('/')}/{name}.parquet")
-        for st in fs.listStatus(p):
-            out.append((name, str(st.getPath().getName()), int(st.getLen()), int(st.getModificationTime())))
-    return tuple(sorted(out))
+    return tuple((name, _file_fingerprint(spark, f"{landing_dir.rstrip('/')}/{name}.parquet")) for name in ENTITIES)
 
 
 def clear_build_cache() -> None:
@@ -318,7 +313,7 @@ def incremental_load(spark: SparkSession, landing_dir: str, start_date: _dt.date
 
 
 def _dataset_counts(spark: SparkSession, loaded: Loaded) -> DataFrame:
-    V.register_views(loaded.tables)
+    V.register_warehouse(loaded)
     rows = [(f"staging.{t}", n) for t, n in sorted(loaded.staging_rows.items())]
     rows += [(f"mart.{t}", n) for t, n in sorted(loaded.store.rows(loaded.manifest).items())]
     return _counts(spark, rows, "dataset")

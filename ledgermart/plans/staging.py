@@ -144,10 +144,11 @@ def replace_from_date(table: VersionedTable, batch: DataFrame, start: _dt.date,
     parts = dict(prev.parts) if prev else {}
     date_col = table.partition_date
     boundary = start.strftime("%Y-%m")
-    affected = [k for k in parts if k != NULL_PART and k >= boundary]
-    kept_old = table.read_parts([boundary], prev).where(F.col(date_col) < F.lit(start))
+    month = {k: k.split("#")[0] for k in parts}
+    affected = [k for k in parts if month[k] != NULL_PART and month[k] >= boundary]
+    kept_old = table.read_parts([k for k in parts if month[k] == boundary], prev).where(F.col(date_col) < F.lit(start))
     incoming = posting_window(batch, start, date_col)
-    kept_rows = kept_old.count() if boundary in parts else 0
+    kept_rows = kept_old.count() if boundary in month.values() else 0
     new_parts = table.write_parts(kept_old.unionByName(incoming))
     removed = sum(int(parts[k]["rows"]) for k in affected)
     for k in affected:

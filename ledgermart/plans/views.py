@@ -179,3 +179,22 @@ def register_views(m: MartTables) -> list[str]:
     for name, fn in VIEWS.items():
         fn(m).createOrReplaceTempView(name)
     return list(VIEWS)
+
+
+def register_warehouse(loaded) -> list[str]:
+    """Expose a loaded warehouse to SQL: ``staging_<table>``, ``mart_<table>`` and the four views.
+
+    Each name is a temporary view over the currently published version, so
+    SQL users and BI tools query the same snapshot the report functions use;
+    calling it again after a new load re-points every name at once.
+    """
+    from ledgermart.plans.contracts import ENTITIES
+
+    names = []
+    for contract in ENTITIES.values():
+        loaded.staging(contract.table).createOrReplaceTempView(f"staging_{contract.table}")
+        names.append(f"staging_{contract.table}")
+    for table, df in loaded.tables.frames.items():
+        df.createOrReplaceTempView(f"mart_{table}")
+        names.append(f"mart_{table}")
+    return names + register_views(loaded.tables)

@@ -169,6 +169,7 @@ _RUNS: dict[tuple, list[Run]] = {}
 
 
 def _file_fingerprint(spark: SparkSession, path: str) -> tuple:
+    """Names, sizes and modification times of the files under ``path``."""
     from ledgermart.sources.tables import _fs
 
     fs, p = _fs(spark, path)

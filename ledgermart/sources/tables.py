@@ -209,6 +209,27 @@ class VersionedTable:
             for r in counts
         }
 
+    def append(self, df: DataFrame, meta: dict | None = None) -> Manifest | None:
+        """Append ``df`` (matched by column name) as the next version; an empty batch changes nothing.
+
+        Parts of the new rows are added beside the existing ones; for a
+        month-partitioned table, rows of an existing month go to an extra
+        folder of that month.
+        """
+        prev = self.manifest()
+        written = self.write_parts(df.select(*[f.name for f in self.schema.fields]))
+        if not any(int(p["rows"]) for p in written.values()):
+            return None
+        parts = dict(prev.parts) if prev else {}
+        for key, part in written.items():
+            name = key
+            n = 1
+            while name in parts:
+                n += 1
+                name = f"{key}#{n}"
+            parts[name] = part
+        return self.commit(Manifest((prev.version if prev else 0) + 1, parts, meta or {}))
+
     def overwrite(self, df: DataFrame, meta: dict | None = None) -> Manifest:
         """Replace the whole table by ``df`` as the next version."""
         prev = self.manifest()

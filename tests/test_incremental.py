@@ -123,3 +123,33 @@ def test_crash_between_write_and_commit_then_restart(spark, small_dir, monkeypat
     refresh_ledger_incremental(spark, small_dir, wh, "gl_entries_raw")
     got = wh.read_staging(GL_ENTRIES.table).drop("loaded_at")
     assert expected.exceptAll(got).count() == 0 and got.exceptAll(expected).count() == 0
+
+
+def test_append_adds_rows_and_empty_batch_is_a_no_op(spark):
+    wh = Warehouse(spark, new_warehouse(spark))
+    table = wh.staging(GL_ENTRIES.table)
+    cols = GL_ENTRIES.staged_columns()
+
+    def rows(*entries):
+        return spark.createDataFrame(
+            [tuple({"entry_no": e, "posting_date": dt.date(2026, 1, 5 + e), "source_system": "NAV",
+                    "loaded_at": dt.datetime(2026, 1, 1)}.get(c) for c in cols) for e in entries], GL_ENTRIES.ddl())
+
+    table.overwrite(rows(1, 2))
+    table.append(rows(3))
+    assert table.append(spark.createDataFrame([], GL_ENTRIES.ddl())) is None
+    assert sorted(r["entry_no"] for r in table.read().collect()) == [1, 2, 3]
+    # A later window replacement still sees both folders of the month.
+    parts, stats = replace_from_date(table, rows(4), dt.date(2026, 1, 8), table.manifest())
+    from ledgermart.sources.tables import Manifest
+
+    table.commit(Manifest(table.manifest().version + 1, parts, {}))
+    assert sorted(r["entry_no"] for r in table.read().collect()) == [1, 2, 4]
+    assert stats == {"rows_loaded": 1, "rows_deleted": 1}
+
+
+def test_full_load_registers_the_warehouse_for_sql(spark, small_dir):
+    jobs.run_full_load(spark, small_dir)
+    names = {t.name for t in spark.catalog.listTables()}
+    assert {"staging_stg_gl_ledger_entries", "mart_fact_gl_entries", "v_plan_actual_vendor"} <= names
+    assert spark.sql("SELECT count(*) FROM mart_dim_date").collect()[0][0] > 0
