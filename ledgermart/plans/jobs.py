@@ -577,3 +577,10 @@ def aged_payables(spark, landing_dir, as_of: _dt.date | None = None, **kw):
 def cost_center_pnl(spark, landing_dir, **kw):
     """Per-cost-centre P&L by year and top level."""
     return R.cost_center_pnl(full_load(spark, landing_dir, **kw).view("v_gl_entries"))
+
+
+def reversal_pairs(spark, landing_dir, start_date: _dt.date = DEFAULT_START, loaded_at=None,
+                   warehouse: str | None = None):
+    """Reversed G/L entries with their reversing entry, from the staged G/L."""
+    staged = stage_table(spark, landing_dir, "gl_entries_raw", start_date, loaded_at, warehouse)
+    return Q.reversal_pairs(staged)

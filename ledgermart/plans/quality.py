@@ -326,3 +326,31 @@ def late_arrivals(raw: DataFrame, table_name: str, dates: list[_dt.date]) -> Dat
         F.coalesce("late_amount", F.lit(0)).cast(SUM_MONEY).alias("late_amount"),
     )
 
+
+
+def reversal_pairs(staged_gl: DataFrame) -> DataFrame:
+    """Reversed G/L entries with their reversing entry, so broken or unbalanced reversals are visible.
+
+    Entries are deduplicated by entry number as in the G/L fact. One row per
+    entry with a reversing entry number: whether that partner is staged,
+    whether it points back, its amount and the pair's net amount. The
+    partner side is first cut down to the referenced entry numbers (a
+    semi-join with a size-checked broadcast), so the full ledger is never
+    joined with itself.
+    """
+    from ledgermart.operators.ranking import dedupe_entries
+
+    entries = dedupe_entries(staged_gl)
+    reversed_ = entries.where(F.col("reversed_by_entry_no").isNotNull()).select(
+        "entry_no", "reversed_by_entry_no", "posting_date", "gl_account_no", "amount")
+    wanted = broadcast_if_small(reversed_.select(F.col("reversed_by_entry_no").alias("_p")).distinct())
+    partners = entries.join(wanted, entries["entry_no"] == wanted["_p"], "left_semi").select(
+        F.col("entry_no").alias("_pe"), F.col("reversed_entry_no").alias("_back"), F.col("amount").alias("_pa"))
+    j = reversed_.join(partners, reversed_["reversed_by_entry_no"] == partners["_pe"], "left")
+    return j.select(
+        "entry_no", "reversed_by_entry_no", "posting_date", "gl_account_no", "amount",
+        F.col("_pe").isNotNull().alias("partner_found"),
+        F.coalesce(F.col("_back") == F.col("entry_no"), F.lit(False)).alias("partner_points_back"),
+        F.col("_pa").alias("partner_amount"),
+        (F.col("amount") + F.col("_pa")).cast(SUM_MONEY).alias("net_amount"),
+    )
