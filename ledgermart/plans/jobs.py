@@ -584,3 +584,8 @@ def reversal_pairs(spark, landing_dir, start_date: _dt.date = DEFAULT_START, loa
     """Reversed G/L entries with their reversing entry, from the staged G/L."""
     staged = stage_table(spark, landing_dir, "gl_entries_raw", start_date, loaded_at, warehouse)
     return Q.reversal_pairs(staged)
+
+
+def plan_actual_by_month(spark, landing_dir, **kw):
+    """Monthly plan versus actual summed over all vendors and P&L lines."""
+    return R.plan_actual_by_month(full_load(spark, landing_dir, **kw).view("v_plan_actual_vendor"))

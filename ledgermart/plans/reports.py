@@ -227,3 +227,8 @@ def cost_center_pnl(v_gl: DataFrame) -> DataFrame:
         (-F.sum("amount")).cast(SUM_MONEY).alias("result"),
         F.count(F.lit(1)).cast("bigint").alias("lines"),
     )
+
+
+def plan_actual_by_month(v_pa: DataFrame) -> DataFrame:
+    """Monthly plan versus actual over all vendors and P&L lines; percent and status from the sums."""
+    return _plan_actual_summary(v_pa, ["analysis_year", "analysis_month"], [])
