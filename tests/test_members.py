@@ -142,3 +142,31 @@ def test_blank_key_rows_stay_in_staging_but_not_in_members(spark):
     out = D.dim_vendor(vendors, frame(spark, C.VENDOR_LEDGER, []), frame(spark, C.PLAN_VALUES, []), max_rows=10)
     assert [r["vendor_no"] for r in out.collect()] == ["V1"]
     assert out.where(F.col("vendor_name").isNotNull()).count() == 0
+
+
+def test_vendor_merge_laws(spark, small_dir):
+    from ledgermart.plans import jobs
+    from ledgermart.plans.dimensions import vendor_master_members
+    from ledgermart.plans.merge import merge_vendors
+
+    loaded = jobs.full_load(spark, small_dir)
+    target = loaded.mart("dim_vendor")
+    incoming = vendor_master_members(loaded.staging("stg_vendors"))
+    once = merge_vendors(target, incoming).cache()
+    twice = merge_vendors(once, incoming)
+    assert once.exceptAll(target).count() == 0 and target.exceptAll(once).count() == 0
+    assert twice.exceptAll(once).count() == 0 and once.exceptAll(twice).count() == 0
+
+
+def test_new_vendors_are_numbered_above_the_target(spark):
+    target = spark.createDataFrame([(1, "V1", "Alpha"), (5, "V5", None)], "vendor_id int, vendor_no string, vendor_name string")
+    for col in ("search_name", "post_code", "country_region_code", "phone_no"):
+        target = target.withColumn(col, F.lit(None).cast("string"))
+    target = target.withColumn("blocked", F.lit(None).cast("boolean"))
+    incoming = target.where("vendor_no = 'V5'").withColumn("vendor_name", F.lit("Epsilon")).drop("vendor_id")
+    incoming = incoming.unionByName(incoming.withColumn("vendor_no", F.lit("V3")).withColumn("vendor_name", F.lit("C")))
+    incoming = incoming.unionByName(incoming.where("vendor_no = 'V3'").withColumn("vendor_no", F.lit("V2")))
+    from ledgermart.plans.merge import merge_vendors
+
+    got = sorted((r["vendor_id"], r["vendor_no"], r["vendor_name"]) for r in merge_vendors(target, incoming).collect())
+    assert got == [(1, "V1", "Alpha"), (5, "V5", "Epsilon"), (6, "V2", "C"), (7, "V3", "C")]
