@@ -15,8 +15,7 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) shipped to every task as a broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
+from ledgermart.settings import setting
 
 _ids = itertools.count()
 
@@ -25,12 +24,15 @@ def _tmp(prefix: str) -> str:
     return f"_{prefix}{next(_ids)}"
 
 
-def broadcast_if_small(df: DataFrame, rows: int | None = None, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_small(df: DataFrame, rows: int | None = None, limit: int | None = None) -> DataFrame:
     """Hint a broadcast when ``df`` has at most ``limit`` rows.
 
+    ``limit`` defaults to the session setting ``spark.ledgermart.broadcastRowLimit``.
     ``rows`` is the known row count; when omitted it is counted, which is
     cheap for a materialised dimension.
     """
+    if limit is None:
+        limit = setting(df.sparkSession, "spark.ledgermart.broadcastRowLimit")
     n = df.count() if rows is None else rows
     return F.broadcast(df) if n <= limit else df
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ledgermart.settings import setting
 from ledgermart.sources.tables import lineage_cut
 
 
@@ -47,10 +48,6 @@ def dedupe_entries(df: DataFrame, key: str = "entry_no", first: str = "loaded_at
     return first_per_key(df.where(F.col(key).isNotNull()), [key], [first, *others])
 
 
-# Inputs proven to hold at most this many rows are numbered in one sorted
-# task; larger or unbounded inputs take the range-partitioned path.
-SINGLE_TASK_ROWS = 2_000_000
-
 
 def number_rows(df: DataFrame, order: list[str], id_col: str, start: int = 1, id_type: str = "int",
                 max_rows: int | None = None) -> DataFrame:
@@ -59,14 +56,15 @@ def number_rows(df: DataFrame, order: list[str], id_col: str, start: int = 1, id
     The order must be total (e.g. a unique key) for ids to be reproducible.
     ``max_rows`` is a proven upper bound of the input size (e.g. the sum of
     the row counts of the tables it is derived from). Within
-    ``SINGLE_TASK_ROWS`` one sorted task numbers the rows; otherwise, or
+    ``spark.ledgermart.singleTaskRows`` (a session setting) one sorted task
+    numbers the rows; otherwise, or
     without a bound, rows are range-partitioned and sorted, cut from their
     lineage by a reliable checkpoint, counted per partition, and numbered by
     a broadcast of one offset per partition, so no task sees more than its
     range.
     """
     sort = [F.col(c).asc_nulls_last() for c in order]
-    if max_rows is not None and max_rows <= SINGLE_TASK_ROWS:
+    if max_rows is not None and max_rows <= setting(df.sparkSession, "spark.ledgermart.singleTaskRows"):
         w = Window.orderBy(*sort)
         return df.select((F.row_number().over(w) + F.lit(start - 1)).cast(id_type).alias(id_col), *df.columns)
     ranged = (

@@ -11,11 +11,18 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-MAX_CONCURRENT_JOBS = 4
+from pyspark.sql import SparkSession
 
+from ledgermart.settings import setting
 
-def run_together(tasks: dict[str, Callable[[], object]], workers: int = MAX_CONCURRENT_JOBS) -> dict[str, object]:
-    """Run the callables concurrently; return their results by name."""
+
+def run_together(tasks: dict[str, Callable[[], object]], workers: int | None = None) -> dict[str, object]:
+    """Run the callables concurrently; return their results by name.
+
+    ``workers`` defaults to the session setting ``spark.ledgermart.concurrentJobs``.
+    """
+    if workers is None:
+        workers = setting(SparkSession.getActiveSession(), "spark.ledgermart.concurrentJobs")
     if workers <= 1 or len(tasks) <= 1:
         return {name: fn() for name, fn in tasks.items()}
     with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
