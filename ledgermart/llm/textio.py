@@ -38,7 +38,7 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def blocks(batches: Iterable[pa.RecordBatch], text: str = "text",
-           max_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+           max_bytes: int = BLOCK_BYTES, max_rows: int = BLOCK_ROWS) -> Iterator[pa.RecordBatch]:
     """Slices of the batches whose ``text`` holds about ``max_bytes``; a longer text is a slice of its own."""
     for batch in batches:
         if not batch.num_rows:
@@ -49,7 +49,7 @@ def blocks(batches: Iterable[pa.RecordBatch], text: str = "text",
         start = 0
         while start < batch.num_rows:
             stop = max(start + 1, int(np.searchsorted(ends, ends[start] + max_bytes, "right")) - 1)
-            stop = min(stop, start + BLOCK_ROWS, batch.num_rows)
+            stop = min(stop, start + max_rows, batch.num_rows)
             yield batch.slice(start, stop - start)
             start = stop
 
