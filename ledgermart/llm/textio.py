@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -37,6 +38,14 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it from there."""
+    ensure_checkpoint_dir(df.sparkSession)
+    path = f"{df.sparkSession.sparkContext.getCheckpointDir()}/tables-{uuid.uuid4()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def blocks(batches: Iterable[pa.RecordBatch], text: str = "text",
            max_bytes: int = BLOCK_BYTES, max_rows: int = BLOCK_ROWS) -> Iterator[pa.RecordBatch]:
     """Slices of the batches whose ``text`` holds about ``max_bytes``; a longer text is a slice of its own."""
