@@ -22,6 +22,10 @@ from ledgermart.llm.textio import map_blocks, read_table, texts_of
 UNDETERMINED = "und"
 PIECE_BYTES = 4096
 
+#: Short text is stored, not compressed, so these bytes, which no dictionary holds, make it longer.
+_FILLER = bytes(range(33, 65)) + bytes(range(91, 97))
+_SHORT_BYTES = 100
+
 #: Lower-case ASCII letters and all bytes of other scripts stay; everything else becomes a space.
 _LETTERS = bytes(c if c >= 128 or 97 <= c <= 122 else 32 for c in range(256))
 
@@ -61,6 +65,8 @@ class LanguageModel:
         if not text or not self.dictionaries or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         words = normal_words(text)
+        if len(words) < _SHORT_BYTES:
+            words = b" " + words + b" " + _FILLER
         pieces = [words[i:i + PIECE_BYTES] for i in range(0, len(words), PIECE_BYTES)]
         ready = self._compressors()
         sizes = {name: float(sum(len(own[0].compress(p)) for p in pieces)) for name, own in ready.items()}
