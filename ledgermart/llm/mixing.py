@@ -20,6 +20,9 @@ from ledgermart.llm.textio import read_table
 MAX_REPEATS = 2.0
 BLOCK_TOKENS = 1_000_000
 
+#: The plan of so many sources fits every executor; the plan of more is joined by a shuffle.
+BROADCAST_SOURCES = 10_000
+
 
 def word_count(text: Column) -> Column:
     """Words parted by spaces and line ends, an even estimate of tokens; null text has none."""
@@ -85,6 +88,7 @@ def mix_sources(docs: DataFrame, max_repeats: float | None = MAX_REPEATS, least_
     plan = docs.sparkSession.createDataFrame(
         [(name, math.floor(t + 1e-9), max(0.0, t - math.floor(t + 1e-9)), n) for (name, n), t in zip(totals, times)],
         "source_key string, whole int, part double, source_tokens bigint")
+    plan = F.broadcast(plan) if len(totals) <= BROADCAST_SOURCES else plan
     place = F.xxhash64("row.doc_id", "copy", F.lit(seed))
     copies = (rows.join(plan, "source_key")
               .withColumn("copy", F.explode(F.expr("sequence(1, whole + if(part > 1e-6, 1, 0))")))
