@@ -27,8 +27,11 @@ LENGTH = 50
 ANCHOR = 16
 BEFORE = LENGTH - ANCHOR
 AROUND = BEFORE + LENGTH
-BUCKET_BYTES = 16 << 20
-SHARD_SURROUNDINGS = 50_000
+BUCKET_BYTES = 4 << 20
+
+#: Hashes and their minima take about a hundred times the room of the text.
+BLOCK_BYTES = 1 << 20
+SHARD_SURROUNDINGS = 20_000
 
 
 def anchors(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -88,7 +91,7 @@ def _ddl(schema: pa.Schema) -> str:
 
 def _list_anchors(buckets: int):
     def run(batches):
-        for block in blocks(batches):
+        for block in blocks(batches, max_bytes=BLOCK_BYTES):
             ids = block.column(0).to_numpy(zero_copy_only=False)
             text, _, hashes = anchors(_texts(block))
             rows = [(bucket, ids[text[at]].tobytes(), hashes[at].astype("<u4").tobytes())
@@ -118,7 +121,7 @@ def _shared_anchors(table: pa.Table) -> pa.Table:
 def _list_surroundings(buckets: int):
     """Bytes around each shared anchor; where a text ends nearer, zeros stand in and are no part of a string."""
     def run(batches):
-        for block in blocks(batches):
+        for block in blocks(batches, max_bytes=BLOCK_BYTES):
             ids, texts = block.column(0).to_numpy(zero_copy_only=False), _texts(block)
             text, position, hashes = anchors(texts)
             wanted = [np.frombuffer(b"".join(x), "<u4") for x in block.column(2).to_pylist()]
@@ -151,7 +154,7 @@ def string_ranks(around: np.ndarray) -> np.ndarray:
     ranks = ranks.reshape(around.shape)[:, :AROUND - 7]
     for length, step in ((8, 8), (16, 16), (32, LENGTH - 32)):
         pairs = (ranks[:, :-step].astype(np.int64) << 32) | ranks[:, step:]
-        ranks = np.unique(pairs, return_inverse=True)[1].reshape(pairs.shape)
+        ranks = np.unique(pairs, return_inverse=True)[1].reshape(pairs.shape).astype(np.int32)
     return ranks
 
 
@@ -222,7 +225,7 @@ _RESULT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_remove
 
 
 def _remove(batches):
-    for block in blocks(batches):
+    for block in blocks(batches, max_bytes=BLOCK_BYTES):
         rows = []
         for doc, text, copy, starts in zip(block.column(0).to_pylist(), _texts(block), block.column(2).to_pylist(),
                                            block.column(3).to_pylist()):
