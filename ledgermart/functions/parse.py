@@ -64,8 +64,19 @@ def parse_integer(c: str | Column, to: str = "bigint") -> Column:
     ``2026.0`` gives 2026, ``7.9`` gives 7, ``-7.9`` gives -7; ``1d`` and
     other junk give NULL, as does a value outside the target type.
     """
-    wide = _try_cast(_col(c), "decimal(38,6)")
-    return _try_cast(wide, to)
+    text = _col(c).cast("string")
+    whole = F.when(F.instr(text, ".") > 0, _without_decimals(text)).otherwise(text)
+    return _try_cast(_try_cast(whole, "decimal(38,18)"), to)
+
+
+def _without_decimals(text: Column) -> Column:
+    """Drop digits worth less than one, so that no later cast can round them up; an exponent keeps what it shifts."""
+    digits = F.regexp_extract(text, r"\.(\d*)", 1)
+    rest = F.regexp_extract(text, r"\.\d*([\s\S]*)$", 1)
+    exponent = F.coalesce(F.regexp_extract(rest, r"^[eE]\+?(\d{1,3})\s*$", 1).try_cast("int"), F.lit(0))
+    kept = F.when(digits == "", "").otherwise(F.concat(F.substring(digits, F.lit(1), exponent), F.lit("0")))
+    shifted = F.when(exponent > F.length(digits), digits).otherwise(kept)
+    return F.concat(F.substring_index(text, ".", 1), F.lit("."), shifted, rest)
 
 
 def parse_boolean(c: str | Column) -> Column:

@@ -100,9 +100,9 @@ def stage_plan_values(spark: SparkSession, landing_dir: str, **kw) -> DataFrame:
     return stage_table(spark, landing_dir, "plan_lines", **kw)
 
 
-def capped_gl_extract(spark: SparkSession, landing_dir: str, n: int | None = 1000,
+def capped_gl_extract(spark: SparkSession, landing_dir: str, n: int | None = None,
                       start_date: _dt.date = DEFAULT_START, loaded_at: _dt.datetime | None = None) -> DataFrame:
-    """Trial load: the staged G/L limited to its first ``n`` entries by entry number."""
+    """Trial load: the staged G/L limited to its first ``n`` entries by entry number; all without ``n``."""
     if n is not None and (isinstance(n, bool) or not isinstance(n, int) or n <= 0):
         raise ValueError(f"row cap must be a positive integer, got {n!r}")
     staged = staged_landing(spark, landing_dir, "gl_entries_raw", start_date, loaded_at)
@@ -275,10 +275,10 @@ def full_load(spark: SparkSession, landing_dir: str, start_date: _dt.date = DEFA
     loaded again; ``reuse=False`` or an explicit ``warehouse`` always loads.
     """
     key = None
-    if reuse and warehouse is None:
+    if warehouse is None:
         key = (spark.sparkContext.applicationId, landing_dir.rstrip("/"), start_date, loaded_at,
                landing_fingerprint(spark, landing_dir))
-        if key in _BUILDS:
+        if reuse and key in _BUILDS:
             return _BUILDS[key]
     wh = _warehouse(spark, warehouse)
     counts = load_staging_full(spark, landing_dir, wh, start_date, loaded_at)
@@ -320,8 +320,8 @@ def _dataset_counts(spark: SparkSession, loaded: Loaded) -> DataFrame:
 
 
 def run_full_load(spark: SparkSession, landing_dir: str, **kw) -> DataFrame:
-    """Full load end to end: staging, mart, views; rows per written dataset."""
-    return _dataset_counts(spark, full_load(spark, landing_dir, **kw))
+    """Full load end to end: staging, mart, views; rows per written dataset. Every call loads anew."""
+    return _dataset_counts(spark, full_load(spark, landing_dir, **{"reuse": False, **kw}))
 
 
 def run_incremental_load(spark: SparkSession, landing_dir: str, **kw) -> DataFrame:
@@ -330,8 +330,8 @@ def run_incremental_load(spark: SparkSession, landing_dir: str, **kw) -> DataFra
 
 
 def build_mart_job(spark: SparkSession, landing_dir: str, **kw) -> DataFrame:
-    """Stage, then rebuild and publish the mart; one row per mart table with its row count."""
-    loaded = full_load(spark, landing_dir, **kw)
+    """Stage, then rebuild and publish the mart; one row per mart table with its row count. Every call loads anew."""
+    loaded = full_load(spark, landing_dir, **{"reuse": False, **kw})
     return _counts(spark, sorted(loaded.store.rows(loaded.manifest).items()), "table_name")
 
 
@@ -479,10 +479,20 @@ def overdue_payables_detail(spark, landing_dir, as_of: _dt.date | None = None, *
 
 
 def report_filters(spark, landing_dir, filters: dict | None = None, **kw):
-    """G/L view sliced by report filters (default: the latest run's year)."""
-    if filters is None:
-        filters = {"posting_year": [latest_run_date(spark, landing_dir, "gl_entries_raw").year]}
-    return R.report_filters(full_load(spark, landing_dir, **kw).view("v_gl_entries"), **filters)
+    """G/L view sliced by the filters of the P&L page; the whole view without any."""
+    return R.sliced(full_load(spark, landing_dir, **kw).view("v_gl_entries"), R.GL_FILTERS, filters)
+
+
+def payables_filters(spark, landing_dir, filters: dict | None = None, **kw):
+    """Payables view sliced by vendor, project, year and payment status."""
+    view = full_load(spark, landing_dir, **kw).view("v_vendor_ledger_entries")
+    return R.sliced(view, R.PAYABLES_FILTERS, filters)
+
+
+def plan_actual_filters(spark, landing_dir, filters: dict | None = None, **kw):
+    """Plan-versus-actual view sliced by year, month, P&L line and vendor."""
+    view = full_load(spark, landing_dir, **kw).view("v_plan_actual_vendor")
+    return R.sliced(view, R.PLAN_ACTUAL_FILTERS, filters)
 
 
 def project_pnl(spark, landing_dir, **kw):

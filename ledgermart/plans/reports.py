@@ -16,12 +16,12 @@ from ledgermart.functions.measures import SUM_MONEY, comparison_status, ratio_pe
 
 LEVELS = ["pnl_level_00", "pnl_level_0", "pnl_level_1", "pnl_level_2", "pnl_level_3"]
 
-# P&L level-1 labels of the four KPI categories, as the layout names them.
+#: The category of each top-level P&L label that counts towards the key figures.
 DEFAULT_CATEGORIES = {
-    "output": "Gesamtleistung",
-    "material": "Materialaufwand",
-    "personnel": "Personalaufwand",
-    "operating": "Sonstige Aufwendungen",
+    "Gesamtleistung": "output",
+    "Materialaufwand": "material",
+    "Personalaufwand": "personnel",
+    "Sonstige Aufwendungen": "operating",
 }
 
 
@@ -50,19 +50,26 @@ def pnl_matrix(v_gl: DataFrame, year: int) -> DataFrame:
 
 
 def pnl_kpis(v_gl: DataFrame, categories: dict[str, str] | None = None) -> DataFrame:
-    """Monthly total output, costs by category, EBITDA, margin and cost ratios."""
-    cat = {**DEFAULT_CATEGORIES, **(categories or {})}
+    """Monthly total output, costs by category, EBITDA, margin and cost ratios.
+
+    ``categories`` maps labels of the first P&L level to output, material, personnel or operating; a category may
+    have several labels.
+    """
+    known = DEFAULT_CATEGORIES if categories is None else categories
+    if unknown := set(known.values()) - set(DEFAULT_CATEGORIES.values()):
+        raise ValueError(f"unknown categories {sorted(unknown)}")
     l1 = F.col("pnl_level_1")
 
-    def total(label: str):
-        return _zero(F.sum(F.when(l1 == F.lit(label), F.col("amount"))))
+    def total(category: str):
+        labels = [label for label, own in known.items() if own == category]
+        return _zero(F.sum(F.when(l1.isin(*labels), F.col("amount"))))
 
-    included = l1.isin(*[cat[k] for k in ("output", "material", "personnel", "operating")])
+    included = l1.isin(*known)
     g = v_gl.where(F.col("posting_year").isNotNull()).groupBy("posting_year", "posting_month").agg(
-        (-total(cat["output"])).cast(SUM_MONEY).alias("total_output"),
-        total(cat["material"]).alias("material_cost"),
-        total(cat["personnel"]).alias("personnel_cost"),
-        total(cat["operating"]).alias("operating_cost"),
+        (-total("output")).cast(SUM_MONEY).alias("total_output"),
+        total("material").alias("material_cost"),
+        total("personnel").alias("personnel_cost"),
+        total("operating").alias("operating_cost"),
         (-_zero(F.sum(F.when(included, F.col("amount"))))).cast(SUM_MONEY).alias("ebitda"),
     )
     return g.select(
@@ -147,23 +154,22 @@ def overdue_payables_detail(v_vendor: DataFrame, as_of: _dt.date) -> DataFrame:
     return rows.select(*DETAIL_COLUMNS, F.datediff(F.lit(as_of), due).cast("int").alias("days_overdue"))
 
 
-REPORT_FILTER_COLUMNS = ("customer_no", "vendor_no", "project_no", "posting_year", "posting_month", "pnl_level_3")
+GL_FILTERS = ("customer_no", "vendor_no", "project_no", "posting_year", "posting_month", "pnl_level_3")
+PAYABLES_FILTERS = ("vendor_no", "project_no", "posting_year", "open_status")
+PLAN_ACTUAL_FILTERS = ("analysis_year", "analysis_month", "pnl_level_3", "vendor_no")
 
 
-def report_filters(v_gl: DataFrame, **lists) -> DataFrame:
-    """Slice the G/L view: every given list must contain the row's value (exact match).
+def sliced(view: DataFrame, allowed: tuple[str, ...], filters: dict[str, list] | None) -> DataFrame:
+    """The rows of a view whose values are in every given list (exact match).
 
     An absent list filters nothing; an empty list keeps no rows; NULL never matches.
     """
-    out = v_gl
-    for name, values in lists.items():
-        if name not in REPORT_FILTER_COLUMNS:
+    for name, values in (filters or {}).items():
+        if name not in allowed:
             raise ValueError(f"unknown report filter {name!r}")
-        if values is None:
-            continue
-        vals = list(values)
-        out = out.where(F.col(name).isin(*vals)) if vals else out.where(F.lit(False))
-    return out
+        if values is not None:
+            view = view.where(F.col(name).isin(*values) if values else F.lit(False))
+    return view
 
 
 def project_pnl(v_gl: DataFrame) -> DataFrame:

@@ -183,42 +183,46 @@ def refresh_ledger_incremental(
     contract = ENTITIES[landing]
     table = warehouse.staging(contract.table)
     raw = read_landing(spark, landing_dir, landing)
-    done = 0
-    for i, run in enumerate(landing_runs(spark, landing_dir, landing)):
-        day = run.day
+    return replay_runs(table, contract, raw, landing_runs(spark, landing_dir, landing), start_date, lookback_days,
+                       loaded_at, stop_after_runs)
+
+
+def replay_runs(table: VersionedTable, contract: Contract, raw: DataFrame, runs: list[Run],
+                start_date: _dt.date = DEFAULT_START, lookback_days: int = DEFAULT_LOOKBACK,
+                loaded_at: _dt.datetime | None = None, stop_after_runs: int | None = None) -> list[RunStats]:
+    """Apply the runs of ``raw`` that the table doesn't hold whole yet.
+
+    A run counts as applied with the number of rows it had then. If more of its rows land later, the table goes
+    back to its state before that run and applies it and all later runs again.
+    """
+    def history() -> list[RunStats]:
         current = table.manifest()
-        applied = current.meta.get("applied") if current else None
-        if applied is not None and day.isoformat() <= applied:
+        return [RunStats(**h) for h in (current.meta.get("history", []) if current else [])]
+
+    done = 0
+    for i, run in enumerate(runs):
+        if any(h.extraction_date == run.day.isoformat() and h.rows_landed == run.rows for h in history()):
             continue
         if stop_after_runs is not None and done >= stop_after_runs:
             break
         stamp = None if loaded_at is None else loaded_at + _dt.timedelta(seconds=i)
-        apply_run(table, contract, run_rows(raw, day), day, start_date, lookback_days, stamp, run)
+        apply_run(table, contract, run_rows(raw, run.day), run, start_date, lookback_days, stamp)
         done += 1
-    final = table.manifest()
-    return [RunStats(**h) for h in (final.meta.get("history", []) if final else [])]
+    return history()
 
 
-def apply_run(table: VersionedTable, contract: Contract, rows: DataFrame, day: _dt.date,
+def apply_run(table: VersionedTable, contract: Contract, rows: DataFrame, run: Run,
               start_date: _dt.date = DEFAULT_START, lookback_days: int = DEFAULT_LOOKBACK,
-              loaded_at: _dt.datetime | None = None, run: Run | None = None) -> Manifest | None:
-    """Apply one extraction run's landed rows to a ledger staging table, once.
-
-    The first run seen by the table is a full refresh windowed at
-    ``start_date``; later runs replace the look-back window. A run at or
-    before the table's last applied run is skipped, so re-applying after a
-    restart changes nothing. The run and its statistics are committed with
-    the data in one manifest. ``run`` gives the run's row count and last
-    extraction time when already known; otherwise they are aggregated here.
+              loaded_at: _dt.datetime | None = None) -> Manifest:
+    """Apply one extraction run's landed rows to the ledger staging table as it was before that run.
+
+    The first run is a full refresh windowed at ``start_date``; later runs replace the look-back window. The run
+    and its statistics are committed with the data in one manifest.
     """
-    current = table.manifest()
+    day, latest = run.day, table.manifest()
+    current = table.newest(lambda m: (m.meta.get("applied") or "") < day.isoformat())
     applied = current.meta.get("applied") if current else None
-    if applied is not None and day.isoformat() <= applied:
-        return None
     history = list(current.meta.get("history", [])) if current else []
-    if run is None:
-        probe = rows.agg(F.count(F.lit(1)).alias("n"), F.max("extracted_at").alias("m")).collect()[0]
-        run = Run(day, int(probe["n"]), probe["m"], probe["m"])
     batch = conform(spread_thin_scan(rows), contract, loaded_at if loaded_at is not None else run.last)
     if applied is None:
         parts = table.write_parts(posting_window(batch, start_date, contract.date_column))
@@ -229,4 +233,4 @@ def apply_run(table: VersionedTable, contract: Contract, rows: DataFrame, day: _
     history.append(RunStats(day.isoformat(), run.rows, int(stats["rows_loaded"]),
                             int(stats["rows_deleted"]), after).__dict__)
     meta = {"mode": "incremental", "applied": day.isoformat(), "history": history}
-    return table.commit(Manifest((current.version if current else 0) + 1, parts, meta))
+    return table.commit(Manifest((latest.version if latest else 0) + 1, parts, meta))

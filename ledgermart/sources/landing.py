@@ -169,14 +169,17 @@ _RUNS: dict[tuple, list[Run]] = {}
 
 
 def _file_fingerprint(spark: SparkSession, path: str) -> tuple:
-    """Names, sizes and modification times of the files under ``path``."""
+    """Paths, sizes and modification times of all files under ``path``, nested folders included."""
     from ledgermart.sources.tables import _fs
 
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return ()
-    return tuple(sorted((str(s.getPath().getName()), int(s.getLen()), int(s.getModificationTime()))
-                        for s in fs.listStatus(p)))
+    files, found = fs.listFiles(p, True), []
+    while files.hasNext():
+        s = files.next()
+        found.append((s.getPath().toString(), int(s.getLen()), int(s.getModificationTime())))
+    return tuple(sorted(found))
 
 
 def landing_runs(spark: SparkSession, landing_dir: str, name: str) -> list[Run]:
@@ -190,12 +193,16 @@ def landing_runs(spark: SparkSession, landing_dir: str, name: str) -> list[Run]:
     path = f"{landing_dir.rstrip('/')}/{name}.parquet"
     key = (spark.sparkContext.applicationId, path, _file_fingerprint(spark, path))
     if key not in _RUNS:
-        rows = (
-            read_landing(spark, landing_dir, name)
-            .where(F.col("extracted_at").isNotNull())
-            .groupBy(extraction_date().alias("d"))
-            .agg(F.count(F.lit(1)).alias("n"), F.min("extracted_at").alias("lo"), F.max("extracted_at").alias("hi"))
-            .collect()
-        )
-        _RUNS[key] = sorted((Run(r["d"], int(r["n"]), r["lo"], r["hi"]) for r in rows), key=lambda r: r.day)
+        _RUNS[key] = runs_of(read_landing(spark, landing_dir, name))
     return _RUNS[key]
+
+
+def runs_of(raw: DataFrame) -> list[Run]:
+    """The extraction runs in landed rows, ascending."""
+    rows = (
+        raw.where(F.col("extracted_at").isNotNull())
+        .groupBy(extraction_date().alias("d"))
+        .agg(F.count(F.lit(1)).alias("n"), F.min("extracted_at").alias("lo"), F.max("extracted_at").alias("hi"))
+        .collect()
+    )
+    return sorted((Run(r["d"], int(r["n"]), r["lo"], r["hi"]) for r in rows), key=lambda r: r.day)

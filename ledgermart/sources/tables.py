@@ -21,6 +21,7 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -162,6 +163,12 @@ class VersionedTable:
             return None
         return Manifest.from_json(fs_read_text(self.spark, f"{self._mdir}/{names[-1]}"))
 
+    def newest(self, wanted: Callable[[Manifest], bool]) -> Manifest | None:
+        """The newest version whose manifest is ``wanted``; versions stay, so earlier states can be continued."""
+        names = [n for n in fs_list(self.spark, self._mdir) if n.endswith(".json")]
+        versions = (Manifest.from_json(fs_read_text(self.spark, f"{self._mdir}/{n}")) for n in reversed(names))
+        return next(filter(wanted, versions), None)
+
     def commit(self, manifest: Manifest) -> Manifest:
         ok = fs_write_text_atomic(self.spark, f"{self._mdir}/{manifest.version:08d}.json", manifest.to_json())
         if not ok:

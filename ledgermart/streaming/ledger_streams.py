@@ -35,8 +35,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgermart.operators.conform import conform_columns
 from ledgermart.plans.contracts import ENTITIES
-from ledgermart.plans.staging import DEFAULT_LOOKBACK, DEFAULT_START, Warehouse, apply_run
-from ledgermart.sources.landing import LANDING_SCHEMAS, run_rows
+from ledgermart.plans.staging import DEFAULT_LOOKBACK, DEFAULT_START, Warehouse, replay_runs
+from ledgermart.sources.landing import LANDING_SCHEMAS, runs_of
 from ledgermart.sources.tables import Manifest, VersionedTable
 
 # The state operator runs in Python workers, which need not have this package
@@ -61,10 +61,12 @@ def start_staging_stream(spark: SparkSession, folder: str, warehouse: Warehouse,
     table = warehouse.staging(contract.table)
 
     def apply_batch(batch: DataFrame, epoch_id: int) -> None:
-        days = sorted(r["d"] for r in batch.select(F.to_date("extracted_at").alias("d")).distinct().collect()
-                      if r["d"] is not None)
-        for day in days:
-            apply_run(table, contract, run_rows(batch, day), day, start_date, lookback_days)
+        # A run may land in several batches: each is applied with all that the folder holds of it by now.
+        first = batch.agg(F.min("extracted_at")).first()[0]
+        if first is not None:
+            landed = spark.read.schema(LANDING_SCHEMAS[landing]).parquet(folder)
+            landed = landed.where(F.col("extracted_at") >= F.lit(first).cast("date").cast("timestamp_ntz"))
+            replay_runs(table, contract, landed, runs_of(landed), start_date, lookback_days)
 
     writer = landing_stream(spark, folder, landing).writeStream.foreachBatch(apply_batch).option(
         "checkpointLocation", checkpoint)
