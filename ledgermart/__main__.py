@@ -23,6 +23,7 @@ REPORTS = (
     "open_receivables", "payables_detail", "overdue_payables_detail", "overdue_receivables_detail", "aged_payables",
     "project_pnl", "cost_center_pnl", "check_double_entry", "reconcile_totals", "check_constraints",
     "unmapped_accounts", "document_vendor_conflicts", "unmatched_plan_lines", "inferred_members",
+    "cash_forecast", "duplicate_invoices", "reconcile_subledgers",
 )
 
 
@@ -39,6 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     r = sub.add_parser("report")
     r.add_argument("name", choices=REPORTS)
     r.add_argument("landing_dir")
+    r.add_argument("--warehouse", help="report on the mart published there, without loading (default: load first)")
     r.add_argument("--out", help="write the report as Parquet here instead of showing it")
     args = parser.parse_args(argv)
 
@@ -53,7 +55,7 @@ def main(argv: list[str] | None = None) -> int:
         result = jobs.run_incremental_load(spark, args.landing_dir, start_date=args.start_date,
                                            lookback_days=args.lookback_days, warehouse=args.warehouse)
     else:
-        result = getattr(jobs, args.name)(spark, args.landing_dir)
+        result = getattr(jobs, args.name)(spark, args.landing_dir, published=args.warehouse)
         if args.out:
             result.write.mode("errorifexists").parquet(args.out)
             return 0

@@ -60,12 +60,21 @@ def document_rows(ledger: DataFrame, partner: str, prefix: str) -> DataFrame:
     )
 
 
+def with_documents(entries: DataFrame, vendor_ledger: DataFrame, customer_ledger: DataFrame) -> DataFrame:
+    """Entries with the partners, projects and cost centres of their document in both sub-ledgers.
+
+    The sub-ledgers are combined first: of several joins in a row on one key, Spark splits no skewed document.
+    """
+    documents = document_rows(vendor_ledger, "vendor_no", "v").join(
+        document_rows(customer_ledger, "customer_no", "c"), "document_no", "full")
+    return left_join_spread_nulls(entries, documents, "document_no", "entry_no")
+
+
 def fact_gl_entries(gl: DataFrame, vendor_ledger: DataFrame, customer_ledger: DataFrame, dims: Dims) -> DataFrame:
     """G/L fact: account and P&L line by account, partners by document, project and cost centre by fallback."""
     entries = dedupe_entries(gl)
     bounds = dims.calendar_bounds()
-    f = left_join_spread_nulls(entries, document_rows(vendor_ledger, "vendor_no", "v"), "document_no", "entry_no")
-    f = left_join_spread_nulls(f, document_rows(customer_ledger, "customer_no", "c"), "document_no", "entry_no")
+    f = with_documents(entries, vendor_ledger, customer_ledger)
     f = f.withColumn("posting_date_id", date_id_within("posting_date", bounds))
     f = dims.lookup(f, "dim_gl_account", "gl_account_no", "gl_account_no",
                     {"gl_account_id": "gl_account_id", "pnl_structure_id": "pnl_structure_id"})

@@ -14,6 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermart.plans import cash as C
 from ledgermart.plans import quality as Q
 from ledgermart.plans import reports as R
 from ledgermart.plans import views as V
@@ -289,6 +290,15 @@ def full_load(spark: SparkSession, landing_dir: str, start_date: _dt.date = DEFA
     return loaded
 
 
+def opened(spark: SparkSession, landing_dir: str, published: str | None = None, **loading) -> Loaded:
+    """The mart that an earlier load published in the warehouse ``published``; without one, a full load."""
+    if published is None:
+        return full_load(spark, landing_dir, **loading)
+    if MartStore(spark, published).manifest() is None:
+        raise LookupError(f"no mart is published in {published}")
+    return Loaded(spark, Warehouse(spark, published))
+
+
 def incremental_load(spark: SparkSession, landing_dir: str, start_date: _dt.date = DEFAULT_START,
                      lookback_days: int = DEFAULT_LOOKBACK, loaded_at: _dt.datetime | None = None,
                      warehouse: str | None = None) -> Loaded:
@@ -339,12 +349,12 @@ def mart_table(spark: SparkSession, landing_dir: str, name: str, **kw) -> DataFr
     """One published mart table after a full load."""
     if name not in MART_TABLES:
         raise KeyError(name)
-    return full_load(spark, landing_dir, **kw).mart(name)
+    return opened(spark, landing_dir, **kw).mart(name)
 
 
 def view(spark: SparkSession, landing_dir: str, name: str, **kw) -> DataFrame:
     """One reporting view after a full load."""
-    return full_load(spark, landing_dir, **kw).view(name)
+    return opened(spark, landing_dir, **kw).view(name)
 
 
 def dim_date(spark, landing_dir, **kw):
@@ -431,114 +441,114 @@ def latest_run_date(spark: SparkSession, landing_dir: str, landing: str = "vendo
 def pnl_matrix(spark, landing_dir, year: int | None = None, **kw):
     """P&L matrix of one year (default: the year of the latest extraction run)."""
     year = year or latest_run_date(spark, landing_dir, "gl_entries_raw").year
-    return R.pnl_matrix(full_load(spark, landing_dir, **kw).view("v_gl_entries"), year)
+    return R.pnl_matrix(opened(spark, landing_dir, **kw).view("v_gl_entries"), year)
 
 
 def pnl_kpis(spark, landing_dir, categories: dict | None = None, **kw):
     """Monthly P&L key figures."""
-    return R.pnl_kpis(full_load(spark, landing_dir, **kw).view("v_gl_entries"), categories)
+    return R.pnl_kpis(opened(spark, landing_dir, **kw).view("v_gl_entries"), categories)
 
 
 def plan_actual_by_vendor(spark, landing_dir, **kw):
     """Yearly plan versus actual per vendor."""
-    return R.plan_actual_by_vendor(full_load(spark, landing_dir, **kw).view("v_plan_actual_vendor"))
+    return R.plan_actual_by_vendor(opened(spark, landing_dir, **kw).view("v_plan_actual_vendor"))
 
 
 def plan_actual_by_cost_type(spark, landing_dir, **kw):
     """Yearly plan versus actual per cost type."""
-    return R.plan_actual_by_cost_type(full_load(spark, landing_dir, **kw).view("v_plan_actual_vendor"))
+    return R.plan_actual_by_cost_type(opened(spark, landing_dir, **kw).view("v_plan_actual_vendor"))
 
 
 def vendors_over_budget(spark, landing_dir, **kw):
     """Plan-versus-actual rows whose actual cost exceeds a non-zero plan."""
-    return R.vendors_over_budget(full_load(spark, landing_dir, **kw).view("v_plan_actual_vendor"))
+    return R.vendors_over_budget(opened(spark, landing_dir, **kw).view("v_plan_actual_vendor"))
 
 
 def open_payables(spark, landing_dir, as_of: _dt.date | None = None, invoice_type: str = "Invoice", **kw):
     """Open and overdue payables per vendor (default as of the latest extraction run)."""
     as_of = as_of or latest_run_date(spark, landing_dir)
-    return R.open_payables(full_load(spark, landing_dir, **kw).view("v_vendor_ledger_entries"), as_of, invoice_type)
+    return R.open_payables(opened(spark, landing_dir, **kw).view("v_vendor_ledger_entries"), as_of, invoice_type)
 
 
 def open_receivables(spark, landing_dir, as_of: _dt.date | None = None, invoice_type: str = "Invoice", **kw):
     """Open and overdue receivables per customer (default as of the latest extraction run)."""
     as_of = as_of or latest_run_date(spark, landing_dir, "customer_entries_raw")
-    return R.open_receivables(full_load(spark, landing_dir, **kw).view("v_customer_ledger_entries"), as_of,
+    return R.open_receivables(opened(spark, landing_dir, **kw).view("v_customer_ledger_entries"), as_of,
                               invoice_type)
 
 
 def payables_detail(spark, landing_dir, status: str = "Open", **kw):
     """Payables documents of one payment status."""
-    return R.payables_detail(full_load(spark, landing_dir, **kw).view("v_vendor_ledger_entries"), status)
+    return R.payables_detail(opened(spark, landing_dir, **kw).view("v_vendor_ledger_entries"), status)
 
 
 def overdue_payables_detail(spark, landing_dir, as_of: _dt.date | None = None, **kw):
     """Overdue payables with days overdue (default as of the latest extraction run)."""
     as_of = as_of or latest_run_date(spark, landing_dir)
-    return R.overdue_payables_detail(full_load(spark, landing_dir, **kw).view("v_vendor_ledger_entries"), as_of)
+    return R.overdue_payables_detail(opened(spark, landing_dir, **kw).view("v_vendor_ledger_entries"), as_of)
 
 
 def report_filters(spark, landing_dir, filters: dict | None = None, **kw):
     """G/L view sliced by the filters of the P&L page; the whole view without any."""
-    return R.sliced(full_load(spark, landing_dir, **kw).view("v_gl_entries"), R.GL_FILTERS, filters)
+    return R.sliced(opened(spark, landing_dir, **kw).view("v_gl_entries"), R.GL_FILTERS, filters)
 
 
 def payables_filters(spark, landing_dir, filters: dict | None = None, **kw):
     """Payables view sliced by vendor, project, year and payment status."""
-    view = full_load(spark, landing_dir, **kw).view("v_vendor_ledger_entries")
+    view = opened(spark, landing_dir, **kw).view("v_vendor_ledger_entries")
     return R.sliced(view, R.PAYABLES_FILTERS, filters)
 
 
 def plan_actual_filters(spark, landing_dir, filters: dict | None = None, **kw):
     """Plan-versus-actual view sliced by year, month, P&L line and vendor."""
-    view = full_load(spark, landing_dir, **kw).view("v_plan_actual_vendor")
+    view = opened(spark, landing_dir, **kw).view("v_plan_actual_vendor")
     return R.sliced(view, R.PLAN_ACTUAL_FILTERS, filters)
 
 
 def project_pnl(spark, landing_dir, **kw):
     """Per-project P&L by year and top level."""
-    return R.project_pnl(full_load(spark, landing_dir, **kw).view("v_gl_entries"))
+    return R.project_pnl(opened(spark, landing_dir, **kw).view("v_gl_entries"))
 
 
 def approx_open_invoice_counts(spark, landing_dir, **kw):
     """Approximate distinct open invoices per vendor."""
-    return R.approx_open_invoice_counts(full_load(spark, landing_dir, **kw).view("v_vendor_ledger_entries"))
+    return R.approx_open_invoice_counts(opened(spark, landing_dir, **kw).view("v_vendor_ledger_entries"))
 
 
 # -- checks --------------------------------------------------------------------------
 def check_double_entry(spark, landing_dir, **kw):
     """Unbalanced G/L documents."""
-    return Q.check_double_entry(full_load(spark, landing_dir, **kw).mart("fact_gl_entries"))
+    return Q.check_double_entry(opened(spark, landing_dir, **kw).mart("fact_gl_entries"))
 
 
 def reconcile_totals(spark, landing_dir, **kw):
     """G/L totals per month across staging, fact and views."""
-    ld = full_load(spark, landing_dir, **kw)
+    ld = opened(spark, landing_dir, **kw)
     return Q.reconcile_totals(ld.staging("stg_gl_ledger_entries"), ld.mart("fact_gl_entries"), ld.mart("dim_date"),
                               ld.view("v_gl_entries"), ld.view("v_plan_actual_vendor"))
 
 
 def check_constraints(spark, landing_dir, **kw):
     """Key, uniqueness and reference violations of the published mart."""
-    ld = full_load(spark, landing_dir, **kw)
+    ld = opened(spark, landing_dir, **kw)
     return Q.check_constraints(ld.tables.frames, ld.tables.rows)
 
 
 def unmapped_accounts(spark, landing_dir, **kw):
     """Booked accounts missing from the P&L layout."""
-    ld = full_load(spark, landing_dir, **kw)
+    ld = opened(spark, landing_dir, **kw)
     return Q.unmapped_accounts(ld.mart("dim_gl_account"), ld.mart("fact_gl_entries"))
 
 
 def document_vendor_conflicts(spark, landing_dir, **kw):
     """Purchase documents with several vendors."""
-    ld = full_load(spark, landing_dir, **kw)
+    ld = opened(spark, landing_dir, **kw)
     return Q.document_vendor_conflicts(ld.staging("stg_vendor_ledger_entries"), ld.mart("fact_gl_entries"))
 
 
 def unmatched_plan_lines(spark, landing_dir, **kw):
     """Plan lines that can never meet an actual, per reason."""
-    return Q.unmatched_plan_lines(full_load(spark, landing_dir, **kw).mart("fact_plan_costs"))
+    return Q.unmatched_plan_lines(opened(spark, landing_dir, **kw).mart("fact_plan_costs"))
 
 
 MASTER_STAGING = ("stg_vendors", "stg_customers", "stg_projects", "stg_cost_centers")
@@ -546,7 +556,7 @@ MASTER_STAGING = ("stg_vendors", "stg_customers", "stg_projects", "stg_cost_cent
 
 def inferred_members(spark, landing_dir, **kw):
     """Dimension members added by transactions without master data."""
-    ld = full_load(spark, landing_dir, **kw)
+    ld = opened(spark, landing_dir, **kw)
     return Q.inferred_members(ld.tables.frames, {t: ld.staging(t) for t in MASTER_STAGING})
 
 
@@ -567,7 +577,8 @@ def upsert_vendor_batch(spark, landing_dir, **kw):
     from ledgermart.plans.dimensions import vendor_master_members
     from ledgermart.plans.merge import merge_vendor_batch
 
-    ld = full_load(spark, landing_dir, **kw)
+    ld = opened(spark, landing_dir, **kw)
+    ld = Loaded(spark, ld.wh, ld.staging_rows)  # as published now, since an earlier merge may have followed the load
     incoming = vendor_master_members(ld.staging("stg_vendors"))
     return merge_vendor_batch(ld, ld.mart("dim_vendor"), incoming)
 
@@ -575,18 +586,18 @@ def upsert_vendor_batch(spark, landing_dir, **kw):
 def overdue_receivables_detail(spark, landing_dir, as_of: _dt.date | None = None, **kw):
     """Overdue receivables with days overdue (default as of the latest extraction run)."""
     as_of = as_of or latest_run_date(spark, landing_dir, "customer_entries_raw")
-    return R.overdue_receivables_detail(full_load(spark, landing_dir, **kw).view("v_customer_ledger_entries"), as_of)
+    return R.overdue_receivables_detail(opened(spark, landing_dir, **kw).view("v_customer_ledger_entries"), as_of)
 
 
 def aged_payables(spark, landing_dir, as_of: _dt.date | None = None, **kw):
     """Open payables per vendor by days past due (default as of the latest extraction run)."""
     as_of = as_of or latest_run_date(spark, landing_dir)
-    return R.aged_payables(full_load(spark, landing_dir, **kw).view("v_vendor_ledger_entries"), as_of)
+    return R.aged_payables(opened(spark, landing_dir, **kw).view("v_vendor_ledger_entries"), as_of)
 
 
 def cost_center_pnl(spark, landing_dir, **kw):
     """Per-cost-centre P&L by year and top level."""
-    return R.cost_center_pnl(full_load(spark, landing_dir, **kw).view("v_gl_entries"))
+    return R.cost_center_pnl(opened(spark, landing_dir, **kw).view("v_gl_entries"))
 
 
 def reversal_pairs(spark, landing_dir, start_date: _dt.date = DEFAULT_START, loaded_at=None,
@@ -598,4 +609,40 @@ def reversal_pairs(spark, landing_dir, start_date: _dt.date = DEFAULT_START, loa
 
 def plan_actual_by_month(spark, landing_dir, **kw):
     """Monthly plan versus actual summed over all vendors and P&L lines."""
-    return R.plan_actual_by_month(full_load(spark, landing_dir, **kw).view("v_plan_actual_vendor"))
+    return R.plan_actual_by_month(opened(spark, landing_dir, **kw).view("v_plan_actual_vendor"))
+
+
+# -- cash and ledger control -----------------------------------------------------------
+REPORT_DATE = _dt.date(2026, 6, 30)
+
+
+def cash_forecast(spark, landing_dir, as_of: _dt.date = REPORT_DATE, **kw):
+    """Expected cash flow per week from all open receivables and payables."""
+    ld = opened(spark, landing_dir, **kw)
+    return C.cash_forecast(ld.view("v_customer_ledger_entries"), ld.view("v_vendor_ledger_entries"), as_of)
+
+
+def duplicate_invoices(spark, landing_dir, **kw):
+    """Vendor invoices that were probably entered twice."""
+    return C.duplicate_invoices(opened(spark, landing_dir, **kw).view("v_vendor_ledger_entries"))
+
+
+def reconcile_subledgers(spark, landing_dir, payables_accounts=C.PAYABLES_ACCOUNTS,
+                         receivables_accounts=C.RECEIVABLES_ACCOUNTS, **kw):
+    """Documents whose sub-ledger amount differs from the one booked on the control accounts."""
+    ld = opened(spark, landing_dir, **kw)
+    return C.reconcile_subledgers(ld.view("v_gl_entries"), ld.view("v_vendor_ledger_entries"),
+                                  ld.view("v_customer_ledger_entries"), payables_accounts, receivables_accounts)
+
+
+def report_published_mart(spark, landing_dir, warehouse: str | None = None, as_of: _dt.date = REPORT_DATE):
+    """Yearly headline figures of a published mart; without a ``warehouse``, an incremental load publishes one first."""
+    ld = opened(spark, landing_dir, published=warehouse) if warehouse else incremental_load(spark, landing_dir)
+    return C.yearly_headlines(ld.view("v_gl_entries"), ld.view("v_vendor_ledger_entries"),
+                              ld.view("v_plan_actual_vendor"), as_of)
+
+
+def vendor_days_to_pay(spark, landing_dir):
+    """Days from invoice posting to payment per vendor and month of payment."""
+    return C.days_to_pay(read_landing(spark, landing_dir, "vendor_entries_raw"),
+                         read_landing(spark, landing_dir, "vendor_applications_raw"))

@@ -39,8 +39,11 @@ class MartStore:
             return None
         return Manifest.from_json(fs_read_text(self.spark, f"{self.root}/_manifests/{names[-1]}"))
 
-    def publish(self, parts: dict[str, dict], meta: dict) -> Manifest:
+    def publish(self, parts: dict[str, dict], meta: dict, after: Manifest | None = None) -> Manifest:
+        """Commit a new version; with ``after``, only if that version is still the published one."""
         prev = self.manifest()
+        if after is not None and prev.version != after.version:
+            raise RuntimeError(f"mart version {prev.version} was published since version {after.version} was read")
         m = Manifest((prev.version if prev else 0) + 1, parts, meta)
         if not fs_write_text_atomic(self.spark, f"{self.root}/_manifests/{m.version:08d}.json", m.to_json()):
             raise RuntimeError("another mart build published concurrently")

@@ -33,12 +33,15 @@ def merge_vendors(target: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def merge_vendor_batch(loaded, target: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge ``incoming`` into ``target`` and publish it as the mart's ``dim_vendor``."""
+    """Merge ``incoming`` into ``target`` and publish it as the mart's ``dim_vendor``.
+
+    Fails if another version was published since ``loaded`` was opened, so no other table goes back to an old state.
+    """
     spark = loaded.spark
     path = f"{loaded.wh.root}/mart/merge-{uuid.uuid4().hex}/dim_vendor"
     merge_vendors(target, incoming).write.mode("errorifexists").parquet(path)
     back = spark.read.parquet(path)
     parts = dict(loaded.manifest.parts)
     parts["dim_vendor"] = {"path": path, "rows": int(back.count())}
-    loaded.store.publish(parts, {**loaded.manifest.meta, "merged": "dim_vendor"})
+    loaded.store.publish(parts, {**loaded.manifest.meta, "merged": "dim_vendor"}, after=loaded.manifest)
     return back

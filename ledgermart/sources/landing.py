@@ -32,6 +32,12 @@ LANDING_SCHEMAS = {
         )]
         + [("extracted_at", "timestamp_ntz")]
     ),
+    "vendor_applications_raw": _ddl(
+        [("entry_no", "bigint"), ("odata_etag", _S), ("vendor_ledger_entry_no", "bigint"),
+         ("applied_vend_ledger_entry_no", "bigint")]
+        + [(c, _S) for c in ("posting_date", "document_no", "amount", "amount_lcy", "unapplied")]
+        + [("extracted_at", "timestamp_ntz")]
+    ),
     "vendor_entries_raw": _ddl(
         [("entry_no", "bigint")]
         + [(c, _S) for c in (

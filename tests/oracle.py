@@ -10,7 +10,8 @@ import math
 import duckdb
 
 LANDINGS = ("gl_entries_raw", "vendor_entries_raw", "customer_entries_raw", "vendor_master", "customer_master",
-            "project_master", "cost_center_master", "pnl_layout", "plan_lines")
+            "project_master", "cost_center_master", "pnl_layout", "plan_lines",
+            "vendor_applications_raw")
 
 
 def duckdb_rows(sql: str, landing_dir: str) -> tuple[list[str], list[tuple]]:
