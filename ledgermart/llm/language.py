@@ -8,6 +8,7 @@ punctuation, and directly repeated words count once.
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
 from collections import Counter
@@ -22,6 +23,9 @@ from ledgermart.llm.textio import map_blocks, read_table, texts_of
 UNDETERMINED = "und"
 PIECE_BYTES = 4096
 
+#: Text in one language saves more than this per byte, even if it repeats a few words; evenly mixed text saves less.
+LEAST_MARGIN = 0.005
+
 #: Short text is stored, not compressed, so these bytes, which no dictionary holds, make it longer.
 _FILLER = bytes(range(33, 65)) + bytes(range(91, 97))
 _SHORT_BYTES = 100
@@ -35,6 +39,10 @@ def normal_words(text: str) -> bytes:
     return b" ".join([word for word, before in zip(words, [b"", *words]) if word != before])
 
 
+def has_letters(text: str | None) -> bool:
+    return bool(text) and any(map(str.isalpha, text))
+
+
 @dataclass
 class LanguageModel:
     """Raw-content dictionaries per language: one large, and smaller ones that settle close calls."""
@@ -60,11 +68,8 @@ class LanguageModel:
                         zstandard.ZstdCompressor(dict_data=words, compression_params=settings))
         return self._ready
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The language and its share of 2^-bits over all languages; (``und``, 0) for text without letters."""
-        if not text or not self.dictionaries or not any(map(str.isalpha, text)):
-            return UNDETERMINED, 0.0
-        words = normal_words(text)
+    def _sizes(self, words: bytes) -> dict[str, float]:
+        """The compressed size of normal words by language."""
         if len(words) < _SHORT_BYTES:
             words = b" " + words + b" " + _FILLER
         pieces = [words[i:i + PIECE_BYTES] for i in range(0, len(words), PIECE_BYTES)]
@@ -74,9 +79,28 @@ class LanguageModel:
         if sum(size < least + 3 for size in sizes.values()) > 1:
             for name, own in ready.items():
                 sizes[name] += sum(len(c.compress(p)) for c in own[1:] for p in pieces) / max(1, len(own) - 1)
-            least = min(sizes.values())
+        return sizes
+
+    def predict(self, text: str | None) -> tuple[str, float]:
+        """The language and its share of 2^-bits over all languages; (``und``, 0) for text without letters."""
+        if not self.dictionaries or not has_letters(text):
+            return UNDETERMINED, 0.0
+        sizes = self._sizes(normal_words(text))
         best = min(sizes, key=sizes.get)
-        return best, 1 / sum(2.0 ** -min(8 * (size - least), 1000) for size in sizes.values())
+        return best, 1 / sum(2.0 ** -min(8 * (size - sizes[best]), 1000) for size in sizes.values())
+
+    def margin(self, text: str | None) -> float:
+        """How many bytes the best language saves against the second, per byte of normal words.
+
+        Text without letters has no margin; with a single language nothing competes, and it is infinite.
+        """
+        if not self.dictionaries or not has_letters(text):
+            return 0.0
+        if len(self.dictionaries) < 2:
+            return math.inf
+        words = normal_words(text)
+        best, second = sorted(self._sizes(words).values())[:2]
+        return (second - best) / len(words)
 
 
 def fit_languages(docs: DataFrame, usable: Column | None = None, sample_docs: int = 600, sample_chars: int = 1500,
@@ -136,10 +160,10 @@ def predict_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", held_out("doc_id", 4, 2).alias("held_out"), "lang_pred", "score")
 
 
-def keep_identified(docs: DataFrame, least_score: float = 0.3) -> DataFrame:
+def keep_identified(docs: DataFrame, least_margin: float = LEAST_MARGIN) -> DataFrame:
     """The documents whose language can be told, with all their columns.
 
-    Rows with text without letters, or whose best languages compress about equally well, go.
+    Text without letters goes, and so does text that two languages compress about equally well.
     """
     model = fit_languages(docs)
 
@@ -147,8 +171,7 @@ def keep_identified(docs: DataFrame, least_score: float = 0.3) -> DataFrame:
         import pyarrow as pa
 
         for batch in batches:
-            texts = texts_of(batch)
-            keep = [score >= least_score for _, score in map(model.predict, texts)]
+            keep = [margin > least_margin for margin in map(model.margin, texts_of(batch))]
             yield batch.filter(pa.array(keep, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

@@ -158,6 +158,17 @@ def test_language_model_tells_languages_apart(spark, docs):
     assert [odd[k].lang_pred for k in (0, 1, 2)] == ["und"] * 3
 
 
+def test_text_between_two_languages_goes_and_clean_text_stays(spark):
+    words = {"en": "the and with from that have this will your about people".split(),
+             "de": "der und mit von dass haben diese wird euer über leute".split()}
+    pick = np.random.default_rng(2)
+    rows = [(k, " ".join(pick.choice(words[lang], 40)), lang) for k, lang in enumerate(["en", "de"] * 30)]
+    rows += [(100 + k, " ".join(pick.choice(words[lang], 40)), None) for k, lang in enumerate(["en", "de"] * 5)]
+    rows += [(200, "zq xj", None), (201, "12 34", None), (202, None, None)]
+    kept = language.keep_identified(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    assert sorted(row.doc_id for row in kept.collect()) == [*range(60), *range(100, 110)]
+
+
 def test_quality_model_learns_and_scores_every_row(spark, docs):
     good, bad = "a clear account of what happened and why", "buy now click here best price buy now"
     rows = [(k, (good if k % 2 else bad) + f" {k}", k % 2) for k in range(200)]
