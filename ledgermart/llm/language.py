@@ -92,9 +92,9 @@ class LanguageModel:
     def margin(self, text: str | None) -> float:
         """How many bytes the best language saves against the second, per byte of normal words.
 
-        Text without letters has no margin; with a single language nothing competes, and it is infinite.
+        Text without letters has no margin; with fewer than two languages nothing competes, and it is infinite.
         """
-        if not self.dictionaries or not has_letters(text):
+        if not has_letters(text):
             return 0.0
         if len(self.dictionaries) < 2:
             return math.inf
@@ -163,7 +163,8 @@ def predict_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def keep_identified(docs: DataFrame, least_margin: float = LEAST_MARGIN) -> DataFrame:
     """The documents whose language can be told, with all their columns.
 
-    Text without letters goes, and so does text that two languages compress about equally well.
+    Text without letters goes, and so does text that two languages compress about equally well. Where no document
+    or only one language is labelled, nothing can be compared, and every text with letters stays.
     """
     model = fit_languages(docs)
 

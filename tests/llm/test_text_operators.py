@@ -169,6 +169,12 @@ def test_text_between_two_languages_goes_and_clean_text_stays(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [*range(60), *range(100, 110)]
 
 
+def test_documents_stay_when_no_language_is_labelled(spark):
+    rows = [(1, "plain words in a row", None), (2, "12 34", None), (3, None, None), (None, "more words", None)]
+    kept = language.keep_identified(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    assert {row.doc_id for row in kept.collect()} == {1, None}
+
+
 def test_quality_model_learns_and_scores_every_row(spark, docs):
     good, bad = "a clear account of what happened and why", "buy now click here best price buy now"
     rows = [(k, (good if k % 2 else bad) + f" {k}", k % 2) for k in range(200)]
