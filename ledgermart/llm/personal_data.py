@@ -229,12 +229,12 @@ def all_spans(text: str, field: SpanField) -> tuple[list[Span], list[Span]]:
     taken = sorted((start, end) for _, start, end in regular)
     added = set()
     for start, end in regions:
-        while 0 < start and not text[start - 1].isspace() and start < end:
-            start += 1  # a word that the region cuts is no unit
+        while 0 < start < end and _UNIT.match(text[start - 1]) and _UNIT.match(text[start]):
+            start += 1  # a unit that the region cuts is none
         inside = text[start:end]
         for kind, a, b in field.best(inside):
             b -= len(inside[a:b]) - len(inside[a:b].rstrip(".)/"))
-            if end < len(text) and b == len(inside) and not text[end].isspace():
+            if end < len(text) and b == len(inside) and _UNIT.match(text[end]):
                 continue
             if not any(x < start + b and start + a < y for x, y in taken):
                 added.add((kind, start + a, start + b))

@@ -158,6 +158,18 @@ def test_language_model_tells_languages_apart(spark, docs):
     assert [odd[k].lang_pred for k in (0, 1, 2)] == ["und"] * 3
 
 
+def test_phone_numbers_in_text_without_white_space_are_found():
+    """Compact JSON and comma-separated lines with made-up numbers."""
+    field, sums = personal_data.SpanField(), defaultdict(float)
+    for text, spans in personal_data.written_examples(["call", "me", "today", "order"], 3000):
+        field.learn(text, spans, sums)
+    numbers = [f"415-555-{n:04}" for n in range(100, 140)]
+    row = '{"name":"someone","note":"nothing to say","city":"somewhere","phone":"%s","more":"words"}'.replace(" ", "_")
+    for line in (",".join(row % number for number in numbers), ",".join(numbers)):
+        found = personal_data.all_spans(line, field)[1]
+        assert [line[start:end] for _, start, end in found] == numbers
+
+
 def test_text_between_two_languages_goes_and_clean_text_stays(spark):
     words = {"en": "the and with from that have this will your about people".split(),
              "de": "der und mit von dass haben diese wird euer über leute".split()}
