@@ -7,6 +7,10 @@ around it, so only the surroundings of shared anchors travel. They meet in
 buckets by anchor. There, suffix arrays of bounded shards order the strings by
 refining ranks to twice the length in each round; binary search merges the
 shards, and every string learns the first document that holds it.
+
+An anchor of very many documents would fill one bucket, so its surroundings
+travel by document instead. Each bucket then names one document per string, and
+these few meet again by string.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermart.llm.textio import blocks, read_table
+from ledgermart.llm.textio import blocks, read_table, stored
 from ledgermart.llm.words import mixed
 
 LENGTH = 50
@@ -33,6 +37,9 @@ BUCKET_BYTES = 4 << 20
 BLOCK_BYTES = 1 << 20
 SHARD_SURROUNDINGS = 20_000
 
+#: Anchors that stand more often than this are spread over all buckets.
+COMMON = 2000
+
 
 def anchors(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text, byte position and hash of the anchors of all strings of ``LENGTH`` bytes in the texts."""
@@ -80,9 +87,10 @@ def _table(schema: pa.Schema, rows: list[tuple]) -> pa.Table:
 
 
 _ANCHORS = pa.schema([("bucket", pa.int64()), ("docs", pa.binary()), ("hashes", pa.binary())])
-_SHARED = pa.schema([("doc_id", pa.int64()), ("hashes", pa.binary())])
+_SHARED = pa.schema([("doc_id", pa.int64()), ("hashes", pa.binary()), ("common", pa.binary())])
 _AROUND = pa.schema([("bucket", pa.int64()), ("docs", pa.binary()), ("places", pa.binary()), ("bytes", pa.binary())])
 _STARTS = pa.schema([("doc_id", pa.int64()), ("starts", pa.binary())])
+_FOUND = pa.schema([*_STARTS, ("bucket", pa.int64()), ("docs", pa.binary()), ("strings", pa.binary())])
 
 
 def _ddl(schema: pa.Schema) -> str:
@@ -101,8 +109,15 @@ def _list_anchors(buckets: int):
     return run
 
 
-def _shared_anchors(table: pa.Table) -> pa.Table:
-    """The anchors of one bucket that several documents have, listed by document."""
+def _by_document(docs: np.ndarray, starts: np.ndarray) -> list[tuple[int, bytes]]:
+    order = np.lexsort((starts, docs))
+    docs, starts = docs[order], starts[order]
+    change = np.flatnonzero(np.diff(docs, prepend=docs[:1] - 1))
+    return [(int(docs[a]), starts[a:b].astype("<u4").tobytes()) for a, b in zip(change, np.append(change[1:], len(docs)))]
+
+
+def _shared_anchors(table: pa.Table, common: int) -> pa.Table:
+    """The anchors of one bucket that several documents have, listed by document, and which of them are common."""
     docs = np.frombuffer(b"".join(table.column("docs").to_pylist()), np.int64)
     hashes = np.frombuffer(b"".join(table.column("hashes").to_pylist()), "<u4")
     order = np.lexsort((docs, hashes))
@@ -110,35 +125,41 @@ def _shared_anchors(table: pa.Table) -> pa.Table:
     change = np.flatnonzero(np.diff(hashes.astype(np.int64), prepend=-1))
     sizes = np.diff(np.append(change, len(hashes)))
     several = np.repeat(docs[change] != docs[change + sizes - 1], sizes) if len(change) else np.zeros(0, bool)
+    often = np.repeat(sizes > common, sizes)[several]
     docs, hashes = docs[several], hashes[several]
     order = np.argsort(docs, kind="stable")
-    docs, hashes = docs[order], hashes[order]
+    docs, hashes, often = docs[order], hashes[order], often[order]
     change = np.flatnonzero(np.diff(docs, prepend=docs[:1] - 1))
-    return _table(_SHARED, [(int(docs[a]), np.unique(hashes[a:b]).tobytes())
+    return _table(_SHARED, [(int(docs[a]), np.unique(hashes[a:b]).tobytes(), np.unique(hashes[a:b][often[a:b]]).tobytes())
                             for a, b in zip(change, np.append(change[1:], len(docs)))])
 
 
+def _owned(lists: list[list[bytes]]) -> np.ndarray:
+    """The hashes in each text's lists, with the text's number in the upper half."""
+    hashes = [np.frombuffer(b"".join(x), "<u4") for x in lists]
+    owner = np.repeat(np.arange(len(hashes)), [len(x) for x in hashes]).astype(np.uint64) << np.uint64(32)
+    return owner | np.concatenate(hashes)
+
+
 def _list_surroundings(buckets: int):
     """Bytes around each shared anchor; where a text ends nearer, zeros stand in and are no part of a string."""
     def run(batches):
         for block in blocks(batches, max_bytes=BLOCK_BYTES):
             ids, texts = block.column(0).to_numpy(zero_copy_only=False), _texts(block)
             text, position, hashes = anchors(texts)
-            wanted = [np.frombuffer(b"".join(x), "<u4") for x in block.column(2).to_pylist()]
-            owner = np.repeat(np.arange(len(wanted)), [len(x) for x in wanted]).astype(np.uint64) << np.uint64(32)
-            known = owner | np.concatenate(wanted)
             own = (text.astype(np.uint64) << np.uint64(32)) | (hashes & np.uint64(0xFFFFFFFF))
-            keep = np.isin(own, known)
-            text, position, hashes = text[keep], position[keep], hashes[keep]
+            keep, common = (np.isin(own, _owned(block.column(k).to_pylist())) for k in (2, 3))
+            text, position, hashes, common = text[keep], position[keep], hashes[keep], common[keep]
             data = np.frombuffer(bytes(AROUND) + b"".join(texts) + bytes(AROUND), np.uint8)
             sizes = np.array([len(x) for x in texts])
             at = position[:, None] + np.arange(-BEFORE, LENGTH)
             inside = (at >= 0) & (at < sizes[text][:, None])
             around = np.where(inside, data[at + (AROUND + np.cumsum(sizes) - sizes)[text][:, None]], 0).astype(np.uint8)
             before, after = np.minimum(position, BEFORE), np.minimum(sizes[text] - position, LENGTH)
-            places = np.stack([position, before, after], axis=1).astype("<u4")
+            places = np.stack([position, before, after, common], axis=1).astype("<u4")
+            spread = np.where(common, mixed(ids[text].astype(np.uint64)) % np.uint64(buckets), 0).astype(np.int64)
             rows = [(bucket, ids[text[k]].tobytes(), places[k].tobytes(), around[k].tobytes())
-                    for bucket, k in _parts(_bucket(hashes, buckets))]
+                    for bucket, k in _parts(np.where(common, spread, _bucket(hashes, buckets)))]
             yield from _table(_AROUND, rows).to_batches()
 
     return run
@@ -191,24 +212,60 @@ def first_documents(around: np.ndarray, before: np.ndarray, after: np.ndarray, d
     return first
 
 
-def _repeated_starts(table: pa.Table) -> pa.Table:
-    """Where in each document strings start that a document with a smaller id holds too."""
+def string_digests(strings: np.ndarray) -> np.ndarray:
+    """Two independent hashes of 64 bits for each row of ``LENGTH`` bytes."""
+    words = np.pad(strings, ((0, 0), (0, -LENGTH % 8))).view("<u8")
+    digests = np.empty((len(strings), 2), "<u8")
+    for lane, factor in enumerate((3, 5)):
+        value = np.full(len(strings), factor, np.uint64)
+        for word in words.T:
+            value = mixed(value * np.uint64(factor) + mixed(word + np.uint64(lane)))
+        digests[:, lane] = value
+    return digests
+
+
+def _repeated_starts(buckets: int):
+    """Where in each document strings start that a document with a smaller id in the bucket holds too.
+
+    Strings around common anchors may stand in other buckets as well. Those of the first document here are
+    listed with their digests, by a bucket that depends on the string.
+    """
+    def run(table: pa.Table) -> pa.Table:
+        docs = np.frombuffer(b"".join(table.column("docs").to_pylist()), np.int64)
+        places = np.frombuffer(b"".join(table.column("places").to_pylist()), "<u4").reshape(-1, 4).astype(np.int64)
+        around = np.frombuffer(b"".join(table.column("bytes").to_pylist()), np.uint8).reshape(-1, AROUND)
+        keyed = np.concatenate([around, places[:, 1:3].astype(np.uint8)], axis=1)
+        _, one, same = np.unique(np.ascontiguousarray(keyed).view(f"V{keyed.shape[1]}").ravel(), return_index=True,
+                                 return_inverse=True)
+        least = np.full(len(one), np.iinfo(np.int64).max)
+        np.minimum.at(least, same, docs)
+        first = first_documents(around[one], places[one, 1], places[one, 2], least)
+        row, column = np.nonzero(first[same] < docs[:, None])
+        rows = [(*found, None, None, None) for found in _by_document(docs[row], places[row, 0] - BEFORE + column)]
+        common = np.flatnonzero(places[:, 3])
+        row, column = np.nonzero(first[same[common]] == docs[common, None])
+        row = common[row]
+        start = places[row, 0] - BEFORE + column
+        _, single = np.unique(np.stack([docs[row], start], axis=1), axis=0, return_index=True)
+        row, column, start = row[single], column[single], start[single].astype("<u4")
+        digests = string_digests(around[row[:, None], column[:, None] + np.arange(LENGTH)])
+        rows += [(None, start[k].tobytes(), bucket, docs[row[k]].tobytes(), digests[k].tobytes())
+                 for bucket, k in _parts((digests[:, 0] % np.uint64(buckets)).astype(np.int64))]
+        return _table(_FOUND, rows)
+
+    return run
+
+
+def _repeated_elsewhere(table: pa.Table) -> pa.Table:
+    """Of the listed strings of one bucket, those that a document with a smaller id holds too."""
     docs = np.frombuffer(b"".join(table.column("docs").to_pylist()), np.int64)
-    places = np.frombuffer(b"".join(table.column("places").to_pylist()), "<u4").reshape(-1, 3).astype(np.int64)
-    around = np.frombuffer(b"".join(table.column("bytes").to_pylist()), np.uint8).reshape(-1, AROUND)
-    keyed = np.concatenate([around, places[:, 1:].astype(np.uint8)], axis=1)
-    _, one, same = np.unique(np.ascontiguousarray(keyed).view(f"V{keyed.shape[1]}").ravel(), return_index=True,
-                             return_inverse=True)
-    least = np.full(len(one), np.iinfo(np.int64).max)
+    starts = np.frombuffer(b"".join(table.column("starts").to_pylist()), "<u4")
+    digests = np.frombuffer(b"".join(table.column("strings").to_pylist()), "V16")
+    _, same = np.unique(digests, return_inverse=True)
+    least = np.full(same.max(initial=-1) + 1, np.iinfo(np.int64).max)
     np.minimum.at(least, same, docs)
-    first = first_documents(around[one], places[one, 1], places[one, 2], least)
-    row, column = np.nonzero(first[same] < docs[:, None])
-    owner, start = docs[row], places[row, 0] - BEFORE + column
-    order = np.lexsort((start, owner))
-    owner, start = owner[order], start[order]
-    change = np.flatnonzero(np.diff(owner, prepend=owner[:1] - 1))
-    return _table(_STARTS, [(int(owner[a]), start[a:b].astype("<u4").tobytes())
-                            for a, b in zip(change, np.append(change[1:], len(owner)))])
+    later = least[same] < docs
+    return _table(_STARTS, _by_document(docs[later], starts[later]))
 
 
 def without_starts(text: bytes, starts: np.ndarray) -> tuple[bytes, int]:
@@ -238,12 +295,13 @@ def _remove(batches):
         yield from _table(_RESULT, rows).to_batches()
 
 
-def remove_repeated_passages(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES, common: int = COMMON) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` per row of ``docs`` (``doc_id``, ``text``).
 
     Every byte goes that lies in a string of 50 bytes which also starts in a document with a smaller id. Strings
     are judged on the texts as given. Null text counts as empty, rows without an id keep their text, and rows
-    that share an id don't remove each other. Whole copies are set aside first, so they add nothing to the search.
+    that share an id don't remove each other. Whole copies are set aside first, so they add nothing to the search. Anchors that
+    stand more than ``common`` times are spread over all buckets, which changes no result.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -253,11 +311,14 @@ def remove_repeated_passages(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES)
     copies = ids.join(firsts, "digest").where("doc_id > first_id").select("doc_id", F.lit(True).alias("copy")).distinct()
     own = texts.where("doc_id is not null").join(copies, "doc_id", "left_anti")
     listed = own.mapInArrow(_list_anchors(buckets), _ddl(_ANCHORS))
-    shared = listed.groupBy("bucket").applyInArrow(_shared_anchors, _ddl(_SHARED))
-    wanted = shared.groupBy("doc_id").agg(F.collect_list("hashes").alias("hashes"))
-    around = own.join(wanted, "doc_id").select("doc_id", "text", "hashes").mapInArrow(
+    shared = listed.groupBy("bucket").applyInArrow(
+        lambda table: _shared_anchors(table, common), _ddl(_SHARED))
+    wanted = shared.groupBy("doc_id").agg(F.collect_list("hashes").alias("hashes"), F.collect_list("common").alias("common"))
+    around = own.join(wanted, "doc_id").select("doc_id", "text", "hashes", "common").mapInArrow(
         _list_surroundings(buckets), _ddl(_AROUND))
-    starts = around.groupBy("bucket").applyInArrow(_repeated_starts, _ddl(_STARTS))
+    found = stored(around.groupBy("bucket").applyInArrow(_repeated_starts(buckets), _ddl(_FOUND)))
+    elsewhere = found.where("bucket is not null").groupBy("bucket").applyInArrow(_repeated_elsewhere, _ddl(_STARTS))
+    starts = found.where("bucket is null").select("doc_id", "starts").unionByName(elsewhere)
     removed = starts.groupBy("doc_id").agg(F.collect_list("starts").alias("starts"))
     return texts.join(copies, "doc_id", "left").join(removed, "doc_id", "left").select(
         "doc_id", "text", "copy", "starts").mapInArrow(

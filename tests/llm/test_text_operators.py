@@ -7,6 +7,7 @@ from collections import defaultdict
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -92,6 +93,23 @@ def test_repeated_passages_match_a_search_for_every_string(docs, nothing):
     assert repeated_passages.remove_repeated_passages(nothing).count() == 0
 
 
+def test_common_passages_spread_over_buckets_without_loss(spark):
+    pick = np.random.default_rng(4)
+    own = ["".join(pick.choice(list("abcdefgh "), 60)) for _ in range(300)]
+    rows = [(k, text + SHARED * (k % 3 > 0) + own[k // 2]) for k, text in enumerate(own)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    whole, spread = ({tuple(row) for row in repeated_passages.remove_repeated_passages(docs, 4000, common).collect()}
+                     for common in (10 ** 9, 20))
+    assert whole == spread and sum(row[2] > 0 for row in spread) > 190
+    ids = np.arange(50)
+    block = pa.RecordBatch.from_pydict({"doc_id": ids, "text": [SHARED] * 50})
+    text, _, hashes = repeated_passages.anchors([SHARED.encode()] * 50)
+    lists = [[hashes[text == k].astype("<u4").tobytes()] for k in ids]
+    block = block.append_column("hashes", pa.array(lists)).append_column("common", pa.array(lists))
+    sent = pa.Table.from_batches(repeated_passages._list_surroundings(10)([block]))
+    assert max(len(docs) for docs in sent.column("docs").to_pylist()) < 8 * len(text) / 2
+
+
 def test_shards_of_surroundings_merge_without_loss():
     pick = np.random.default_rng(5)
     around = pick.integers(97, 99, (60, repeated_passages.AROUND)).astype(np.uint8)
