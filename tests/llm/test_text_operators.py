@@ -137,6 +137,22 @@ def test_packing_places_every_token_once(docs, nothing):
     assert packing.pack_documents(nothing, path).count() == 0
 
 
+def test_related_documents_meet_in_one_shard(spark):
+    """Pairs that share a rare word, among documents of common words."""
+    pick = np.random.default_rng(6)
+    rows = [(k, " ".join([*pick.choice(list("abcdefgh"), 30), f"topic{k % 400}"])) for k in range(800)]
+    dealt = packing.deal_by_content(spark.createDataFrame(rows, "doc_id bigint, text string"), shard_docs=20)
+    order = [row.doc_id for row in dealt.collect()]
+    assert sorted(order) == list(range(800))
+    assert all(a % 400 == b % 400 for a, b in zip(order[::2], order[1::2]))
+
+
+def test_neighbours_go_on_after_the_first_are_used():
+    terms = [np.array([k % 2, 2 + k % 2]) for k in range(400)]
+    pieces = list(packing.pack([1] * 400, packing.LexicalIndex(terms), 200))
+    assert {doc % 2 for doc, _, _, sequence, _ in pieces if sequence == 0} == {0}
+
+
 def test_words_encode_as_whole_texts_do():
     path = tokenizer_file("word_bpe_49k.json")
     texts = [t or "" for t in TEXTS] + ["İstanbul ΟΔΟΣ Σας it's,", "éá don't!’,. 3.14²", "<|endoftext|> a"]
