@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgermart.llm import mixing
 from ledgermart.llm.vector_search import nearest_by_product
 
@@ -45,3 +46,10 @@ def test_mixing_keeps_all_documents_and_repeats_small_sources(spark):
         assert counts[source][1] == 50 and 95 <= counts[source][0] <= 105
     assert mixed.select("row.*").columns == docs.columns
     assert mixing.mix_sources(docs.limit(0)).count() == 0
+
+
+def test_mixed_documents_keep_their_place_in_the_reading_order(spark):
+    docs = spark.createDataFrame([(k, "word " * 20, f"s{k % 3}") for k in range(30)], "doc_id bigint, text string, source string")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    assert mixed.columns == [*docs.columns, *corpus_pipeline.ORDER]
+    assert mixed.where("reading_block is null or reading_place is null").count() == 0

@@ -153,6 +153,15 @@ def test_neighbours_go_on_after_the_first_are_used():
     assert {doc % 2 for doc, _, _, sequence, _ in pieces if sequence == 0} == {0}
 
 
+def test_copies_stay_out_of_the_same_sequence():
+    terms = [np.array([k // 2, 100]) for k in range(80)]
+    pieces = list(packing.pack([10] * 80, packing.LexicalIndex(terms), 100, [k // 2 for k in range(80)]))
+    sequences = defaultdict(list)
+    for doc, _, _, sequence, _ in pieces:
+        sequences[sequence].append(doc // 2)
+    assert sum(len(found) - len(set(found)) for found in list(sequences.values())[:4]) == 0
+
+
 def test_words_encode_as_whole_texts_do():
     path = tokenizer_file("word_bpe_49k.json")
     texts = [t or "" for t in TEXTS] + ["İstanbul ΟΔΟΣ Σας it's,", "éá don't!’,. 3.14²", "<|endoftext|> a"]
