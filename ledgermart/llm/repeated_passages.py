@@ -4,9 +4,9 @@ A passage counts from ``LENGTH`` bytes on. Every string of that length is known
 by an anchor inside it: the smallest hash among its short substrings, which
 depends on the string alone. Documents that share an anchor may share strings
 around it, so only the surroundings of shared anchors travel. They meet in
-buckets by anchor. There, suffix arrays of bounded shards order the strings by
-refining ranks to twice the length in each round; binary search merges the
-shards, and every string learns the first document that holds it.
+buckets by anchor. There, bounded shards order the strings by refining ranks
+to twice the length in each round; binary search merges the shards, and every
+string learns the first document that holds it.
 
 An anchor of very many documents would fill one bucket, so its surroundings
 travel by document instead. Each bucket then names one document per string, and
