@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 from collections import defaultdict
 import os
+import textwrap
 
 import numpy as np
 import pyarrow as pa
@@ -246,6 +247,16 @@ def test_licence_notices_are_found_in_their_lines(docs, nothing):
     assert licenses.scan_licenses(nothing).count() == 0
 
 
+def test_paragraphs_of_licence_texts_are_found_across_lines(spark):
+    permission = next(text for name, text in licenses.NOTICES if name == "MIT" and "sublicense" in text)
+    conditions = "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is " \
+        "hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies."
+    rows = [(k, f"Copyright someone\n\n{text}\n\nThe end") for k, text in enumerate(
+        ["\n".join(textwrap.wrap(permission, 78)), conditions])]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {(row.doc_id, row.license, row.dice) for row in found} == {(0, "MIT", 1.0), (1, "ISC", 1.0)}
+
+
 def test_fingerprints_compare_each_text_with_the_next(docs, nothing):
     texts = [text or "" for text in TEXTS]
     found = by_id(fingerprints.compare_with_next(docs))
