@@ -20,15 +20,18 @@ from ledgermart.plans import reports as R
 from ledgermart.plans import views as V
 from ledgermart.plans.contracts import ENTITIES, GL_ENTRIES, LEDGER_LANDINGS
 from ledgermart.plans.mart import MART_TABLES, MartStore, build_mart
+from ledgermart.plans.pages import write_pages
 from ledgermart.plans.staging import (
     DEFAULT_LOOKBACK,
     DEFAULT_START,
     Warehouse,
     default_loaded_at,
+    full_meta,
     full_refresh,
     load_staging_full,
     refresh_ledger_incremental,
     staged_landing,
+    undo_runs,
 )
 from ledgermart.sources.landing import landing_runs, read_landing, source_limit
 from ledgermart.sources.tables import new_warehouse
@@ -52,7 +55,8 @@ def stage_table(spark: SparkSession, landing_dir: str, landing: str, start_date:
     """Full refresh of one staging table from its landing; returns the staged table."""
     wh = _warehouse(spark, warehouse)
     table = wh.staging(STAGING_OF[landing])
-    full_refresh(table, staged_landing(spark, landing_dir, landing, start_date, loaded_at), {"mode": "full"})
+    full_refresh(table, staged_landing(spark, landing_dir, landing, start_date, loaded_at),
+                 full_meta(spark, landing_dir, landing))
     return table.read()
 
 
@@ -251,6 +255,17 @@ class Loaded:
     def view(self, name: str) -> DataFrame:
         return V.VIEWS[name](self.tables)
 
+    def as_of(self, *ledgers: str) -> _dt.date:
+        """Latest extraction date of the ledger landings (all by default) when the mart was loaded from them.
+
+        It is kept with the published mart, so newer landings don't move it.
+        """
+        known = self.manifest.meta.get("as_of", {})
+        dates = [known[STAGING_OF[name]] for name in ledgers or LEDGER_LANDINGS if known.get(STAGING_OF[name])]
+        if not dates:
+            raise LookupError(f"the mart in {self.wh.root} has no date of its data: pass one")
+        return _dt.date.fromisoformat(max(dates))
+
 
 _BUILDS: dict[tuple, Loaded] = {}
 
@@ -314,7 +329,7 @@ def incremental_load(spark: SparkSession, landing_dir: str, start_date: _dt.date
                 refresh_ledger_incremental(spark, landing_dir, wh, landing, start_date, lookback_days, loaded_at)
                 return wh.staging(table).manifest().rows
             df = staged_landing(spark, landing_dir, landing, start_date, full_stamp)
-            return full_refresh(wh.staging(table), df, {"mode": "full"}).rows
+            return full_refresh(wh.staging(table), df, full_meta(spark, landing_dir, landing)).rows
         return run
 
     counts = run_together({c.table: load(landing, c.table) for landing, c in ENTITIES.items()})
@@ -339,6 +354,31 @@ def run_incremental_load(spark: SparkSession, landing_dir: str, **kw) -> DataFra
     return _dataset_counts(spark, incremental_load(spark, landing_dir, **kw))
 
 
+def undo_incremental_load(spark: SparkSession, landing_dir: str, warehouse: str | None = None,
+                          to: _dt.date | None = None) -> DataFrame:
+    """Take back the latest extraction runs of an incremental load; rows per dataset afterwards.
+
+    All runs after ``to`` go, by default the latest. The staged ledgers return to their state before, from the
+    undo records of each run, and the mart and its views are rebuilt from them. The old mart is served until the
+    new one is complete, and the next load applies the runs again. Master and sheet staging stays as it is.
+    Without a ``warehouse``, an incremental load runs first.
+    """
+    wh = Warehouse(spark, warehouse) if warehouse else incremental_load(spark, landing_dir).wh
+    published = MartStore(spark, wh.root).manifest()
+    if published is None:
+        raise LookupError(f"no mart is published in {wh.root}")
+    days = sorted({run.day for landing in LEDGER_LANDINGS for run in landing_runs(spark, landing_dir, landing)})
+    to = to or days[-2:][0]
+    if to < days[0]:
+        raise ValueError(f"nothing was loaded up to {to}; the first extraction run is of {days[0]}")
+    for landing in LEDGER_LANDINGS:
+        undo_runs(wh.staging(STAGING_OF[landing]), to)
+    start = published.meta.get("start_date", DEFAULT_START.isoformat())
+    build_mart(spark, wh, start and _dt.date.fromisoformat(start))
+    return _dataset_counts(spark, Loaded(spark, wh, {c.table: wh.staging(c.table).manifest().rows
+                                                     for c in ENTITIES.values()}))
+
+
 def build_mart_job(spark: SparkSession, landing_dir: str, **kw) -> DataFrame:
     """Stage, then rebuild and publish the mart; one row per mart table with its row count. Every call loads anew."""
     loaded = full_load(spark, landing_dir, **{"reuse": False, **kw})
@@ -433,15 +473,10 @@ def v_plan_actual_vendor(spark, landing_dir, **kw):
 
 
 # -- reports -----------------------------------------------------------------------
-def latest_run_date(spark: SparkSession, landing_dir: str, landing: str = "vendor_entries_raw") -> _dt.date:
-    """Calendar date of the latest extraction run of a landing: the data's 'today'."""
-    return landing_runs(spark, landing_dir, landing)[-1].day
-
-
 def pnl_matrix(spark, landing_dir, year: int | None = None, **kw):
     """P&L matrix of one year (default: the year of the latest extraction run)."""
-    year = year or latest_run_date(spark, landing_dir, "gl_entries_raw").year
-    return R.pnl_matrix(opened(spark, landing_dir, **kw).view("v_gl_entries"), year)
+    ld = opened(spark, landing_dir, **kw)
+    return R.pnl_matrix(ld.view("v_gl_entries"), year or ld.as_of("gl_entries_raw").year)
 
 
 def pnl_kpis(spark, landing_dir, categories: dict | None = None, **kw):
@@ -466,15 +501,14 @@ def vendors_over_budget(spark, landing_dir, **kw):
 
 def open_payables(spark, landing_dir, as_of: _dt.date | None = None, invoice_type: str = "Invoice", **kw):
     """Open and overdue payables per vendor (default as of the latest extraction run)."""
-    as_of = as_of or latest_run_date(spark, landing_dir)
-    return R.open_payables(opened(spark, landing_dir, **kw).view("v_vendor_ledger_entries"), as_of, invoice_type)
+    ld = opened(spark, landing_dir, **kw)
+    return R.open_payables(ld.view("v_vendor_ledger_entries"), as_of or ld.as_of("vendor_entries_raw"), invoice_type)
 
 
 def open_receivables(spark, landing_dir, as_of: _dt.date | None = None, invoice_type: str = "Invoice", **kw):
     """Open and overdue receivables per customer (default as of the latest extraction run)."""
-    as_of = as_of or latest_run_date(spark, landing_dir, "customer_entries_raw")
-    return R.open_receivables(opened(spark, landing_dir, **kw).view("v_customer_ledger_entries"), as_of,
-                              invoice_type)
+    ld = opened(spark, landing_dir, **kw)
+    return R.open_receivables(ld.view("v_customer_ledger_entries"), as_of or ld.as_of("customer_entries_raw"), invoice_type)
 
 
 def payables_detail(spark, landing_dir, status: str = "Open", **kw):
@@ -484,8 +518,8 @@ def payables_detail(spark, landing_dir, status: str = "Open", **kw):
 
 def overdue_payables_detail(spark, landing_dir, as_of: _dt.date | None = None, **kw):
     """Overdue payables with days overdue (default as of the latest extraction run)."""
-    as_of = as_of or latest_run_date(spark, landing_dir)
-    return R.overdue_payables_detail(opened(spark, landing_dir, **kw).view("v_vendor_ledger_entries"), as_of)
+    ld = opened(spark, landing_dir, **kw)
+    return R.overdue_payables_detail(ld.view("v_vendor_ledger_entries"), as_of or ld.as_of("vendor_entries_raw"))
 
 
 def report_filters(spark, landing_dir, filters: dict | None = None, **kw):
@@ -585,14 +619,14 @@ def upsert_vendor_batch(spark, landing_dir, **kw):
 
 def overdue_receivables_detail(spark, landing_dir, as_of: _dt.date | None = None, **kw):
     """Overdue receivables with days overdue (default as of the latest extraction run)."""
-    as_of = as_of or latest_run_date(spark, landing_dir, "customer_entries_raw")
-    return R.overdue_receivables_detail(opened(spark, landing_dir, **kw).view("v_customer_ledger_entries"), as_of)
+    ld = opened(spark, landing_dir, **kw)
+    return R.overdue_receivables_detail(ld.view("v_customer_ledger_entries"), as_of or ld.as_of("customer_entries_raw"))
 
 
 def aged_payables(spark, landing_dir, as_of: _dt.date | None = None, **kw):
     """Open payables per vendor by days past due (default as of the latest extraction run)."""
-    as_of = as_of or latest_run_date(spark, landing_dir)
-    return R.aged_payables(opened(spark, landing_dir, **kw).view("v_vendor_ledger_entries"), as_of)
+    ld = opened(spark, landing_dir, **kw)
+    return R.aged_payables(ld.view("v_vendor_ledger_entries"), as_of or ld.as_of("vendor_entries_raw"))
 
 
 def cost_center_pnl(spark, landing_dir, **kw):
@@ -642,6 +676,20 @@ def report_published_mart(spark, landing_dir, warehouse: str | None = None, as_o
                               ld.view("v_plan_actual_vendor"), as_of)
 
 
+def publish_report_pages(spark, landing_dir, warehouse: str | None = None, as_of: _dt.date | None = None,
+                         year: int | None = None, customer_no: list[str] | None = None,
+                         vendor_no: list[str] | None = None, project_no: list[str] | None = None):
+    """Write the six reports of the report pages from a published mart; one row per report with rows and amount.
+
+    ``as_of`` defaults to the date of the mart's data and ``year`` to its year. The value lists narrow every view
+    that has their column. Without a ``warehouse``, an incremental load publishes a mart first.
+    """
+    ld = opened(spark, landing_dir, published=warehouse) if warehouse else incremental_load(spark, landing_dir)
+    as_of = as_of or ld.as_of()
+    asked = {"customer_no": customer_no, "vendor_no": vendor_no, "project_no": project_no}
+    return write_pages(ld, as_of, year or as_of.year, {k: v for k, v in asked.items() if v is not None})
+
+
 def vendor_days_to_pay(spark, landing_dir):
     """Days from invoice posting to payment per vendor and month of payment."""
     return C.days_to_pay(read_landing(spark, landing_dir, "vendor_entries_raw"),

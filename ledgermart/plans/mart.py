@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgermart.plans import dimensions as D
 from ledgermart.plans import facts as M
+from ledgermart.plans.contracts import ENTITIES, LEDGER_LANDINGS
 from ledgermart.plans.staging import DEFAULT_START, Warehouse
 from ledgermart.sources.tables import Manifest, fs_list, fs_read_text, fs_write_text_atomic
 
@@ -24,6 +25,7 @@ DIMENSIONS = ["dim_date", "dim_pnl_structure", "dim_gl_account", "dim_vendor", "
               "dim_cost_center"]
 FACTS = ["fact_gl_entries", "fact_vendor_ledger_entries", "fact_customer_ledger_entries", "fact_plan_costs"]
 MART_TABLES = DIMENSIONS + FACTS
+LEDGER_TABLES = [ENTITIES[landing].table for landing in LEDGER_LANDINGS]
 
 
 class MartStore:
@@ -163,4 +165,6 @@ def build_mart(spark: SparkSession, warehouse: Warehouse, start_date: _dt.date |
         if bad:
             listed = ", ".join(f"{r['table_name']}.{r['rule']}={r['violations']}" for r in bad)
             raise RuntimeError(f"mart not published, constraint violations: {listed}")
-    return MartStore(spark, warehouse.root).publish(build.parts, {"built_at": _dt.datetime.now().isoformat()})
+    return MartStore(spark, warehouse.root).publish(build.parts, {
+        "built_at": _dt.datetime.now().isoformat(), "start_date": start_date and start_date.isoformat(),
+        "as_of": {table: warehouse.staging(table).manifest().meta.get("as_of") for table in LEDGER_TABLES}})

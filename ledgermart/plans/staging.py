@@ -102,6 +102,12 @@ def full_refresh(table: VersionedTable, df: DataFrame, meta: dict | None = None)
     return table.overwrite(df, meta)
 
 
+def full_meta(spark: SparkSession, landing_dir: str, landing: str) -> dict:
+    """What the manifest of a full refresh records; for ledgers also the landing's latest extraction date."""
+    runs = landing_runs(spark, landing_dir, landing) if landing in LEDGER_LANDINGS else []
+    return {"mode": "full", **({"as_of": runs[-1].day.isoformat()} if runs else {})}
+
+
 def load_staging_full(
     spark: SparkSession,
     landing_dir: str,
@@ -117,7 +123,7 @@ def load_staging_full(
     def load(landing: str, table: str):
         def run() -> int:
             df = staged_landing(spark, landing_dir, landing, start_date, loaded_at)
-            return full_refresh(warehouse.staging(table), df, {"mode": "full"}).rows
+            return full_refresh(warehouse.staging(table), df, full_meta(spark, landing_dir, landing)).rows
         return run
 
     return run_together({c.table: load(landing, c.table) for landing, c in ENTITIES.items()})
@@ -193,22 +199,46 @@ def replay_runs(table: VersionedTable, contract: Contract, raw: DataFrame, runs:
     """Apply the runs of ``raw`` that the table doesn't hold whole yet.
 
     A run counts as applied with the number of rows it had then. If more of its rows land later, the table goes
-    back to its state before that run and applies it and all later runs again.
+    back to its state before that run and applies it and all later runs again. A run that has fewer rows now,
+    since landed files were archived, changes nothing. If later runs would have to be applied again with fewer
+    rows than before, nothing is changed and an error says so.
+    """
+    current = table.manifest()
+    held = {h["extraction_date"]: h["rows_landed"] for h in (current.meta.get("history", []) if current else [])}
+    landed = {run.day.isoformat(): run.rows for run in runs}
+    first = min((day for day, rows in landed.items() if rows > held.get(day, 0)), default=None)
+    if first is not None:
+        archived = [day for day, rows in held.items() if day > first and landed.get(day, 0) < rows]
+        if archived:
+            raise RuntimeError(f"{table.path}: rows of the run of {first} landed late, and the landing no longer holds "
+                               f"all rows of the runs after it that must follow again: {', '.join(archived)}")
+        todo = [(i, run) for i, run in enumerate(runs) if run.day.isoformat() >= first]
+        for i, run in todo[:stop_after_runs]:
+            stamp = None if loaded_at is None else loaded_at + _dt.timedelta(seconds=i)
+            apply_run(table, contract, run_rows(raw, run.day), run, start_date, lookback_days, stamp)
+    current = table.manifest()
+    return [RunStats(**h) for h in (current.meta.get("history", []) if current else [])]
+
+
+def state_before(table: VersionedTable, day: _dt.date) -> Manifest:
+    """The table's newest version without the runs of ``day`` and later, rebuilt from its undo records.
+
+    Each applied run leaves a record of the parts that it added and of those that it removed. Taking back the
+    runs from the last one on needs no older manifest, only the folders that the newest one names.
     """
-    def history() -> list[RunStats]:
-        current = table.manifest()
-        return [RunStats(**h) for h in (current.meta.get("history", []) if current else [])]
-
-    done = 0
-    for i, run in enumerate(runs):
-        if any(h.extraction_date == run.day.isoformat() and h.rows_landed == run.rows for h in history()):
-            continue
-        if stop_after_runs is not None and done >= stop_after_runs:
-            break
-        stamp = None if loaded_at is None else loaded_at + _dt.timedelta(seconds=i)
-        apply_run(table, contract, run_rows(raw, run.day), run, start_date, lookback_days, stamp)
-        done += 1
-    return history()
+    current = table.manifest() or Manifest(0)
+    parts, history = dict(current.parts), list(current.meta.get("history", []))
+    undo = dict(current.meta.get("undo", {}))
+    while history and history[-1]["extraction_date"] >= day.isoformat():
+        run = history.pop()["extraction_date"]
+        if run not in undo:
+            raise RuntimeError(f"{table.path}: the run of {run} has no undo record; load the table anew")
+        step = undo.pop(run)
+        parts = {key: part for key, part in parts.items() if key not in step["added"]} | step["removed"]
+    meta = {"mode": "incremental", "history": history, "undo": undo}
+    if history:
+        meta |= {"applied": history[-1]["extraction_date"], "as_of": history[-1]["extraction_date"]}
+    return Manifest(current.version, parts, meta)
 
 
 def apply_run(table: VersionedTable, contract: Contract, rows: DataFrame, run: Run,
@@ -216,21 +246,29 @@ def apply_run(table: VersionedTable, contract: Contract, rows: DataFrame, run: R
               loaded_at: _dt.datetime | None = None) -> Manifest:
     """Apply one extraction run's landed rows to the ledger staging table as it was before that run.
 
-    The first run is a full refresh windowed at ``start_date``; later runs replace the look-back window. The run
-    and its statistics are committed with the data in one manifest.
+    The first run is a full refresh windowed at ``start_date``; later runs replace the look-back window. The run,
+    its statistics and its undo record are committed with the data in one manifest.
     """
-    day, latest = run.day, table.manifest()
-    current = table.newest(lambda m: (m.meta.get("applied") or "") < day.isoformat())
-    applied = current.meta.get("applied") if current else None
-    history = list(current.meta.get("history", [])) if current else []
+    day, before = run.day.isoformat(), state_before(table, run.day)
     batch = conform(spread_thin_scan(rows), contract, loaded_at if loaded_at is not None else run.last)
-    if applied is None:
+    if "applied" not in before.meta:
         parts = table.write_parts(posting_window(batch, start_date, contract.date_column))
         stats = {"rows_loaded": sum(int(p["rows"]) for p in parts.values()), "rows_deleted": 0}
     else:
-        parts, stats = replace_from_date(table, batch, incremental_start(day, lookback_days), current)
+        parts, stats = replace_from_date(table, batch, incremental_start(run.day, lookback_days), before)
     after = sum(int(p["rows"]) for p in parts.values())
-    history.append(RunStats(day.isoformat(), run.rows, int(stats["rows_loaded"]),
-                            int(stats["rows_deleted"]), after).__dict__)
-    meta = {"mode": "incremental", "applied": day.isoformat(), "history": history}
-    return table.commit(Manifest((latest.version if latest else 0) + 1, parts, meta))
+    loaded = RunStats(day, run.rows, int(stats["rows_loaded"]), int(stats["rows_deleted"]), after)
+    record = {"removed": {key: part for key, part in before.parts.items() if parts.get(key) != part},
+              "added": [key for key, part in parts.items() if before.parts.get(key) != part]}
+    meta = {"mode": "incremental", "applied": day, "as_of": day, "history": [*before.meta["history"], loaded.__dict__],
+            "undo": {**before.meta["undo"], day: record}}
+    return table.commit(Manifest(before.version + 1, parts, meta))
+
+
+def undo_runs(table: VersionedTable, keep: _dt.date) -> Manifest | None:
+    """Take back all runs after ``keep``; the next load applies them again."""
+    current = table.manifest()
+    before = state_before(table, keep + _dt.timedelta(days=1))
+    if current is None or before.meta["history"] == current.meta.get("history", []):
+        return current
+    return table.commit(Manifest(current.version + 1, before.parts, before.meta))

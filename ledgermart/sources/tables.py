@@ -10,7 +10,8 @@ one, never a half-applied change. Untouched months are shared between
 versions, so replacing a look-back window rewrites only the months in it.
 
 Nothing is ever deleted: old versions stay readable until an operator
-expires them with a retention job outside this library.
+expires them with a retention job outside this library. Such a job must keep
+every folder that the newest manifest names, also in its undo records.
 
 Manifests are small driver-side files written through the Hadoop
 FileSystem API, so the same code works on local disk, HDFS or object stores.
@@ -21,7 +22,6 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -163,12 +163,6 @@ class VersionedTable:
             return None
         return Manifest.from_json(fs_read_text(self.spark, f"{self._mdir}/{names[-1]}"))
 
-    def newest(self, wanted: Callable[[Manifest], bool]) -> Manifest | None:
-        """The newest version whose manifest is ``wanted``; versions stay, so earlier states can be continued."""
-        names = [n for n in fs_list(self.spark, self._mdir) if n.endswith(".json")]
-        versions = (Manifest.from_json(fs_read_text(self.spark, f"{self._mdir}/{n}")) for n in reversed(names))
-        return next(filter(wanted, versions), None)
-
     def commit(self, manifest: Manifest) -> Manifest:
         ok = fs_write_text_atomic(self.spark, f"{self._mdir}/{manifest.version:08d}.json", manifest.to_json())
         if not ok:
