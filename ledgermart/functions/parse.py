@@ -58,25 +58,22 @@ def parse_money(c: str | Column) -> Column:
     return _try_cast(_col(c), MONEY)
 
 
+NUMBER = r"^\s*([+-]?)(\d*)(?:\.(\d*))?(?:[eE]([+-]?\d{1,3}))?\s*$"
+
+
 def parse_integer(c: str | Column, to: str = "bigint") -> Column:
     """Parse an integer, truncating numeric text toward zero.
 
-    ``2026.0`` gives 2026, ``7.9`` gives 7, ``-7.9`` gives -7; ``1d`` and
-    other junk give NULL, as does a value outside the target type.
+    ``2026.0`` gives 2026, ``7.9`` gives 7, ``-7.9`` gives -7 and ``79e-1`` gives 7; ``1d`` and other junk give
+    NULL, as does a value outside the target type. Text that isn't a plain integer is cut digit by digit, so no
+    number of decimals rounds it up.
     """
     text = _col(c).cast("string")
-    whole = F.when(F.instr(text, ".") > 0, _without_decimals(text)).otherwise(text)
-    return _try_cast(_try_cast(whole, "decimal(38,18)"), to)
-
-
-def _without_decimals(text: Column) -> Column:
-    """Drop digits worth less than one, so that no later cast can round them up; an exponent keeps what it shifts."""
-    digits = F.regexp_extract(text, r"\.(\d*)", 1)
-    rest = F.regexp_extract(text, r"\.\d*([\s\S]*)$", 1)
-    exponent = F.coalesce(F.regexp_extract(rest, r"^[eE]\+?(\d{1,3})\s*$", 1).try_cast("int"), F.lit(0))
-    kept = F.when(digits == "", "").otherwise(F.concat(F.substring(digits, F.lit(1), exponent), F.lit("0")))
-    shifted = F.when(exponent > F.length(digits), digits).otherwise(kept)
-    return F.concat(F.substring_index(text, ".", 1), F.lit("."), shifted, rest)
+    sign, whole, decimals, exponent = (F.regexp_extract(text, NUMBER, k) for k in range(1, 5))
+    digits = F.concat(whole, decimals)
+    kept = F.length(whole) + F.coalesce(exponent.try_cast("int"), F.lit(0))
+    cut = F.when(digits != "", F.when(kept > 0, F.rpad(digits, kept, "0")).otherwise("0"))
+    return F.coalesce(_try_cast(text, to), _try_cast(_try_cast(F.concat(sign, cut), "decimal(38,0)"), to))
 
 
 def parse_boolean(c: str | Column) -> Column:

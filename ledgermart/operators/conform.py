@@ -20,11 +20,6 @@ from ledgermart.functions.text import clean_text, normalize_header
 from ledgermart.plans.contracts import KIND_TYPES, Contract
 
 
-def normalize_columns(df: DataFrame) -> DataFrame:
-    """Rename every column to its normalised header (may create duplicates)."""
-    return df.toDF(*[normalize_header(c) for c in df.columns])
-
-
 def candidate_columns(df: DataFrame, contract: Contract, by_name: bool = False) -> dict[str, list[tuple[str, T.DataType]]]:
     """Target -> source columns (positional names, or own names, and types), in source order."""
     amap = contract.alias_map()

@@ -58,15 +58,6 @@ def lookup(
     return fact.join(right, left_key == F.col(key), how).drop(key)
 
 
-def null_safe_condition(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]) -> Column:
-    """Equality on every pair with NULL equal to NULL (planned as an equi-join)."""
-    cond = None
-    for lc, rc in pairs:
-        c = left[lc].eqNullSafe(right[rc])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def left_join_spread_nulls(left: DataFrame, right: DataFrame, key: str, spread: str,
                            right_key: str | None = None) -> DataFrame:
     """``left`` LEFT JOIN ``right`` on ``key``, with NULL keys spread instead of piled up.

@@ -1,8 +1,7 @@
 """Dimension members: harvesting keys from facts and merging member sets.
 
-Harvesting stacks several key columns of a table with ``explode(array())``
-so the table is scanned once; distinct keys are found by a partially
-aggregated ``distinct``. The merges are the three upsert flavours of a
+Harvesting stacks the key columns of a table, so that one scan finds the
+members of every dimension. The merges are the three upsert flavours of a
 dimension load, each a join on the business key.
 """
 
@@ -11,19 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgermart.functions.text import clean_key
 
-def harvest_keys(df: DataFrame, columns: list[str], name: str) -> DataFrame:
-    """Distinct non-NULL values of ``columns`` stacked into one column ``name``."""
-    stacked = df.select(F.explode(F.array(*[F.col(c).cast("string") for c in columns])).alias(name))
-    return stacked.where(F.col(name).isNotNull()).distinct()
 
+def harvest_members(df: DataFrame, sources: list[tuple[str, str, str | None]]) -> DataFrame:
+    """``kind, member, label``: the members that the rows of ``df`` mention, all kinds in one pass.
 
-def union_members(*frames: DataFrame) -> DataFrame:
-    """Deduplicating union by column name."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.distinct()
+    ``sources`` lists a kind of member with its key column and the column that names it, or None. Each row gives
+    one small entry per source; entries are combined before they are shuffled. The greatest name is the label.
+    """
+    entries = F.array(*[F.struct(F.lit(kind).alias("kind"), clean_key(key).alias("member"),
+                                 (F.col(name) if name else F.lit(None)).cast("string").alias("label"))
+                        for kind, key, name in sources])
+    found = df.select(F.explode(entries).alias("e")).select("e.*").where(F.col("member").isNotNull())
+    return found.groupBy("kind", "member").agg(F.max("label").alias("label"))
 
 
 def upsert_prefer_new(target: DataFrame, incoming: DataFrame, key: str, attrs: list[str]) -> DataFrame:

@@ -43,10 +43,22 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame
 
 
 def dedupe_entries(df: DataFrame, key: str = "entry_no", first: str = "loaded_at") -> DataFrame:
-    """One row per non-NULL entry number: earliest ``first``, then the smallest row."""
-    others = [c for c in df.columns if c not in (key, first)]
-    return first_per_key(df.where(F.col(key).isNotNull()), [key], [first, *others])
+    """One row per non-NULL entry number: earliest ``first``, then the smallest row.
 
+    Few entry numbers are repeated. They are found on the key column alone and written to the checkpoint folder.
+    Only their rows are shuffled and ranked; all others pass as they are scanned.
+    """
+    entries = df.where(F.col(key).isNotNull())
+    repeated = lineage_cut(entries.groupBy(key).count().where(F.col("count") > 1).select(F.col(key).alias("_repeated")))
+    n = repeated.count()
+    if not n:
+        return entries
+    small = n <= setting(df.sparkSession, "spark.ledgermart.broadcastRowLimit")
+    repeated = F.broadcast(repeated) if small else repeated.hint("shuffle_hash")
+    once = entries.join(repeated, F.col(key) == F.col("_repeated"), "left_anti")
+    several = entries.join(repeated, F.col(key) == F.col("_repeated"), "left_semi")
+    others = [c for c in df.columns if c not in (key, first)]
+    return once.unionByName(first_per_key(several, [key], [first, *others]))
 
 
 def number_rows(df: DataFrame, order: list[str], id_col: str, start: int = 1, id_type: str = "int",

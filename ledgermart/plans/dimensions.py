@@ -14,25 +14,44 @@ from pyspark.sql import functions as F
 
 from ledgermart.functions.calendar import date_key, month_name_de, year_month
 from ledgermart.operators.joins import broadcast_if_small
-from ledgermart.operators.members import harvest_keys, insert_missing_keys, upsert_fill_gaps
+from ledgermart.operators.members import harvest_members, insert_missing_keys, upsert_fill_gaps
 from ledgermart.operators.ranking import first_per_key, number_rows
 
 LEVELS = ["pnl_level_00", "pnl_level_0", "pnl_level_1", "pnl_level_2", "pnl_level_3"]
 PLAN_LEVELS = ["pnl_level_1", "pnl_level_2", "pnl_level_3"]
 
 
-# -- calendar ---------------------------------------------------------------
-def date_bounds(dated: list[tuple[DataFrame, str]], floor: _dt.date | None) -> tuple[_dt.date | None, _dt.date | None]:
-    """Earliest and latest non-NULL date over several columns; the earliest is raised to ``floor``.
+# -- members mentioned by transactions -----------------------------------------
+_PARTNER_KEYS = [("date", "posting_date", None), ("date", "due_date", None),
+                 ("project", "global_dimension_2_code", None), ("cost_center", "global_dimension_1_code", None)]
+
 
-    One job: partial min/max per column, combined into a single scalar row.
+def register_members(gl: DataFrame, vendor_ledger: DataFrame, customer_ledger: DataFrame, plan: DataFrame) -> DataFrame:
+    """``kind, member, label``: every date, account, vendor, customer, project and cost centre that occurs.
+
+    Each table is scanned once, and all dimensions are built from this register.
     """
-    parts = [df.agg(F.min(c).alias("lo"), F.max(c).alias("hi")) for df, c in dated]
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-    r = stacked.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).collect()[0]
-    lo, hi = r["lo"], r["hi"]
+    found = harvest_members(gl, [
+        ("date", "posting_date", None), ("account", "gl_account_no", "gl_account_name"), ("project", "job_no", None),
+        ("project", "global_dimension_2_code", None), ("cost_center", "global_dimension_1_code", None)])
+    for df, keys in ((vendor_ledger, [*_PARTNER_KEYS, ("vendor", "vendor_no", "vendor_name")]),
+                     (customer_ledger, [*_PARTNER_KEYS, ("customer", "customer_no", "customer_name")]),
+                     (plan, [("date", "plan_date", None), ("vendor", "vendor_no", "vendor_name")])):
+        found = found.unionByName(harvest_members(df, keys))
+    return found.groupBy("kind", "member").agg(F.max("label").alias("label"))
+
+
+def members_of(members: DataFrame, kind: str, key: str, name: str | None = None) -> DataFrame:
+    """The register's members of one kind as column ``key``, with their label as ``name``."""
+    own = members.where(F.col("kind") == kind)
+    return own.select(F.col("member").alias(key), *([F.col("label").alias(name)] if name else []))
+
+
+# -- calendar ---------------------------------------------------------------
+def date_bounds(members: DataFrame, floor: _dt.date | None) -> tuple[_dt.date | None, _dt.date | None]:
+    """Earliest and latest date of the register; the earliest is raised to ``floor``."""
+    day = F.col("day").cast("date")
+    lo, hi = members_of(members, "date", "day").agg(F.min(day), F.max(day)).first()
     if lo is not None and floor is not None:
         lo = max(lo, floor)
     return lo, hi
@@ -44,14 +63,9 @@ def date_spine(spark: SparkSession, lo: _dt.date | None, hi: _dt.date | None) ->
     return spark.range(0, days).select(F.date_add(F.lit(lo), F.col("id").cast("int")).alias("date_value"))
 
 
-def dim_date(spark: SparkSession, gl: DataFrame, vendor_ledger: DataFrame, customer_ledger: DataFrame,
-             plan: DataFrame, start_date: _dt.date | None) -> DataFrame:
+def dim_date(spark: SparkSession, members: DataFrame, start_date: _dt.date | None) -> DataFrame:
     """Gap-free calendar over posting, due and plan dates, floored at ``start_date``."""
-    lo, hi = date_bounds(
-        [(gl, "posting_date"), (vendor_ledger, "posting_date"), (vendor_ledger, "due_date"),
-         (customer_ledger, "posting_date"), (customer_ledger, "due_date"), (plan, "plan_date")],
-        start_date,
-    )
+    lo, hi = date_bounds(members, start_date)
     d = F.col("date_value")
     return date_spine(spark, lo, hi).select(
         date_key(d).alias("date_id"),
@@ -87,7 +101,7 @@ def dim_pnl_structure(layout: DataFrame, plan: DataFrame, max_rows: int | None =
     return number_rows(paths, LEVELS, "pnl_structure_id", max_rows=max_rows)
 
 
-def dim_gl_account(layout: DataFrame, gl: DataFrame, pnl: DataFrame, max_rows: int | None = None) -> DataFrame:
+def dim_gl_account(layout: DataFrame, members: DataFrame, pnl: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Layout accounts with greatest name and lowest structure id, plus ledger-only accounts."""
     rows = layout.where(F.col("gl_account_no").isNotNull())
     struct = broadcast_if_small(pnl.select("pnl_structure_id", *[F.col(c).alias(f"_s{c}") for c in LEVELS]))
@@ -100,11 +114,7 @@ def dim_gl_account(layout: DataFrame, gl: DataFrame, pnl: DataFrame, max_rows: i
         .groupBy("gl_account_no")
         .agg(F.max("gl_account_name").alias("gl_account_name"), F.min("pnl_structure_id").alias("pnl_structure_id"))
     )
-    booked = (
-        gl.where(F.col("gl_account_no").isNotNull())
-        .groupBy("gl_account_no")
-        .agg(F.max("gl_account_name").alias("gl_account_name"))
-    )
+    booked = members_of(members, "account", "gl_account_no", "gl_account_name")
     ledger_only = booked.join(from_layout.select("gl_account_no"), "gl_account_no", "left_anti").select(
         "gl_account_no", "gl_account_name", F.lit(None).cast("int").alias("pnl_structure_id")
     )
@@ -124,34 +134,24 @@ def vendor_master_members(vendors: DataFrame) -> DataFrame:
     return first_per_key(staged, ["vendor_no"], VENDOR_ATTRS)
 
 
-def dim_vendor(vendors: DataFrame, vendor_ledger: DataFrame, plan: DataFrame, max_rows: int | None = None) -> DataFrame:
+def dim_vendor(vendors: DataFrame, members: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Master vendors plus vendors seen only in the ledger or plan, names filled from them."""
     master = vendor_master_members(vendors)
-    seen = (
-        vendor_ledger.select("vendor_no", "vendor_name")
-        .unionByName(plan.select("vendor_no", "vendor_name"))
-        .where(F.col("vendor_no").isNotNull())
-        .groupBy("vendor_no")
-        .agg(F.max("vendor_name").alias("vendor_name"))
-    )
+    seen = members_of(members, "vendor", "vendor_no", "vendor_name")
     merged = upsert_fill_gaps(master, seen, "vendor_no", ["vendor_name"]).join(
         master.select("vendor_no", *VENDOR_ATTRS[1:]), "vendor_no", "left"
     )
     return number_rows(merged, ["vendor_no"], "vendor_id", max_rows=max_rows).select("vendor_id", "vendor_no", *VENDOR_ATTRS)
 
 
-def dim_customer(customers: DataFrame, customer_ledger: DataFrame, max_rows: int | None = None) -> DataFrame:
+def dim_customer(customers: DataFrame, members: DataFrame, max_rows: int | None = None) -> DataFrame:
     """One master row per customer plus ledger-only customers; the ledger fills missing names."""
     master = first_per_key(
         customers.where(F.col("customer_no").isNotNull()).select("customer_no", "customer_name", "phone_no"),
         ["customer_no"],
         ["customer_name", "phone_no"],
     )
-    seen = (
-        customer_ledger.where(F.col("customer_no").isNotNull())
-        .groupBy("customer_no")
-        .agg(F.max("customer_name").alias("customer_name"))
-    )
+    seen = members_of(members, "customer", "customer_no", "customer_name")
     merged = upsert_fill_gaps(master.select("customer_no", "customer_name"), seen, "customer_no", ["customer_name"])
     merged = merged.join(master.select("customer_no", "phone_no"), "customer_no", "left")
     return number_rows(merged, ["customer_no"], "customer_id", max_rows=max_rows).select(
@@ -163,41 +163,27 @@ PROJECT_ATTRS = ["description", "status", "project_manager_resource_no", "projec
                  "starting_date", "ending_date"]
 
 
-def dim_project(projects: DataFrame, gl: DataFrame, vendor_ledger: DataFrame, customer_ledger: DataFrame,
-                max_rows: int | None = None) -> DataFrame:
+def dim_project(projects: DataFrame, members: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Master projects plus key-only projects referenced by the ledgers."""
     master = first_per_key(
         projects.where(F.col("project_no").isNotNull()).select("project_no", *PROJECT_ATTRS),
         ["project_no"],
         PROJECT_ATTRS,
     )
-    keys = (
-        harvest_keys(gl, ["job_no", "global_dimension_2_code"], "project_no")
-        .unionByName(harvest_keys(vendor_ledger, ["global_dimension_2_code"], "project_no"))
-        .unionByName(harvest_keys(customer_ledger, ["global_dimension_2_code"], "project_no"))
-        .distinct()
-    )
-    members = insert_missing_keys(master, keys, "project_no")
+    members = insert_missing_keys(master, members_of(members, "project", "project_no"), "project_no")
     return number_rows(members, ["project_no"], "project_id", max_rows=max_rows).select(
         "project_id", "project_no", F.col("description").alias("project_name"), *PROJECT_ATTRS[1:]
     )
 
 
-def dim_cost_center(cost_centers: DataFrame, gl: DataFrame, vendor_ledger: DataFrame, customer_ledger: DataFrame,
-                    max_rows: int | None = None) -> DataFrame:
+def dim_cost_center(cost_centers: DataFrame, members: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Master codes with their smallest name plus key-only codes used by the ledgers."""
     master = (
         cost_centers.where(F.col("cost_center_code").isNotNull())
         .groupBy("cost_center_code")
         .agg(F.min("cost_center_name").alias("cost_center_name"))
     )
-    keys = (
-        harvest_keys(gl, ["global_dimension_1_code"], "cost_center_code")
-        .unionByName(harvest_keys(vendor_ledger, ["global_dimension_1_code"], "cost_center_code"))
-        .unionByName(harvest_keys(customer_ledger, ["global_dimension_1_code"], "cost_center_code"))
-        .distinct()
-    )
-    members = insert_missing_keys(master, keys, "cost_center_code")
+    members = insert_missing_keys(master, members_of(members, "cost_center", "cost_center_code"), "cost_center_code")
     return number_rows(members, ["cost_center_code"], "cost_center_id", max_rows=max_rows).select(
         "cost_center_id", "cost_center_code", "cost_center_name"
     )

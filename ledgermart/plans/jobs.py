@@ -558,8 +558,10 @@ def check_double_entry(spark, landing_dir, **kw):
 def reconcile_totals(spark, landing_dir, **kw):
     """G/L totals per month across staging, fact and views."""
     ld = opened(spark, landing_dir, **kw)
-    return Q.reconcile_totals(ld.staging("stg_gl_ledger_entries"), ld.mart("fact_gl_entries"), ld.mart("dim_date"),
-                              ld.view("v_gl_entries"), ld.view("v_plan_actual_vendor"))
+    fact = Q.summed_fact(ld.mart("fact_gl_entries"))
+    tables = V.MartTables({**ld.tables.frames, "fact_gl_entries": fact}, ld.tables.rows)
+    return Q.reconcile_totals(ld.staging("stg_gl_ledger_entries"), fact, ld.mart("dim_date"),
+                              V.v_gl_entries(tables), V.v_plan_actual_vendor(tables))
 
 
 def check_constraints(spark, landing_dir, **kw):

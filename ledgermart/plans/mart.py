@@ -19,7 +19,7 @@ from ledgermart.plans import dimensions as D
 from ledgermart.plans import facts as M
 from ledgermart.plans.contracts import ENTITIES, LEDGER_LANDINGS
 from ledgermart.plans.staging import DEFAULT_START, Warehouse
-from ledgermart.sources.tables import Manifest, fs_list, fs_read_text, fs_write_text_atomic
+from ledgermart.sources.tables import Manifest, fs_list, fs_read_text, fs_write_text_atomic, lineage_cut
 
 DIMENSIONS = ["dim_date", "dim_pnl_structure", "dim_gl_account", "dim_vendor", "dim_customer", "dim_project",
               "dim_cost_center"]
@@ -101,34 +101,32 @@ class MartBuild:
     def build_dimensions(self) -> None:
         from ledgermart.plans.concurrency import run_together
 
-        gl, vl, cl = (self.stg("stg_gl_ledger_entries"), self.stg("stg_vendor_ledger_entries"),
-                      self.stg("stg_customer_ledger_entries"))
         plan, layout = self.stg("stg_plan_values"), self.stg("stg_financial_statement_layout")
-        n = self.staged_rows
-        g, v, c = "stg_gl_ledger_entries", "stg_vendor_ledger_entries", "stg_customer_ledger_entries"
-        bounds = {
-            "pnl": n("stg_financial_statement_layout", "stg_plan_values"),
-            "acc": n("stg_financial_statement_layout", g),
-            "vendor": n("stg_vendors", v, "stg_plan_values"),
-            "customer": n("stg_customers", c),
-            "project": n("stg_projects", g, g, v, c),
-            "cc": n("stg_cost_centers", g, v, c),
-        }
+        members = lineage_cut(D.register_members(
+            self.stg("stg_gl_ledger_entries"), self.stg("stg_vendor_ledger_entries"),
+            self.stg("stg_customer_ledger_entries"), plan))
+        found = {r["kind"]: r["count"] for r in members.groupBy("kind").count().collect()}
+
+        def most(kind: str, *tables: str) -> int:
+            """A bound of a dimension's rows: registered members and rows of its masters."""
+            return found.get(kind, 0) + self.staged_rows(*tables)
+
         run_together({
-            "dim_date": lambda: self._write("dim_date", D.dim_date(self.spark, gl, vl, cl, plan, self.start_date)),
-            "dim_pnl_structure": lambda: self._write(
-                "dim_pnl_structure", D.dim_pnl_structure(layout, plan, bounds["pnl"])),
+            "dim_date": lambda: self._write("dim_date", D.dim_date(self.spark, members, self.start_date)),
+            "dim_pnl_structure": lambda: self._write("dim_pnl_structure", D.dim_pnl_structure(
+                layout, plan, self.staged_rows("stg_financial_statement_layout", "stg_plan_values"))),
             "dim_vendor": lambda: self._write(
-                "dim_vendor", D.dim_vendor(self.stg("stg_vendors"), vl, plan, bounds["vendor"])),
+                "dim_vendor", D.dim_vendor(self.stg("stg_vendors"), members, most("vendor", "stg_vendors"))),
             "dim_customer": lambda: self._write(
-                "dim_customer", D.dim_customer(self.stg("stg_customers"), cl, bounds["customer"])),
+                "dim_customer", D.dim_customer(self.stg("stg_customers"), members, most("customer", "stg_customers"))),
             "dim_project": lambda: self._write(
-                "dim_project", D.dim_project(self.stg("stg_projects"), gl, vl, cl, bounds["project"])),
-            "dim_cost_center": lambda: self._write(
-                "dim_cost_center", D.dim_cost_center(self.stg("stg_cost_centers"), gl, vl, cl, bounds["cc"])),
+                "dim_project", D.dim_project(self.stg("stg_projects"), members, most("project", "stg_projects"))),
+            "dim_cost_center": lambda: self._write("dim_cost_center", D.dim_cost_center(
+                self.stg("stg_cost_centers"), members, most("cost_center", "stg_cost_centers"))),
         })
         # Accounts need the numbered P&L structure.
-        self._write("dim_gl_account", D.dim_gl_account(layout, gl, self.frames["dim_pnl_structure"], bounds["acc"]))
+        self._write("dim_gl_account", D.dim_gl_account(layout, members, self.frames["dim_pnl_structure"],
+                                                       most("account", "stg_financial_statement_layout")))
 
     def build_facts(self) -> None:
         from ledgermart.plans.concurrency import run_together

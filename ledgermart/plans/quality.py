@@ -17,6 +17,7 @@ from ledgermart.functions.parse import parse_date, parse_money
 from ledgermart.functions.text import clean_text
 from ledgermart.operators.joins import broadcast_if_small
 from ledgermart.sources.landing import extraction_date
+from ledgermart.sources.tables import lineage_cut
 
 PRIMARY_KEYS = {
     "dim_date": "date_id",
@@ -65,45 +66,60 @@ FOREIGN_KEYS = {
 
 def _key_violations(df: DataFrame, keys: list[str]) -> DataFrame:
     """Rows whose key is NULL (all parts NULL) or occurs more than once."""
-    null_key = F.coalesce(*[F.col(k).isNull().cast("int") for k in keys]) if len(keys) == 1 else \
-        (F.coalesce(*[F.col(k) for k in keys]).isNull()).cast("int")
-    g = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.max(null_key).alias("null_key"))
-    return g.agg(
-        F.coalesce(F.sum(F.when((F.col("n") > 1) | (F.col("null_key") == 1), F.col("n"))), F.lit(0))
-        .cast("bigint").alias("violations")
-    )
+    g = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    wrong = (F.col("n") > 1) | F.coalesce(*[F.col(k).cast("string") for k in keys]).isNull()
+    return g.agg(F.coalesce(F.sum(F.when(wrong, F.col("n"))), F.lit(0)).cast("bigint").alias("violations"))
+
+
+def id_counts(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``name, id, n``: how often each id, NULL included, occurs in each of ``columns``, from one scan."""
+    ids = F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("bigint").alias("id")) for c in columns])
+    return df.select(F.explode(ids).alias("e")).groupBy("e.name", "e.id").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _fact_violations(df: DataFrame, table: str, known: DataFrame) -> DataFrame:
+    """All rules of one fact: its ids are counted in one scan, then looked up in ``known`` (``dim, key``).
+
+    Only pairs of column and id are shuffled, and references shrink to the dimension's size before that.
+    """
+    keys = {"primary_key": PRIMARY_KEYS[table], **{"business_key": c for c in BUSINESS_KEYS.get(table, [])}}
+    rules = [F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("name"), F.lit(None).cast("string").alias("dim"))
+             for rule, c in keys.items()]
+    rules += [F.struct(F.lit(f"fk_{c}").alias("rule"), F.lit(c).alias("name"), F.lit(dim).alias("dim"))
+              for c, dim in FOREIGN_KEYS[table]]
+    rules = df.sparkSession.range(1).select(F.inline(F.array(*rules)))
+    counts = id_counts(df, [*keys.values(), *[c for c, _ in FOREIGN_KEYS[table]]])
+    joined = counts.join(F.broadcast(rules), "name").join(known, ["dim", "id"], "left")
+    wrong = F.when(F.col("dim").isNull(), F.col("id").isNull() | (F.col("n") > 1)).otherwise(
+        F.col("id").isNotNull() & F.col("known").isNull())
+    found = joined.groupBy("rule").agg(F.sum(F.when(wrong, F.col("n"))).alias("n"))
+    return rules.join(found, "rule", "left").select(
+        F.lit(table).alias("table_name"), "rule", F.coalesce("n", F.lit(0)).cast("bigint").alias("violations"))
 
 
 def check_constraints(tables: dict[str, DataFrame], rows: dict[str, int] | None = None) -> DataFrame:
-    """One row per table and rule (42 in all): primary, business and foreign keys."""
-    rows = rows or {}
-    parts: list[DataFrame] = []
-
-    def add(table: str, rule: str, counted: DataFrame) -> None:
-        parts.append(counted.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "violations"))
-
-    for t, pk in PRIMARY_KEYS.items():
-        add(t, "primary_key", _key_violations(tables[t], [pk]))
-    for t, bk in BUSINESS_KEYS.items():
-        add(t, "business_key", _key_violations(tables[t], bk))
-    for t, fks in FOREIGN_KEYS.items():
-        # One pass per referencing table: each referenced id set is joined
-        # (broadcast after a size check) as an existence flag, then all of
-        # the table's references are counted in a single aggregate.
-        probe = tables[t]
-        counts = []
-        for i, (col, dim) in enumerate(fks):
-            ids = broadcast_if_small(
-                tables[dim].select(F.col(PRIMARY_KEYS[dim]).alias(f"_id{i}"), F.lit(True).alias(f"_hit{i}")).distinct(),
-                rows.get(dim))
-            probe = probe.join(ids, F.col(col) == F.col(f"_id{i}"), "left")
-            counts.append(F.count_if(F.col(col).isNotNull() & F.col(f"_hit{i}").isNull()).alias(f"_v{i}"))
-        wide = probe.agg(*counts)
-        stacked = F.explode(F.array(*[
-            F.struct(F.lit(f"fk_{col}").alias("rule"), F.col(f"_v{i}").cast("bigint").alias("violations"))
-            for i, (col, _) in enumerate(fks)
-        ])).alias("x")
-        parts.append(wide.select(stacked).select(F.lit(t).alias("table_name"), "x.rule", "x.violations"))
+    """One row per table and rule (42 in all): primary, business and foreign keys.
+
+    Every fact is scanned once. ``rows`` are the known row counts of the tables.
+    """
+    dims = sorted({dim for keys in FOREIGN_KEYS.values() for _, dim in keys})
+    known = None
+    for dim in dims:
+        ids = tables[dim].select(F.lit(dim).alias("dim"), F.col(PRIMARY_KEYS[dim]).cast("bigint").alias("id"))
+        known = ids if known is None else known.unionByName(ids)
+    known = known.distinct().withColumn("known", F.lit(True))
+    known = broadcast_if_small(known, sum((rows or {}).get(dim, tables[dim].count() if not rows else 0) for dim in dims))
+
+    parts = [_fact_violations(tables[t], t, known) for t in PRIMARY_KEYS if t.startswith("fact_")]
+    for t in (t for t in PRIMARY_KEYS if t.startswith("dim_")):
+        rules = [("primary_key", _key_violations(tables[t], [PRIMARY_KEYS[t]])),
+                 ("business_key", _key_violations(tables[t], BUSINESS_KEYS[t]))]
+        for column, dim in FOREIGN_KEYS.get(t, []):
+            ids = known.where(F.col("dim") == dim).select(F.col("id").alias(column))
+            missing = tables[t].where(F.col(column).isNotNull()).join(ids, column, "left_anti")
+            rules.append((f"fk_{column}", missing.agg(F.count(F.lit(1)).alias("violations"))))
+        parts += [found.select(F.lit(t).alias("table_name"), F.lit(rule).alias("rule"), "violations")
+                  for rule, found in rules]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -122,64 +138,62 @@ def check_double_entry(fact_gl: DataFrame) -> DataFrame:
     )
 
 
+def summed_fact(fact_gl: DataFrame) -> DataFrame:
+    """The G/L fact with one row per combination of dimension ids; texts and entry numbers are NULL.
+
+    Views over it have the same totals as over the fact itself, so that several of them need only one scan of it.
+    """
+    ids = [c for c, _ in FOREIGN_KEYS["fact_gl_entries"]]
+    sums = fact_gl.groupBy(*ids).agg(F.sum("amount").cast(SUM_MONEY).alias("amount"))
+    kept = {*ids, "amount"}
+    return lineage_cut(sums.select(*[F.col(f.name) if f.name in kept else F.lit(None).cast(f.dataType).alias(f.name)
+                                     for f in fact_gl.schema.fields]))
+
+
 def reconcile_totals(staged_gl: DataFrame, fact_gl: DataFrame, dim_date: DataFrame, view_gl: DataFrame,
                      plan_actual: DataFrame) -> DataFrame:
-    """G/L totals per posting month across staging, fact, G/L view and plan-versus-actual view."""
+    """G/L totals per posting month across staging, fact, G/L view and plan-versus-actual view.
+
+    Each layer's amounts are tagged with its name and summed together.
+    """
     cal = broadcast_if_small(dim_date.select(F.col("date_id").alias("_d"), F.col("year_month").alias("_ym")))
-    staged = staged_gl.groupBy(year_month("posting_date").alias("year_month")).agg(F.sum("amount").alias("staged_amount"))
-    fact = (
-        fact_gl.join(cal, F.col("posting_date_id") == F.col("_d"), "left")
-        .groupBy(F.col("_ym").alias("year_month")).agg(F.sum("amount").alias("fact_amount"))
-    )
-    view = view_gl.groupBy(
-        F.when(F.col("posting_year").isNotNull(),
-               F.format_string("%04d-%02d", F.col("posting_year"), F.col("posting_month"))).alias("year_month")
-    ).agg(F.sum("amount").alias("view_amount"))
-    pav = plan_actual.groupBy(
-        F.format_string("%04d-%02d", F.col("analysis_year"), F.col("analysis_month")).alias("year_month")
-    ).agg(F.sum("actual_amount").alias("plan_view_actual"))
-    layers = [p.withColumnRenamed("year_month", f"_ym{i}") for i, p in enumerate((staged, fact, view, pav))]
-    keys = layers[0].select(F.col("_ym0").alias("year_month"))
-    for i, p in enumerate(layers[1:], start=1):
-        keys = keys.unionByName(p.select(F.col(f"_ym{i}").alias("year_month")))
-    out = keys.distinct()
-    for i, part in enumerate(layers):
-        out = out.join(part, F.col("year_month").eqNullSafe(F.col(f"_ym{i}")), "left").drop(f"_ym{i}")
-
-    def z(c: str):
-        return F.coalesce(F.col(c), F.lit(0)).cast(SUM_MONEY)
-
-    return out.select(
-        "year_month",
-        z("staged_amount").alias("staged_amount"),
-        z("fact_amount").alias("fact_amount"),
-        z("view_amount").alias("view_amount"),
-        z("plan_view_actual").alias("plan_view_actual"),
-        (z("staged_amount") - z("fact_amount")).cast(SUM_MONEY).alias("repeat_amount"),
-        (z("fact_amount") == z("view_amount")).alias("agree"),
-    )
+    dated = fact_gl.join(cal, F.col("posting_date_id") == F.col("_d"), "left")
+    month = F.when(F.col("posting_year").isNotNull(),
+                   F.format_string("%04d-%02d", F.col("posting_year"), F.col("posting_month")))
+    layers = {
+        "staged_amount": staged_gl.select(year_month("posting_date").alias("year_month"), "amount"),
+        "fact_amount": dated.select(F.col("_ym").alias("year_month"), "amount"),
+        "view_amount": view_gl.select(month.alias("year_month"), "amount"),
+        "plan_view_actual": plan_actual.select(
+            F.format_string("%04d-%02d", F.col("analysis_year"), F.col("analysis_month")).alias("year_month"),
+            F.col("actual_amount").alias("amount")),
+    }
+    tagged = None
+    for name, rows in layers.items():
+        part = rows.groupBy("year_month").agg(F.sum("amount").cast(SUM_MONEY).alias("amount")).select(
+            "year_month", F.lit(name).alias("layer"), "amount")
+        tagged = part if tagged is None else tagged.unionByName(part)
+    totals = tagged.groupBy("year_month").agg(*[
+        F.coalesce(F.sum(F.when(F.col("layer") == name, F.col("amount"))), F.lit(0)).cast(SUM_MONEY).alias(name)
+        for name in layers])
+    return totals.select(
+        "year_month", *layers, (F.col("staged_amount") - F.col("fact_amount")).cast(SUM_MONEY).alias("repeat_amount"),
+        (F.col("fact_amount") == F.col("view_amount")).alias("agree"))
 
 
 def compare_tables(full: DataFrame, incremental: DataFrame, columns: list[str]) -> DataFrame:
     """Multiset difference of two tables on ``columns`` (NULL equal to NULL).
 
     One row per distinct row whose copy count differs: ``side`` tells which
-    table holds more copies, ``copies`` by how many.
+    table holds more copies, ``copies`` by how many. Copies count up in one
+    table and down in the other, and are summed in one grouping.
     """
-    a = incremental.select(*columns).groupBy(*columns).agg(F.count(F.lit(1)).alias("_a"))
-    b = full.select(*columns).groupBy(*columns).agg(F.count(F.lit(1)).alias("_b"))
-    cond = None
-    for c in columns:
-        e = a[c].eqNullSafe(b[c])
-        cond = e if cond is None else cond & e
-    j = a.join(b, cond, "full")
-    diff = F.coalesce(F.col("_b"), F.lit(0)) - F.coalesce(F.col("_a"), F.lit(0))
-    picked = [F.when(F.col("_a").isNotNull(), a[c]).otherwise(b[c]).alias(c) for c in columns]
-    return j.where(diff != 0).select(
-        F.when(diff > 0, F.lit("full_only")).otherwise(F.lit("incremental_only")).alias("side"),
-        F.abs(diff).cast("bigint").alias("copies"),
-        *picked,
-    )
+    counted = full.select(*columns, F.lit(1).alias("_copies")).unionByName(
+        incremental.select(*columns, F.lit(-1).alias("_copies")))
+    copies = F.col("_copies")
+    return counted.groupBy(*columns).agg(F.sum(copies).alias("_copies")).where(copies != 0).select(
+        F.when(copies > 0, "full_only").otherwise("incremental_only").alias("side"),
+        F.abs(copies).cast("bigint").alias("copies"), *columns)
 
 
 def unmapped_accounts(dim_gl_account: DataFrame, fact_gl: DataFrame) -> DataFrame:
@@ -238,17 +252,16 @@ def inferred_members(tables: dict[str, DataFrame], masters: dict[str, DataFrame]
         ("project", "dim_project", "project_id", "project_no", "stg_projects"),
         ("cost_center", "dim_cost_center", "cost_center_id", "cost_center_code", "stg_cost_centers"),
     ]
-    facts = ["fact_gl_entries", "fact_vendor_ledger_entries", "fact_customer_ledger_entries", "fact_plan_costs"]
+    refs = None
+    for fact in ("fact_gl_entries", "fact_vendor_ledger_entries", "fact_customer_ledger_entries", "fact_plan_costs"):
+        counts = id_counts(tables[fact], [idc for _, _, idc, _, _ in specs if idc in tables[fact].columns])
+        refs = counts if refs is None else refs.unionByName(counts)
+    refs = lineage_cut(refs.groupBy("name", "id").agg(F.sum("n").alias("n")))
     out = None
     for dim_name, dim, idc, key, master in specs:
         known = masters[master].where(F.col(key).isNotNull()).select(key).distinct()
         members = tables[dim].join(known, key, "left_anti").select(idc, key)
-        refs = None
-        for f in facts:
-            if idc in tables[f].columns:
-                r = tables[f].where(F.col(idc).isNotNull()).groupBy(idc).agg(F.count(F.lit(1)).alias("n"))
-                refs = r if refs is None else refs.unionByName(r)
-        counted = refs.groupBy(idc).agg(F.sum("n").alias("n"))
+        counted = refs.where(F.col("name") == idc).select(F.col("id").alias(idc), "n")
         part = members.join(counted, idc, "left").select(
             F.lit(dim_name).alias("dimension"), F.col(key).alias("member_key"),
             F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("fact_rows"))
@@ -333,18 +346,14 @@ def reversal_pairs(staged_gl: DataFrame) -> DataFrame:
 
     Entries are deduplicated by entry number as in the G/L fact. One row per
     entry with a reversing entry number: whether that partner is staged,
-    whether it points back, its amount and the pair's net amount. The
-    partner side is first cut down to the referenced entry numbers (a
-    semi-join with a size-checked broadcast), so the full ledger is never
-    joined with itself.
+    whether it points back, its amount and the pair's net amount.
     """
     from ledgermart.operators.ranking import dedupe_entries
 
     entries = dedupe_entries(staged_gl)
     reversed_ = entries.where(F.col("reversed_by_entry_no").isNotNull()).select(
         "entry_no", "reversed_by_entry_no", "posting_date", "gl_account_no", "amount")
-    wanted = broadcast_if_small(reversed_.select(F.col("reversed_by_entry_no").alias("_p")).distinct())
-    partners = entries.join(wanted, entries["entry_no"] == wanted["_p"], "left_semi").select(
+    partners = entries.select(
         F.col("entry_no").alias("_pe"), F.col("reversed_entry_no").alias("_back"), F.col("amount").alias("_pa"))
     j = reversed_.join(partners, reversed_["reversed_by_entry_no"] == partners["_pe"], "left")
     return j.select(

@@ -115,7 +115,7 @@ def test_plan_versus_actual(golden):
 
 
 def test_kpis_for_january(golden):
-    cats = {"output": "Output", "material": "Material", "personnel": "Personnel", "operating": "Opex"}
+    cats = {"Output": "output", "Material": "material", "Personnel": "personnel", "Opex": "operating"}
     jan = R.pnl_kpis(golden.view("v_gl_entries"), cats).where("posting_month = 1").collect()[0]
     assert (jan["total_output"], jan["ebitda"], jan["ebitda_margin_pct"], jan["personnel_cost_ratio_pct"],
             jan["operating_cost_ratio_pct"]) == (Decimal("500.00"), Decimal("180.00"), Decimal("36.00"),

@@ -62,7 +62,8 @@ def test_stream_takes_late_parts_of_a_run(spark, small_dir, whole, tmp_path):
 
 def test_integers_are_cut_not_rounded(spark):
     cases = {"7.9999999": 7, "-7.9999999": -7, "7." + "9" * 30: 7, "-0." + "9" * 25: 0, "1.2345678e7": 12345678,
-             "7.99999999999999999999999e0": 7, "1.5e3": 1500, "129.9e-1": 12, ".5": 0, "2026.0": 2026, "12": 12,
+             "7.99999999999999999999999e0": 7, "79999999999999999999e-19": 7, "-12e-1": -1,
+             " 5 ": 5, "1e400": None, "0.0012e3": 1, "1e-5": 0, "e5": None, "1.5e3": 1500, "129.9e-1": 12, ".5": 0, "2026.0": 2026, "12": 12,
              "1.2.3": None, ".": None, "x": None, "1.5d": None, None: None}
     df = spark.createDataFrame([(k,) for k in cases], "text string").select("text", parse_integer("text").alias("n"))
     assert {r.text: r.n for r in df.collect()} == cases

@@ -26,27 +26,32 @@ def frame(spark, contract, rows):
     return spark.createDataFrame(full, contract.ddl())
 
 
+def register(spark, **rows):
+    """The register of members of the given ledger and plan frames; the others are empty."""
+    tables = {"gl": C.GL_ENTRIES, "vendor_ledger": C.VENDOR_LEDGER, "customer_ledger": C.CUSTOMER_LEDGER,
+              "plan": C.PLAN_VALUES}
+    return D.register_members(**{name: rows.get(name, frame(spark, c, [])) for name, c in tables.items()})
+
+
 def test_vendor_master_prefers_named_then_smallest_name(spark):
     vendors = frame(spark, C.VENDORS, [{"vendor_no": "V1", "vendor_name": None, "post_code": "1"},
                                        {"vendor_no": "V1", "vendor_name": "Zeta", "post_code": "2"},
                                        {"vendor_no": "V1", "vendor_name": "Alpha", "post_code": "3"}])
-    empty_vl = frame(spark, C.VENDOR_LEDGER, [])
-    empty_plan = frame(spark, C.PLAN_VALUES, [])
-    row = D.dim_vendor(vendors, empty_vl, empty_plan, max_rows=10).collect()
+    row = D.dim_vendor(vendors, register(spark), max_rows=10).collect()
     assert [(r["vendor_no"], r["vendor_name"], r["post_code"], r["vendor_id"]) for r in row] == [("V1", "Alpha", "3", 1)]
 
 
 def test_inferred_names_use_binary_order(spark):
     vl = frame(spark, C.VENDOR_LEDGER, [{"entry_no": 1, "vendor_no": "V9", "vendor_name": "Zeder"},
                                         {"entry_no": 2, "vendor_no": "V9", "vendor_name": "apfel"}])
-    out = D.dim_vendor(frame(spark, C.VENDORS, []), vl, frame(spark, C.PLAN_VALUES, []), max_rows=10).collect()
+    out = D.dim_vendor(frame(spark, C.VENDORS, []), register(spark, vendor_ledger=vl), max_rows=10).collect()
     assert [(r["vendor_no"], r["vendor_name"], r["blocked"]) for r in out] == [("V9", "apfel", None)]
 
 
 def test_ledger_only_customer_with_two_names_gives_one_row(spark):
     cl = frame(spark, C.CUSTOMER_LEDGER, [{"entry_no": 1, "customer_no": "C1", "customer_name": "A"},
                                           {"entry_no": 2, "customer_no": "C1", "customer_name": "B"}])
-    out = D.dim_customer(frame(spark, C.CUSTOMERS, []), cl, max_rows=10).collect()
+    out = D.dim_customer(frame(spark, C.CUSTOMERS, []), register(spark, customer_ledger=cl), max_rows=10).collect()
     assert [(r["customer_no"], r["customer_name"]) for r in out] == [("C1", "B")]
 
 
@@ -56,7 +61,7 @@ def test_layout_account_without_name_is_not_named_from_the_ledger(spark):
                                      {"entry_no": 2, "gl_account_no": "1600", "gl_account_name": "Payables"}])
     pnl = D.dim_pnl_structure(layout, frame(spark, C.PLAN_VALUES, []), max_rows=10)
     got = {r["gl_account_no"]: (r["gl_account_name"], r["pnl_structure_id"])
-           for r in D.dim_gl_account(layout, gl, pnl, max_rows=10).collect()}
+           for r in D.dim_gl_account(layout, register(spark, gl=gl), pnl, max_rows=10).collect()}
     assert got == {"4000": (None, 1), "1600": ("Payables", None)}
 
 
@@ -68,19 +73,17 @@ def test_plan_line_under_two_parents_goes_to_the_lower_id_once(spark):
                                          "plan_date": dt.date(2026, 1, 1), "plan_amount": Decimal(10)}])
     pnl = D.dim_pnl_structure(layout, plan, max_rows=10)
     ids = {r["pnl_level_00"]: r["pnl_structure_id"] for r in pnl.collect()}
-    cal = D.dim_date(spark, frame(spark, C.GL_ENTRIES, []), frame(spark, C.VENDOR_LEDGER, []),
-                     frame(spark, C.CUSTOMER_LEDGER, []), plan, dt.date(2024, 1, 1))
-    vendors = D.dim_vendor(frame(spark, C.VENDORS, []), frame(spark, C.VENDOR_LEDGER, []), plan, max_rows=10)
+    cal = D.dim_date(spark, register(spark, plan=plan), dt.date(2024, 1, 1))
+    vendors = D.dim_vendor(frame(spark, C.VENDORS, []), register(spark, plan=plan), max_rows=10)
     dims = Dims({"dim_pnl_structure": pnl, "dim_date": cal, "dim_vendor": vendors}, {})
     facts = fact_plan_costs(plan, dims).collect()
     assert len(facts) == 1 and facts[0]["pnl_structure_id"] == ids["A"] < ids["B"]
 
 
 def test_calendar_is_empty_without_dates_or_before_the_floor(spark):
-    no_dates = [frame(spark, c, []) for c in (C.GL_ENTRIES, C.VENDOR_LEDGER, C.CUSTOMER_LEDGER, C.PLAN_VALUES)]
-    assert D.dim_date(spark, *no_dates, dt.date(2024, 1, 1)).count() == 0
+    assert D.dim_date(spark, register(spark), dt.date(2024, 1, 1)).count() == 0
     early = frame(spark, C.GL_ENTRIES, [{"entry_no": 1, "posting_date": dt.date(2023, 5, 1)}])
-    assert D.dim_date(spark, early, *no_dates[1:], dt.date(2024, 1, 1)).count() == 0
+    assert D.dim_date(spark, register(spark, gl=early), dt.date(2024, 1, 1)).count() == 0
 
 
 def _xlsx(rows: list[list[str]], numeric: set[tuple[int, int]]) -> bytes:
@@ -139,7 +142,7 @@ def test_page_without_value_adds_nothing(tmp_path, spark):
 def test_blank_key_rows_stay_in_staging_but_not_in_members(spark):
     vendors = frame(spark, C.VENDORS, [{"vendor_no": None, "vendor_name": "Nameless"}, {"vendor_no": "V1"}])
     assert vendors.count() == 2
-    out = D.dim_vendor(vendors, frame(spark, C.VENDOR_LEDGER, []), frame(spark, C.PLAN_VALUES, []), max_rows=10)
+    out = D.dim_vendor(vendors, register(spark), max_rows=10)
     assert [r["vendor_no"] for r in out.collect()] == ["V1"]
     assert out.where(F.col("vendor_name").isNotNull()).count() == 0
 

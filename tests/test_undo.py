@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import pathlib
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from ledgermart.plans.contracts import ENTITIES
 from ledgermart.plans.mart import MartStore
 from ledgermart.plans.staging import Warehouse, refresh_ledger_incremental, state_before
 from ledgermart.sources.landing import landing_runs, read_landing
-from ledgermart.sources.tables import VersionedTable, fs_list, new_warehouse
+from ledgermart.sources.tables import VersionedTable, new_warehouse
 from ledgermart.streaming.ledger_streams import start_staging_stream
 
 LEDGER = "gl_entries_raw"
@@ -29,10 +31,14 @@ def whole(spark, small_dir):
     return jobs.refresh_gl_entries_incremental(spark, small_dir)
 
 
-@pytest.fixture
-def only_newest(monkeypatch):
-    """Every read of a table's manifests sees the newest one alone, as after expiry of old versions."""
-    monkeypatch.setattr("ledgermart.sources.tables.fs_list", lambda spark, path: fs_list(spark, path)[-1:])
+def expire(table):
+    """Delete all but the newest manifest of a table made here, and the data that it doesn't name."""
+    folder, newest = pathlib.Path(table.path), table.manifest()
+    for old in sorted((folder / "_manifests").glob("*.json"))[:-1]:
+        old.unlink()
+    for data in (folder / "data").iterdir():
+        if data.name not in newest.to_json():
+            shutil.rmtree(data)
 
 
 def parts_of(spark, small_dir, number):
@@ -44,21 +50,23 @@ def parts_of(spark, small_dir, number):
 
 
 @pytest.mark.parametrize("number", [0, 2, -1])
-def test_late_part_needs_only_the_newest_manifest(spark, small_dir, tmp_path, whole, only_newest, number):
+def test_late_part_needs_only_the_newest_manifest(spark, small_dir, tmp_path, whole, number):
     early, late = parts_of(spark, small_dir, number)
     warehouse, folder = Warehouse(spark, new_warehouse(spark)), f"{tmp_path}/{LEDGER}.parquet"
     early.write.parquet(f"{folder}/part=1")
     refresh_ledger_incremental(spark, str(tmp_path), warehouse, LEDGER)
+    expire(warehouse.staging(TABLE))
     late.write.parquet(f"{folder}/part=2")
     refresh_ledger_incremental(spark, str(tmp_path), warehouse, LEDGER)
     assert same(warehouse.read_staging(TABLE), whole)
 
 
-def test_late_part_by_stream_needs_only_the_newest_manifest(spark, small_dir, tmp_path, whole, only_newest):
+def test_late_part_by_stream_needs_only_the_newest_manifest(spark, small_dir, tmp_path, whole):
     warehouse, folder = Warehouse(spark, new_warehouse(spark)), f"{tmp_path}/landed"
     for part in parts_of(spark, small_dir, 1):
         part.write.mode("append").parquet(folder)
         start_staging_stream(spark, folder, warehouse, LEDGER, f"{tmp_path}/state").awaitTermination()
+        expire(warehouse.staging(TABLE))
     assert same(warehouse.read_staging(TABLE), whole)
 
 
