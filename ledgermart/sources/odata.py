@@ -2,52 +2,26 @@
 
 A page is a JSON document ``{"value": [record, ...], "@odata.nextLink": ...}``;
 the scan concatenates the ``value`` arrays of all pages into one row per
-record, and a page without ``value`` adds nothing. Records are kept as raw
-JSON text first so that their field order (the source column order, which
-conforming relies on when two headers map to one column) is preserved.
-Pages are read with a declared schema, in parallel, one file split per task.
+record, and a page without ``value`` adds nothing. The fields of an entity are
+declared, so each page is parsed once, straight into its columns.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-PAGE_SCHEMA = "`value` array<string>, `@odata.nextLink` string"
 
+def odata_page_scan(spark: SparkSession, folder: str, fields: list[str], multi_line: bool = False) -> DataFrame:
+    """All records of a folder of page files as text columns named as in the source.
 
-def read_pages(spark: SparkSession, folder: str, multi_line: bool = False) -> DataFrame:
-    """Page documents of a folder: one JSON page per line, or one per file with ``multi_line``."""
-    return spark.read.schema(PAGE_SCHEMA).option("multiLine", multi_line).json(folder)
-
-
-def page_records(pages: DataFrame) -> DataFrame:
-    """One row per record: the page's file, the record's position in it, and the record as JSON text."""
-    return pages.select(
-        F.input_file_name().alias("page_file"),
-        F.col("`@odata.nextLink`").alias("next_link"),
-        F.posexplode("value").alias("position", "record"),
-    )
-
-
-def record_fields(records: DataFrame) -> list[str]:
-    """Field names of the records in source order (first appearance), from one small aggregate."""
-    keyed = records.select(F.posexplode(F.json_object_keys("record")).alias("pos", "field"))
-    rows = keyed.groupBy("field").agg(F.min("pos").alias("pos")).orderBy("pos", "field").collect()
-    return [r["field"] for r in rows]
-
-
-def odata_page_scan(spark: SparkSession, folder: str, fields: list[str] | None = None,
-                    multi_line: bool = False) -> DataFrame:
-    """All records of a folder of page files as string columns named as in the source.
-
-    ``fields`` fixes the columns (in that order); by default they are the
-    records' own fields in source order. JSON scalars arrive as text
-    (numbers as written, booleans as ``true``/``false``), JSON null as NULL.
+    ``fields`` are the entity's fields, which become the columns in that order after ``page_file`` and
+    ``position``. A field that a record lacks is NULL, and others are left out. JSON scalars arrive as text
+    (booleans as ``true``/``false``), JSON null as NULL. A line holds a page, or with ``multi_line`` a file does.
     """
-    records = page_records(read_pages(spark, folder, multi_line))
-    names = fields or record_fields(records)
-    as_map = F.from_json("record", "map<string,string>")
-    return records.select(
-        "page_file", "position", *[as_map.getItem(n).alias(n) for n in names]
-    )
+    record = T.StructType([T.StructField(name, T.StringType()) for name in fields])
+    schema = T.StructType([T.StructField("value", T.ArrayType(record))])
+    pages = spark.read.schema(schema).option("multiLine", multi_line).json(folder)
+    return pages.select(F.input_file_name().alias("page_file"), F.posexplode("value").alias("position", "record")).select(
+        "page_file", "position", "record.*")

@@ -1,12 +1,13 @@
 """Scan of Excel workbooks (``.xlsx``) without a spreadsheet library.
 
-Each file is decoded on an executor (``binaryFile`` source plus
-``mapInPandas``) with ``zipfile`` and ``xml.etree``: the first sheet of the
-workbook, row 1 as header, every later row as one output row. Shared and
-inline strings, sparse cells, booleans and date serials (by the cell's
-number format) are handled; whole numbers print without a trailing ``.0``,
-so an account cell 4400 reads ``4400``. Cell text is returned as written,
-uncleaned; conforming cleans it later.
+Each file is decoded in a task with ``zipfile`` and ``xml.etree``: the first
+sheet of the workbook, row 1 as header, every later row as one output row.
+Sheets are read as a stream, so a task holds a batch of rows and the
+workbook's shared strings, but never a whole sheet. Shared and inline strings,
+sparse cells, booleans and date serials (by the cell's number format) are
+handled; whole numbers print without a trailing ``.0``, so an account cell 4400
+reads ``4400``. Cell text is returned as written, uncleaned; conforming cleans
+it later.
 """
 
 from __future__ import annotations
@@ -18,12 +19,12 @@ import re
 import sys
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
 from xml.etree import ElementTree as ET
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # The decoder runs in Python workers, which need not have this package
 # installed: ship this module's code with the task instead of a reference.
@@ -36,6 +37,9 @@ _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
 # Built-in number formats that display dates or times.
 _DATE_FORMAT_IDS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47}
 
+#: Rows that a task holds at once.
+BATCH_ROWS = 5000
+
 SCAN_SCHEMA = "workbook string, sheet_row bigint, cells map<string,string>"
 
 
@@ -92,70 +96,81 @@ def _serial_date(v: str) -> str:
     return day.date().isoformat() if x.is_integer() else day.isoformat(sep=" ")
 
 
-def decode_first_sheet(content: bytes) -> list[list[str | None]]:
-    """Rows of the first sheet as lists of cell text (None for empty cells)."""
+def _elements(z: zipfile.ZipFile, path: str, tag: str) -> Iterator[ET.Element]:
+    """The elements named ``tag`` in a part of the workbook, each forgotten before the next is read."""
+    with z.open(path) as part:
+        parents = []
+        for event, element in ET.iterparse(part, ("start", "end")):
+            if event == "start":
+                parents.append(element)
+                continue
+            parents.pop()
+            if element.tag == f"{{{_NS['m']}}}{tag}":
+                yield element
+                if parents:
+                    parents[-1].remove(element)
+
+
+def _cell_text(cell: ET.Element, shared: list[str], dates: set[int]) -> str | None:
+    kind, style, value = cell.get("t", "n"), int(cell.get("s", "0")), cell.find("m:v", _NS)
+    if kind == "inlineStr":
+        inline = cell.find("m:is", _NS)
+        return None if inline is None else _text(inline)
+    if value is None or value.text is None:
+        return None
+    if kind == "s":
+        return shared[int(value.text)]
+    if kind == "b":
+        return "true" if value.text == "1" else "false"
+    if kind in ("str", "e", "d"):
+        return value.text
+    return _serial_date(value.text) if style in dates else _number(value.text)
+
+
+def first_sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, str | None]]]:
+    """Rows of the first sheet in order: row number, and cell text by column from 0 (None for empty cells)."""
     z = zipfile.ZipFile(io.BytesIO(content))
-    shared = []
-    if "xl/sharedStrings.xml" in z.namelist():
-        shared = [_text(si) for si in ET.fromstring(z.read("xl/sharedStrings.xml")).findall("m:si", _NS)]
+    shared = [_text(item) for item in _elements(z, "xl/sharedStrings.xml", "si")] \
+        if "xl/sharedStrings.xml" in z.namelist() else []
     dates = _date_styles(z)
-    sheet = ET.fromstring(z.read(_first_sheet_path(z)))
-    rows: dict[int, dict[int, str | None]] = {}
-    for i, row in enumerate(sheet.findall("m:sheetData/m:row", _NS)):
-        rnum = int(row.get("r", i + 1))
-        cells: dict[int, str | None] = {}
-        for j, c in enumerate(row.findall("m:c", _NS)):
-            col = _column_index(c.get("r")) if c.get("r") else j
-            kind, style = c.get("t", "n"), int(c.get("s", "0"))
-            v = c.find("m:v", _NS)
-            if kind == "inlineStr":
-                is_el = c.find("m:is", _NS)
-                val = _text(is_el) if is_el is not None else None
-            elif v is None or v.text is None:
-                val = None
-            elif kind == "s":
-                val = shared[int(v.text)]
-            elif kind == "b":
-                val = "true" if v.text == "1" else "false"
-            elif kind in ("str", "e", "d"):
-                val = v.text
-            elif style in dates:
-                val = _serial_date(v.text)
-            else:
-                val = _number(v.text)
-            cells[col] = val
-        rows[rnum] = cells
-    if not rows:
-        return []
-    width = max((max(c) + 1 for c in rows.values() if c), default=0)
-    return [[rows.get(r, {}).get(k) for k in range(width)] for r in range(1, max(rows) + 1)]
+    number = 0
+    for row in _elements(z, _first_sheet_path(z), "row"):
+        number = int(row.get("r", number + 1))
+        yield number, {_column_index(cell.get("r")) if cell.get("r") else place: _cell_text(cell, shared, dates)
+                       for place, cell in enumerate(row.findall("m:c", _NS))}
+
+
+def sheet_records(content: bytes) -> Iterator[tuple[int, dict[str, str | None]]]:
+    """Row number and text by header for every row below the first that has any text.
+
+    Columns without a header are called ``column_<number>``, and appear only where a row has text in them.
+    """
+    header: dict[int, str] = {}
+    for number, cells in first_sheet_rows(content):
+        if number == 1:
+            header = {place: text for place, text in cells.items() if text is not None}
+        elif any(text is not None for text in cells.values()):
+            extra = {f"column_{place + 1}": text for place, text in cells.items()
+                     if place not in header and text is not None}
+            yield number, {name: cells.get(place) for place, name in header.items()} | extra
 
 
 def _decode_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        out = []
         for path, content in zip(batch["path"], batch["content"]):
-            grid = decode_first_sheet(bytes(content))
-            if not grid:
-                continue
-            header = [h if h is not None else f"column_{i + 1}" for i, h in enumerate(grid[0])]
-            name = posixpath.basename(path)
-            for r, values in enumerate(grid[1:], start=2):
-                if all(v is None for v in values):
-                    continue
-                out.append((name, r, dict(zip(header, values))))
-        yield pd.DataFrame(out, columns=["workbook", "sheet_row", "cells"])
+            records = sheet_records(bytes(content))
+            while rows := [(posixpath.basename(path), *record) for record in islice(records, BATCH_ROWS)]:
+                yield pd.DataFrame(rows, columns=["workbook", "sheet_row", "cells"])
+
+
+def workbook_files(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
+    """``path, content`` of the workbooks in a folder that Spark can read."""
+    return spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder).select("path", "content")
 
 
-def workbook_scan(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
-    """One row per data row of the first sheet of every workbook in ``folder``.
+def workbook_scan(files: DataFrame) -> DataFrame:
+    """One row per data row of the first sheet of every workbook in ``files`` (``path``, ``content``).
 
     ``cells`` maps each header of row 1 to the row's cell text.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
     return files.select("path", "content").mapInPandas(_decode_files, SCAN_SCHEMA)
-
-
-def sheet_columns(scan: DataFrame, headers: list[str]) -> DataFrame:
-    """Scan rows as one string column per header, in the given order."""
-    return scan.select("workbook", "sheet_row", *[F.col("cells").getItem(h).alias(h) for h in headers])

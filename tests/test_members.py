@@ -14,7 +14,7 @@ from ledgermart.plans import contracts as C
 from ledgermart.plans import dimensions as D
 from ledgermart.plans.facts import Dims, fact_plan_costs
 from ledgermart.sources.odata import odata_page_scan
-from ledgermart.sources.workbook import decode_first_sheet, workbook_scan
+from ledgermart.sources.workbook import sheet_records, workbook_files, workbook_scan
 
 LOADED = dt.datetime(2026, 1, 1)
 
@@ -118,13 +118,23 @@ def _xlsx(rows: list[list[str]], numeric: set[tuple[int, int]]) -> bytes:
 def test_numeric_account_cells_read_without_fraction(tmp_path, spark):
     content = _xlsx([["Sachkonto", "Kontoname"], ["4400", "Erlöse"], [None, "Leer"], ["4400.0", None]],
                     numeric={(1, 0), (3, 0)})
-    assert decode_first_sheet(content) == [["Sachkonto", "Kontoname"], ["4400", "Erlöse"], [None, "Leer"],
-                                           ["4400", None]]
+    assert list(sheet_records(content)) == [
+        (2, {"Sachkonto": "4400", "Kontoname": "Erlöse"}), (3, {"Sachkonto": None, "Kontoname": "Leer"}),
+        (4, {"Sachkonto": "4400", "Kontoname": None})]
     (tmp_path / "layout.xlsx").write_bytes(content)
-    rows = workbook_scan(spark, str(tmp_path)).orderBy("sheet_row").collect()
+    rows = workbook_scan(workbook_files(spark, str(tmp_path))).orderBy("sheet_row").collect()
     assert [(r["sheet_row"], r["cells"]["Sachkonto"]) for r in rows] == [(2, "4400"), (3, None), (4, "4400")]
 
 
+def test_long_sheets_are_read_in_batches(spark, monkeypatch):
+    monkeypatch.setattr("ledgermart.sources.workbook.BATCH_ROWS", 7)
+    rows = [["A", None], *[[f"a{k}", "beyond" if k == 3 else None] for k in range(40)], [None, None]]
+    files = spark.createDataFrame([("x/one.xlsx", _xlsx(rows, set())), ("two.xlsx", _xlsx([], set()))],
+                                  "path string, content binary")
+    found = {r.sheet_row: r.cells for r in workbook_scan(files).collect()}
+    assert found == {k + 2: {"A": f"a{k}"} | ({"column_2": "beyond"} if k == 3 else {}) for k in range(40)}
+
+
 def test_page_without_value_adds_nothing(tmp_path, spark):
     # Made-up page documents: two records, then an empty page and one without a value array.
     pages = [{"value": [{"@odata.etag": "x", "Entry_No": 1, "Amount": 120.5, "Reversed": False},
@@ -133,10 +143,12 @@ def test_page_without_value_adds_nothing(tmp_path, spark):
              {"value": []},
              {"@odata.nextLink": "p4"}]
     (tmp_path / "pages.json").write_text("\n".join(json.dumps(p) for p in pages))
-    out = odata_page_scan(spark, str(tmp_path)).orderBy("Entry_No").collect()
-    assert [(r["@odata.etag"], r["Entry_No"], r["Amount"], r["Reversed"]) for r in out] == [
-        ("x", "1", "120.5", "false"), ("y", "2", None, "true")]
-    assert odata_page_scan(spark, str(tmp_path)).columns[2:] == ["@odata.etag", "Entry_No", "Amount", "Reversed"]
+    fields = ["@odata.etag", "Entry_No", "Amount", "Reversed", "Absent"]
+    found = odata_page_scan(spark, str(tmp_path), fields)
+    out = found.orderBy("Entry_No").collect()
+    assert [(r["@odata.etag"], r["Entry_No"], r["Amount"], r["Reversed"], r["Absent"]) for r in out] == [
+        ("x", "1", "120.5", "false", None), ("y", "2", None, "true", None)]
+    assert found.columns == ["page_file", "position", *fields]
 
 
 def test_blank_key_rows_stay_in_staging_but_not_in_members(spark):
