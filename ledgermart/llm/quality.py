@@ -41,21 +41,30 @@ def ngram_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray
         np.concatenate([np.ones(len(texts)), values])
 
 
-def fit_ftrl(texts: list[str], labels: np.ndarray, epochs: int = 3, alpha: float = 0.3, beta: float = 1.0,
-             l1: float = 0.05, l2: float = 0.1) -> np.ndarray:
-    """Weights by FTRL-proximal updates, one document at a time in the given order."""
-    rows, number, values = ngram_features(texts)
-    order = np.argsort(rows, kind="stable")
-    bounds = np.searchsorted(rows[order], np.arange(len(texts) + 1))
-    number, values = number[order], values[order]
+def document_features(labelled: DataFrame) -> DataFrame:
+    """``doc_id, label, number, value`` for rows of ``doc_id, text, label``: each text's features as packed arrays."""
+    def work(block):
+        texts = texts_of(block)
+        rows, number, values = ngram_features(texts)
+        order = np.argsort(rows, kind="stable")
+        bounds = np.searchsorted(rows[order], np.arange(1, len(texts)))
+        return {"doc_id": block.column(0), "label": block.column(2),
+                "number": [x.tobytes() for x in np.split(number[order].astype(np.int32), bounds)],
+                "value": [x.tobytes() for x in np.split(values[order].astype(np.float32), bounds)]}
+
+    return map_blocks(labelled, work, "doc_id bigint,label double,number binary,value binary")
+
+
+def fit_ftrl(features: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, epochs: int = 3, alpha: float = 0.3,
+             beta: float = 1.0, l1: float = 0.05, l2: float = 0.1) -> np.ndarray:
+    """Weights by FTRL-proximal updates, one document (feature numbers and values) at a time in the given order."""
     z, n = np.zeros(1 << BITS), np.zeros(1 << BITS)
 
     def weights(zi, ni):
         return np.where(np.abs(zi) <= l1, 0.0, (np.sign(zi) * l1 - zi) / ((beta + np.sqrt(ni)) / alpha + l2))
 
     for _ in range(epochs):
-        for k, label in enumerate(labels):
-            at, x = number[bounds[k]:bounds[k + 1]], values[bounds[k]:bounds[k + 1]]
+        for (at, x), label in zip(features, labels):
             zi, ni = z[at], n[at]
             w = weights(zi, ni)
             gradient = (1 / (1 + np.exp(-np.clip(w @ x, -35, 35))) - label) * x
@@ -69,19 +78,21 @@ def fit_quality(labelled: DataFrame, sample_docs: int = 12_000, sample_chars: in
     """Train on at most about ``sample_docs`` of the rows (``doc_id``, ``text``, ``label`` 0 or 1).
 
     The sample is taken by a hash of the id; of a longer text, the first ``sample_chars`` characters teach.
-    One task trains, since each update needs the one before. Without labelled rows all weights are zero.
+    Features are made where the texts are read; one task trains on them, since each update needs the one before. Without labelled rows all weights are zero.
     """
     rows = labelled.where(F.col("label").isin(0, 1))
     share = min(1.0, sample_docs / max(1, rows.select("doc_id").count()))
     sample = (rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-              .select("doc_id", F.substring(F.coalesce("text", F.lit("")), 1, sample_chars).alias("text"), "label"))
+              .select(F.col("doc_id").cast("bigint"), F.substring(F.coalesce("text", F.lit("")), 1, sample_chars).alias("text"),
+                      F.col("label").cast("double")))
 
     def train(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.assign(order=frame["doc_id"] * 2654435761 % (1 << 32)).sort_values(["order", "doc_id", "text"])
-        fitted = fit_ftrl(frame["text"].tolist(), frame["label"].to_numpy(float))
+        frame = frame.assign(order=frame["doc_id"] * 2654435761 % (1 << 32)).sort_values(["order", "doc_id", "number"])
+        features = [(np.frombuffer(a, np.int32), np.frombuffer(b, np.float32)) for a, b in zip(frame["number"], frame["value"])]
+        fitted = fit_ftrl(features, frame["label"].to_numpy())
         return pd.DataFrame({"weights": [fitted.tobytes()]})
 
-    found = sample.groupBy().applyInPandas(train, "weights binary").collect()
+    found = document_features(sample).groupBy().applyInPandas(train, "weights binary").collect()
     return np.frombuffer(bytes(found[0][0]), np.float32) if found else np.zeros(1 << BITS, np.float32)
 
 

@@ -21,11 +21,13 @@ from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.llm.textio import blocks, read_table, stored
 from ledgermart.llm.words import mixed
+from ledgermart.operators.ranking import number_rows
 
 LENGTH = 50
 ANCHOR = 16
@@ -35,6 +37,7 @@ BUCKET_BYTES = 4 << 20
 
 #: Hashes and their minima take about a hundred times the room of the text.
 BLOCK_BYTES = 1 << 20
+PACKED_BYTES = BLOCK_BYTES // 3
 SHARD_SURROUNDINGS = 20_000
 
 #: Anchors that stand more often than this are spread over all buckets.
@@ -81,6 +84,20 @@ def _texts(block: pa.RecordBatch) -> list[bytes]:
     return block.column(1).fill_null("").cast(pa.binary()).to_pylist()
 
 
+def _pack(batches):
+    """Compress the texts for the joins that ship them."""
+    pack = zstandard.ZstdCompressor(3).compress
+    for batch in batches:
+        texts = pa.array(map(pack, _texts(batch)), pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column(0), texts, *batch.columns[2:]],
+                                         names=[batch.schema[0].name, "packed", *batch.schema.names[2:]])
+
+
+def _unpacked(block: pa.RecordBatch) -> list[bytes]:
+    unpack = zstandard.ZstdDecompressor().decompress
+    return [unpack(text) for text in block.column(1).to_pylist()]
+
+
 def _table(schema: pa.Schema, rows: list[tuple]) -> pa.Table:
     return pa.table([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema) if rows \
         else schema.empty_table()
@@ -93,16 +110,28 @@ _STARTS = pa.schema([("doc_id", pa.int64()), ("starts", pa.binary())])
 _FOUND = pa.schema([*_STARTS, ("bucket", pa.int64()), ("docs", pa.binary()), ("strings", pa.binary())])
 
 
+def _planes(numbers: np.ndarray) -> bytes:
+    """The numbers' first bytes, then their second ones and so on: like bytes side by side shrink when shuffled."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def _unplaned(column: pa.ChunkedArray, kind: str) -> np.ndarray:
+    """All numbers of a column written by :func:`_planes`."""
+    size = np.dtype(kind).itemsize
+    parts = [np.frombuffer(x, np.uint8).reshape(size, -1) for x in column.to_pylist()]
+    return np.ascontiguousarray(np.concatenate(parts, axis=1).T).view(kind).ravel() if parts else np.zeros(0, kind)
+
+
 def _ddl(schema: pa.Schema) -> str:
     return ",".join(f"`{f.name}` {'bigint' if f.type == pa.int64() else 'binary'}" for f in schema)
 
 
 def _list_anchors(buckets: int):
     def run(batches):
-        for block in blocks(batches, max_bytes=BLOCK_BYTES):
+        for block in blocks(batches, "packed", PACKED_BYTES):
             ids = block.column(0).to_numpy(zero_copy_only=False)
-            text, _, hashes = anchors(_texts(block))
-            rows = [(bucket, ids[text[at]].tobytes(), hashes[at].astype("<u4").tobytes())
+            text, _, hashes = anchors(_unpacked(block))
+            rows = [(bucket, _planes(ids[text[at]]), hashes[at].astype("<u4").tobytes())
                     for bucket, at in _parts(_bucket(hashes, buckets))]
             yield from _table(_ANCHORS, rows).to_batches()
 
@@ -118,7 +147,7 @@ def _by_document(docs: np.ndarray, starts: np.ndarray) -> list[tuple[int, bytes]
 
 def _shared_anchors(table: pa.Table, common: int) -> pa.Table:
     """The anchors of one bucket that several documents have, listed by document, and which of them are common."""
-    docs = np.frombuffer(b"".join(table.column("docs").to_pylist()), np.int64)
+    docs = _unplaned(table.column("docs"), "<i8")
     hashes = np.frombuffer(b"".join(table.column("hashes").to_pylist()), "<u4")
     order = np.lexsort((docs, hashes))
     docs, hashes = docs[order], hashes[order]
@@ -144,8 +173,8 @@ def _owned(lists: list[list[bytes]]) -> np.ndarray:
 def _list_surroundings(buckets: int):
     """Bytes around each shared anchor; where a text ends nearer, zeros stand in and are no part of a string."""
     def run(batches):
-        for block in blocks(batches, max_bytes=BLOCK_BYTES):
-            ids, texts = block.column(0).to_numpy(zero_copy_only=False), _texts(block)
+        for block in blocks(batches, "packed", PACKED_BYTES):
+            ids, texts = block.column(0).to_numpy(zero_copy_only=False), _unpacked(block)
             text, position, hashes = anchors(texts)
             own = (text.astype(np.uint64) << np.uint64(32)) | (hashes & np.uint64(0xFFFFFFFF))
             keep, common = (np.isin(own, _owned(block.column(k).to_pylist())) for k in (2, 3))
@@ -158,7 +187,7 @@ def _list_surroundings(buckets: int):
             before, after = np.minimum(position, BEFORE), np.minimum(sizes[text] - position, LENGTH)
             places = np.stack([position, before, after, common], axis=1).astype("<u4")
             spread = np.where(common, mixed(ids[text].astype(np.uint64)) % np.uint64(buckets), 0).astype(np.int64)
-            rows = [(bucket, ids[text[k]].tobytes(), places[k].tobytes(), around[k].tobytes())
+            rows = [(bucket, _planes(ids[text[k]]), _planes(places[k].ravel()), around[k].tobytes())
                     for bucket, k in _parts(np.where(common, spread, _bucket(hashes, buckets)))]
             yield from _table(_AROUND, rows).to_batches()
 
@@ -168,15 +197,33 @@ def _list_surroundings(buckets: int):
 def string_ranks(around: np.ndarray) -> np.ndarray:
     """Ranks among all strings of ``LENGTH`` bytes that start in the first ``BEFORE + 1`` columns.
 
-    Ranks of eight bytes are refined to 16 and 32 bytes, and two overlapping ranks of 32 give the whole length.
+    This is the suffix sorting of Larsson and Sadakane, ended at ``LENGTH`` bytes: suffixes are ranked by their
+    first eight bytes, and each round doubles that by the rank of the suffix that follows. Suffixes that already
+    differ from all others keep their rank, and only the groups of equal ones are sorted on.
     """
+    width = around.shape[1]
     flat = np.append(around.ravel(), np.zeros(8, np.uint8))
     ranks = np.unique(np.ndarray(around.size, ">u8", flat.tobytes(), strides=(1,)), return_inverse=True)[1]
-    ranks = ranks.reshape(around.shape)[:, :AROUND - 7]
-    for length, step in ((8, 8), (16, 16), (32, LENGTH - 32)):
-        pairs = (ranks[:, :-step].astype(np.int64) << 32) | ranks[:, step:]
-        ranks = np.unique(pairs, return_inverse=True)[1].reshape(pairs.shape).astype(np.int32)
-    return ranks
+    column = np.tile(np.arange(width, dtype=np.int16), len(around))
+    sizes = np.bincount(ranks)
+    ranks = (np.cumsum(sizes) - sizes)[ranks]
+    places = np.flatnonzero(column <= width - 8)
+    for length, step in ((16, 8), (32, 16), (LENGTH, LENGTH - 32)):
+        places = places[column[places] <= width - length]
+        places = places[np.bincount(ranks[places], minlength=1)[ranks[places]] > 1]
+        keys = (ranks[places].astype(np.int64) << 32) | ranks[places + step]
+        order = np.argsort(keys)
+        places, keys = places[order], keys[order]
+        at = np.arange(len(keys))
+        part = np.maximum.accumulate(np.where(np.diff(keys, prepend=-1) != 0, at, 0))
+        group = np.maximum.accumulate(np.where(np.diff(keys >> 32, prepend=-1) != 0, at, 0))
+        refined = (keys >> 32) + part - group
+        ranks = ranks.copy()
+        ranks[places] = refined
+    ranks = ranks.reshape(around.shape)[:, :BEFORE + 1]
+    used = np.zeros(ranks.max(initial=0) + 1, bool)
+    used[ranks] = True
+    return (np.cumsum(used) - 1)[ranks]
 
 
 def first_documents(around: np.ndarray, before: np.ndarray, after: np.ndarray, docs: np.ndarray,
@@ -213,8 +260,8 @@ def first_documents(around: np.ndarray, before: np.ndarray, after: np.ndarray, d
 
 
 def string_digests(strings: np.ndarray) -> np.ndarray:
-    """Two independent hashes of 64 bits for each row of ``LENGTH`` bytes."""
-    words = np.pad(strings, ((0, 0), (0, -LENGTH % 8))).view("<u8")
+    """Two independent hashes of 64 bits for each row of bytes."""
+    words = np.pad(strings, ((0, 0), (0, -strings.shape[1] % 8))).view("<u8")
     digests = np.empty((len(strings), 2), "<u8")
     for lane, factor in enumerate((3, 5)):
         value = np.full(len(strings), factor, np.uint64)
@@ -224,6 +271,17 @@ def string_digests(strings: np.ndarray) -> np.ndarray:
     return digests
 
 
+def _distinct(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of one of each different row, and for every row the number of its like."""
+    digests = string_digests(rows)
+    order = np.lexsort(digests.T)
+    new = np.ones(len(rows), bool)
+    new[1:] = (digests[order[1:]] != digests[order[:-1]]).any(1)
+    same = np.empty(len(rows), np.int64)
+    same[order] = np.cumsum(new) - 1
+    return order[new], same
+
+
 def _repeated_starts(buckets: int):
     """Where in each document strings start that a document with a smaller id in the bucket holds too.
 
@@ -231,12 +289,10 @@ def _repeated_starts(buckets: int):
     listed with their digests, by a bucket that depends on the string.
     """
     def run(table: pa.Table) -> pa.Table:
-        docs = np.frombuffer(b"".join(table.column("docs").to_pylist()), np.int64)
-        places = np.frombuffer(b"".join(table.column("places").to_pylist()), "<u4").reshape(-1, 4).astype(np.int64)
+        docs = _unplaned(table.column("docs"), "<i8")
+        places = _unplaned(table.column("places"), "<u4").reshape(-1, 4).astype(np.int64)
         around = np.frombuffer(b"".join(table.column("bytes").to_pylist()), np.uint8).reshape(-1, AROUND)
-        keyed = np.concatenate([around, places[:, 1:3].astype(np.uint8)], axis=1)
-        _, one, same = np.unique(np.ascontiguousarray(keyed).view(f"V{keyed.shape[1]}").ravel(), return_index=True,
-                                 return_inverse=True)
+        one, same = _distinct(np.concatenate([around, places[:, 1:3].astype(np.uint8)], axis=1))
         least = np.full(len(one), np.iinfo(np.int64).max)
         np.minimum.at(least, same, docs)
         first = first_documents(around[one], places[one, 1], places[one, 2], least)
@@ -282,9 +338,9 @@ _RESULT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_remove
 
 
 def _remove(batches):
-    for block in blocks(batches, max_bytes=BLOCK_BYTES):
+    for block in blocks(batches, "packed", PACKED_BYTES):
         rows = []
-        for doc, text, copy, starts in zip(block.column(0).to_pylist(), _texts(block), block.column(2).to_pylist(),
+        for doc, text, copy, starts in zip(block.column(0).to_pylist(), _unpacked(block), block.column(2).to_pylist(),
                                            block.column(3).to_pylist()):
             kept, spans = text, 0
             if copy and len(text) >= LENGTH:
@@ -299,29 +355,45 @@ def remove_repeated_passages(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES,
     """``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` per row of ``docs`` (``doc_id``, ``text``).
 
     Every byte goes that lies in a string of 50 bytes which also starts in a document with a smaller id. Strings
-    are judged on the texts as given. Null text counts as empty, rows without an id keep their text, and rows
-    that share an id don't remove each other. Whole copies are set aside first, so they add nothing to the search. Anchors that
-    stand more than ``common`` times are spread over all buckets, which changes no result.
+    are judged on the texts as given. Null text counts as empty, and rows without an id keep their text. Rows that
+    share an id count as documents that follow each other in the order of their texts' digests. Whole copies are
+    set aside first, so they add nothing to the search. Anchors that stand more than ``common`` times are spread
+    over all buckets, which changes no result.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    known = texts.where("doc_id is not null")
+    if known.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return _remove_repeated(texts, bucket_bytes, common)
+    placed = number_rows(known.withColumn("digest", F.md5(F.coalesce("text", F.lit("")).cast("binary"))),
+                         ["doc_id", "digest"], "place", id_type="bigint")
+    placed = stored(placed.select("place", "doc_id", "text"))
+    rows = placed.select(F.col("place").alias("doc_id"), "text").unionByName(texts.where("doc_id is null"))
+    found = _remove_repeated(rows, bucket_bytes, common).withColumnRenamed("doc_id", "place")
+    return found.join(placed.select("place", "doc_id"), "place", "left").select("doc_id", *_RESULT.names[1:])
+
+
+def _remove_repeated(texts: DataFrame, bucket_bytes: int, common: int) -> DataFrame:
+    """The result for texts whose ids differ."""
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(8, math.ceil(total / bucket_bytes))
     ids = texts.where("doc_id is not null").select("doc_id", F.md5(F.col("text").cast("binary")).alias("digest"))
     firsts = ids.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
-    copies = ids.join(firsts, "digest").where("doc_id > first_id").select("doc_id", F.lit(True).alias("copy")).distinct()
-    own = texts.where("doc_id is not null").join(copies, "doc_id", "left_anti")
-    listed = own.mapInArrow(_list_anchors(buckets), _ddl(_ANCHORS))
+    copies = ids.join(firsts, "digest").where("doc_id > first_id").select("doc_id", F.lit(True).alias("copy"))
+    copies = stored(copies)
+    packed = stored(texts.mapInArrow(_pack, "doc_id bigint,packed binary"))
+    listed = packed.where("doc_id is not null").join(copies, "doc_id", "left_anti").mapInArrow(
+        _list_anchors(buckets), _ddl(_ANCHORS))
     shared = listed.groupBy("bucket").applyInArrow(
         lambda table: _shared_anchors(table, common), _ddl(_SHARED))
     wanted = shared.groupBy("doc_id").agg(F.collect_list("hashes").alias("hashes"), F.collect_list("common").alias("common"))
-    around = own.join(wanted, "doc_id").select("doc_id", "text", "hashes", "common").mapInArrow(
+    around = packed.where("doc_id is not null").join(wanted, "doc_id").select("doc_id", "packed", "hashes", "common").mapInArrow(
         _list_surroundings(buckets), _ddl(_AROUND))
     found = stored(around.groupBy("bucket").applyInArrow(_repeated_starts(buckets), _ddl(_FOUND)))
     elsewhere = found.where("bucket is not null").groupBy("bucket").applyInArrow(_repeated_elsewhere, _ddl(_STARTS))
     starts = found.where("bucket is null").select("doc_id", "starts").unionByName(elsewhere)
     removed = starts.groupBy("doc_id").agg(F.collect_list("starts").alias("starts"))
-    return texts.join(copies, "doc_id", "left").join(removed, "doc_id", "left").select(
-        "doc_id", "text", "copy", "starts").mapInArrow(
+    return packed.join(copies, "doc_id", "left").join(removed, "doc_id", "left").select(
+        "doc_id", "packed", "copy", "starts").mapInArrow(
         _remove, "doc_id bigint,n_bytes bigint,n_removed bigint,n_spans bigint,kept_sha256 string")
 
 

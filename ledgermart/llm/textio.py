@@ -53,7 +53,8 @@ def blocks(batches: Iterable[pa.RecordBatch], text: str = "text",
         if not batch.num_rows:
             continue
         column = batch.column(batch.schema.get_field_index(text))
-        sizes = column.fill_null("").cast(pa.large_string())
+        binary = pa.types.is_binary(column.type) or pa.types.is_large_binary(column.type)
+        sizes = column.fill_null(b"" if binary else "").cast(pa.large_binary() if binary else pa.large_string())
         ends = np.frombuffer(sizes.buffers()[1], np.int64, len(sizes) + 1, 8 * sizes.offset)
         start = 0
         while start < batch.num_rows:

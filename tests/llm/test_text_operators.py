@@ -88,12 +88,22 @@ def test_repeated_passages_match_a_search_for_every_string(docs, nothing):
         for string in strings:
             seen.setdefault(string, doc)
         kept = bytes(b for b, out in zip(data, gone) if not out)
-        expected[doc] = (len(data), int(gone.sum()), hashlib.sha256(kept).hexdigest())
+        spans = int(np.count_nonzero(np.diff(gone, prepend=False) & gone))
+        expected[doc] = (len(data), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest())
     found = by_id(repeated_passages.remove_repeated_passages(docs))
-    assert {k: (r.n_bytes, r.n_removed, r.kept_sha256) for k, r in found.items()} == expected
+    assert {k: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for k, r in found.items()} == expected
     assert repeated_passages.remove_repeated_passages(nothing).count() == 0
 
 
+def test_rows_that_share_an_id_are_judged_apart(spark):
+    own = "a text of its own that no other row has, longer than fifty bytes"
+    rows = [(1, SHARED), (5, own), (5, SHARED), (5, None), (5, own), (None, SHARED), (7, own[:20])]
+    found = repeated_passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id int, text string"))
+    left = sorted((r.doc_id or 0, r.n_bytes, r.n_removed) for r in found.collect())
+    assert left == sorted([(1, len(SHARED), 0), (5, len(own), 0), (5, len(SHARED), len(SHARED)), (5, 0, 0),
+                           (5, len(own), len(own)), (0, len(SHARED), 0), (7, 20, 0)])
+
+
 def test_common_passages_spread_over_buckets_without_loss(spark):
     pick = np.random.default_rng(4)
     own = ["".join(pick.choice(list("abcdefgh "), 60)) for _ in range(300)]
@@ -104,6 +114,7 @@ def test_common_passages_spread_over_buckets_without_loss(spark):
     assert whole == spread and sum(row[2] > 0 for row in spread) > 190
     ids = np.arange(50)
     block = pa.RecordBatch.from_pydict({"doc_id": ids, "text": [SHARED] * 50})
+    block, = repeated_passages._pack([block])
     text, _, hashes = repeated_passages.anchors([SHARED.encode()] * 50)
     lists = [[hashes[text == k].astype("<u4").tobytes()] for k in ids]
     block = block.append_column("hashes", pa.array(lists)).append_column("common", pa.array(lists))
