@@ -2,15 +2,19 @@
 
 A passage counts from ``LENGTH`` bytes on. Every string of that length is known
 by an anchor inside it: the smallest hash among its short substrings, which
-depends on the string alone. Documents that share an anchor may share strings
-around it, so only the surroundings of shared anchors travel. They meet in
-buckets by anchor. There, bounded shards order the strings by refining ranks
-to twice the length in each round; binary search merges the shards, and every
-string learns the first document that holds it.
-
-An anchor of very many documents would fill one bucket, so its surroundings
-travel by document instead. Each bucket then names one document per string, and
-these few meet again by string.
+depends on the string alone. Neighbouring strings mostly have the same anchor,
+and the bytes that they cover form the anchor's segment. Documents that share a
+string share its anchor, so segments meet in buckets by anchor, in three steps:
+
+1. Segments are compared by digest. All but the first of equal ones are copies
+   as a whole, which settles the inside of passages.
+2. Where one anchor has different segments, as at the ends of passages, the
+   bytes of the first document of each travel. Bounded shards sort all their
+   suffixes, binary search merges the shards, and every string learns the first
+   document that holds it.
+3. An anchor with very many different segments would fill one bucket, so its
+   segments travel by document instead. Each bucket then names one document per
+   string, and these few meet again by string.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.llm.textio import blocks, read_table, stored
-from ledgermart.llm.words import mixed
+from ledgermart.llm.words import mixed, prefix_powers
 from ledgermart.operators.ranking import number_rows
 
 LENGTH = 50
@@ -38,20 +43,35 @@ BUCKET_BYTES = 4 << 20
 #: Hashes and their minima take about a hundred times the room of the text.
 BLOCK_BYTES = 1 << 20
 PACKED_BYTES = BLOCK_BYTES // 3
-SHARD_SURROUNDINGS = 20_000
+SHARD_SEGMENTS = 20_000
 
-#: Anchors that stand more often than this are spread over all buckets.
+#: Anchors with more different segments than this are spread over all buckets.
 COMMON = 2000
 
+_BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
-def anchors(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text, byte position and hash of the anchors of all strings of ``LENGTH`` bytes in the texts."""
+
+@dataclass
+class Anchors:
+    """Anchors in order: their text, place and hash, the first and last start of their strings, the segment's digest."""
+
+    text: np.ndarray
+    place: np.ndarray
+    hash: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+    digest: np.ndarray
+
+
+def anchors(texts: list[bytes]) -> Anchors:
+    """The anchors of all strings of ``LENGTH`` bytes in the texts."""
     sizes = np.array([len(text) for text in texts], np.int64)
     ends = np.cumsum(sizes)
     data = b"".join(texts) + bytes(2 * LENGTH)
     n = len(data) - 2 * LENGTH
-    if not n:
-        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),)
+    starts = np.flatnonzero(np.arange(n) + LENGTH <= np.repeat(ends, sizes))
+    if not len(starts):
+        return Anchors(*(np.zeros(0, kind) for kind in ("i8", "i8", "u8", "i8", "i8", "u8")))
     words = np.ndarray(n + LENGTH, "<u8", data, strides=(1,))
     hashes = mixed(mixed(words[:-8]) * np.uint64(3) + words[8:])
     least = (hashes & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(hashes), dtype=np.uint64)
@@ -61,11 +81,16 @@ def anchors(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         width *= 2
     rest = BEFORE + 1 - width
     least = np.minimum(least[:-rest], least[rest:]) if rest else least
-    starts = np.flatnonzero(np.arange(n) + LENGTH <= np.repeat(ends, sizes))
     found = (least[starts] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    found = found[np.diff(found, prepend=-1) != 0]
-    text = np.searchsorted(ends, found, "right")
-    return text, found - (ends - sizes)[text], hashes[found]
+    change = np.flatnonzero(np.diff(found, prepend=-1))
+    place, first, last = found[change], starts[change], starts[np.append(change[1:], len(starts)) - 1]
+    up, down = prefix_powers(n + 1)
+    totals = np.zeros(n + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[np.frombuffer(data, np.uint8, n)] * up[:-1], out=totals[1:])
+    digest = mixed((totals[last + LENGTH] - totals[first]) * down[first] + (last - first).astype(np.uint64))
+    text = np.searchsorted(ends, place, "right")
+    offset = (ends - sizes)[text]
+    return Anchors(text, place - offset, hashes[place], first - offset, last - offset, digest)
 
 
 def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
@@ -103,11 +128,11 @@ def _table(schema: pa.Schema, rows: list[tuple]) -> pa.Table:
         else schema.empty_table()
 
 
-_ANCHORS = pa.schema([("bucket", pa.int64()), ("docs", pa.binary()), ("hashes", pa.binary())])
-_SHARED = pa.schema([("doc_id", pa.int64()), ("hashes", pa.binary()), ("common", pa.binary())])
-_AROUND = pa.schema([("bucket", pa.int64()), ("docs", pa.binary()), ("places", pa.binary()), ("bytes", pa.binary())])
-_STARTS = pa.schema([("doc_id", pa.int64()), ("starts", pa.binary())])
-_FOUND = pa.schema([*_STARTS, ("bucket", pa.int64()), ("docs", pa.binary()), ("strings", pa.binary())])
+_ANCHORS = pa.schema([("bucket", pa.int64()), ("docs", pa.binary()), ("hashes", pa.binary()), ("digests", pa.binary())])
+_KNOWN = pa.schema([("doc_id", pa.int64()), ("copied", pa.binary()), ("open", pa.binary()), ("common", pa.binary())])
+_SPANS = pa.schema([("doc_id", pa.int64()), ("spans", pa.binary())])
+_SEGMENTS = pa.schema([*_SPANS, ("bucket", pa.int64()), ("docs", pa.binary()), ("places", pa.binary()), ("bytes", pa.binary())])
+_FOUND = pa.schema([*_SPANS, ("bucket", pa.int64()), ("docs", pa.binary()), ("starts", pa.binary()), ("strings", pa.binary())])
 
 
 def _planes(numbers: np.ndarray) -> bytes:
@@ -130,72 +155,97 @@ def _list_anchors(buckets: int):
     def run(batches):
         for block in blocks(batches, "packed", PACKED_BYTES):
             ids = block.column(0).to_numpy(zero_copy_only=False)
-            text, _, hashes = anchors(_unpacked(block))
-            rows = [(bucket, _planes(ids[text[at]]), hashes[at].astype("<u4").tobytes())
-                    for bucket, at in _parts(_bucket(hashes, buckets))]
+            found = anchors(_unpacked(block))
+            rows = [(bucket, _planes(ids[found.text[k]]), found.hash[k].astype("<u4").tobytes(), found.digest[k].tobytes())
+                    for bucket, k in _parts(_bucket(found.hash, buckets))]
             yield from _table(_ANCHORS, rows).to_batches()
 
     return run
 
 
-def _by_document(docs: np.ndarray, starts: np.ndarray) -> list[tuple[int, bytes]]:
+def _by_document(docs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, bytes]]:
+    """Each document with its stretches (start, end, start, ...), joined where they touch."""
     order = np.lexsort((starts, docs))
-    docs, starts = docs[order], starts[order]
+    docs, starts, ends = docs[order], starts[order], ends[order]
     change = np.flatnonzero(np.diff(docs, prepend=docs[:1] - 1))
-    return [(int(docs[a]), starts[a:b].astype("<u4").tobytes()) for a, b in zip(change, np.append(change[1:], len(docs)))]
+    rows = []
+    for a, b in zip(change, np.append(change[1:], len(docs))):
+        reach = np.maximum.accumulate(ends[a:b])
+        gap = np.flatnonzero(starts[a + 1:b] > reach[:-1]) + 1
+        spans = np.stack([starts[a:b][np.append(0, gap)], reach[np.append(gap, b - a) - 1]], axis=1)
+        rows.append((int(docs[a]), spans.astype("<u4").tobytes()))
+    return rows
 
 
-def _shared_anchors(table: pa.Table, common: int) -> pa.Table:
-    """The anchors of one bucket that several documents have, listed by document, and which of them are common."""
+def _known_segments(table: pa.Table, common: int) -> pa.Table:
+    """What a bucket's anchors tell each document: its copied segments, and those to compare byte by byte."""
     docs = _unplaned(table.column("docs"), "<i8")
     hashes = np.frombuffer(b"".join(table.column("hashes").to_pylist()), "<u4")
-    order = np.lexsort((docs, hashes))
-    docs, hashes = docs[order], hashes[order]
-    change = np.flatnonzero(np.diff(hashes.astype(np.int64), prepend=-1))
-    sizes = np.diff(np.append(change, len(hashes)))
-    several = np.repeat(docs[change] != docs[change + sizes - 1], sizes) if len(change) else np.zeros(0, bool)
-    often = np.repeat(sizes > common, sizes)[several]
-    docs, hashes = docs[several], hashes[several]
-    order = np.argsort(docs, kind="stable")
-    docs, hashes, often = docs[order], hashes[order], often[order]
-    change = np.flatnonzero(np.diff(docs, prepend=docs[:1] - 1))
-    return _table(_SHARED, [(int(docs[a]), np.unique(hashes[a:b]).tobytes(), np.unique(hashes[a:b][often[a:b]]).tobytes())
-                            for a, b in zip(change, np.append(change[1:], len(docs)))])
-
-
-def _owned(lists: list[list[bytes]]) -> np.ndarray:
-    """The hashes in each text's lists, with the text's number in the upper half."""
-    hashes = [np.frombuffer(b"".join(x), "<u4") for x in lists]
-    owner = np.repeat(np.arange(len(hashes)), [len(x) for x in hashes]).astype(np.uint64) << np.uint64(32)
-    return owner | np.concatenate(hashes)
-
-
-def _list_surroundings(buckets: int):
-    """Bytes around each shared anchor; where a text ends nearer, zeros stand in and are no part of a string."""
+    digests = np.frombuffer(b"".join(table.column("digests").to_pylist()), "<u8")
+    order = np.lexsort((docs, digests, hashes))
+    docs, hashes, digests = docs[order], hashes[order], digests[order]
+    new_anchor = np.diff(hashes.astype(np.int64), prepend=-1) != 0
+    new = new_anchor | np.append(True, digests[1:] != digests[:-1])[:len(docs)]
+    copied = docs > docs[new][np.cumsum(new) - 1]
+    one = np.flatnonzero(new)
+    anchor = np.cumsum(new_anchor)[one] - 1
+    bounds = np.flatnonzero(np.diff(anchor, prepend=-1))
+    several = (np.minimum.reduceat(docs[one], bounds) < np.maximum.reduceat(docs[one], bounds))[anchor] if len(one) \
+        else np.zeros(0, bool)
+    often = np.bincount(anchor, minlength=1)[anchor] > common
+    kind = np.where(copied, 0, -1)
+    kind[one[several]] = 1 + often[several]
+    keep = np.flatnonzero(kind >= 0)
+    keep = keep[np.argsort(docs[keep], kind="stable")]
+    change = np.flatnonzero(np.diff(docs[keep], prepend=docs[keep][:1] - 1))
+    return _table(_KNOWN, [(int(docs[part[0]]), *[digests[part[kind[part] == k]].tobytes() for k in range(3)])
+                           for part in np.split(keep, change[1:]) if len(part)])
+
+
+def _keyed(owner: np.ndarray, digests: np.ndarray) -> np.ndarray:
+    """Digests told apart by the text they belong to."""
+    return mixed(digests + mixed(owner.astype(np.uint64) + np.uint64(1)))
+
+
+def _listed(lists: list[list[bytes]]) -> np.ndarray:
+    """The digests in each text's lists, told apart by text."""
+    digests = [np.frombuffer(b"".join(x or ()), "<u8") for x in lists]
+    return _keyed(np.repeat(np.arange(len(digests)), [len(x) for x in digests]), np.concatenate(digests))
+
+
+def _list_segments(buckets: int):
+    """Stretches of copied segments by document, and the bytes of open ones by bucket; zeros fill them up."""
     def run(batches):
         for block in blocks(batches, "packed", PACKED_BYTES):
             ids, texts = block.column(0).to_numpy(zero_copy_only=False), _unpacked(block)
-            text, position, hashes = anchors(texts)
-            own = (text.astype(np.uint64) << np.uint64(32)) | (hashes & np.uint64(0xFFFFFFFF))
-            keep, common = (np.isin(own, _owned(block.column(k).to_pylist())) for k in (2, 3))
-            text, position, hashes, common = text[keep], position[keep], hashes[keep], common[keep]
+            found = anchors(texts)
+            own = _keyed(found.text, found.digest)
+            copied, single, common = (np.isin(own, _listed(block.column(k).to_pylist())) for k in (2, 3, 4))
+            rows = [(*row, *[None] * 4) for row in _by_document(
+                ids[found.text[copied]], found.first[copied], found.last[copied] + LENGTH)]
+            keep = np.flatnonzero(single | common)
+            text, place, common = found.text[keep], found.place[keep], common[keep]
             data = np.frombuffer(bytes(AROUND) + b"".join(texts) + bytes(AROUND), np.uint8)
             sizes = np.array([len(x) for x in texts])
-            at = position[:, None] + np.arange(-BEFORE, LENGTH)
-            inside = (at >= 0) & (at < sizes[text][:, None])
-            around = np.where(inside, data[at + (AROUND + np.cumsum(sizes) - sizes)[text][:, None]], 0).astype(np.uint8)
-            before, after = np.minimum(position, BEFORE), np.minimum(sizes[text] - position, LENGTH)
-            places = np.stack([position, before, after, common], axis=1).astype("<u4")
-            spread = np.where(common, mixed(ids[text].astype(np.uint64)) % np.uint64(buckets), 0).astype(np.int64)
-            rows = [(bucket, _planes(ids[text[k]]), _planes(places[k].ravel()), around[k].tobytes())
-                    for bucket, k in _parts(np.where(common, spread, _bucket(hashes, buckets)))]
-            yield from _table(_AROUND, rows).to_batches()
+            before, after = place - found.first[keep], found.last[keep] + LENGTH - place
+            at = np.arange(-BEFORE, LENGTH)
+            inside = (at >= -before[:, None]) & (at < after[:, None])
+            offset = AROUND + np.cumsum(sizes) - sizes
+            segments = np.where(inside, data[(offset[text] + place)[:, None] + at], 0).astype(np.uint8)
+            places = np.stack([place, before, after, common], axis=1).astype("<u4")
+            spread = mixed(ids[text].astype(np.uint64)) % np.uint64(buckets)
+            rows += [(None, None, bucket, _planes(ids[text[k]]), _planes(places[k].ravel()), segments[k].tobytes())
+                     for bucket, k in _parts(np.where(common, spread.astype(np.int64), _bucket(found.hash[keep], buckets)))]
+            yield from _table(_SEGMENTS, rows).to_batches()
 
     return run
 
 
-def string_ranks(around: np.ndarray) -> np.ndarray:
-    """Ranks among all strings of ``LENGTH`` bytes that start in the first ``BEFORE + 1`` columns.
+def string_ranks(around: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Ranks among all strings of ``LENGTH`` bytes in the rows; they start in the first ``BEFORE + 1`` columns.
+
+    A row's strings lie between ``before`` bytes ahead of column ``BEFORE`` and ``after`` bytes from there. Ranks
+    at other columns mean nothing.
 
     This is the suffix sorting of Larsson and Sadakane, ended at ``LENGTH`` bytes: suffixes are ranked by their
     first eight bytes, and each round doubles that by the rank of the suffix that follows. Suffixes that already
@@ -204,12 +254,13 @@ def string_ranks(around: np.ndarray) -> np.ndarray:
     width = around.shape[1]
     flat = np.append(around.ravel(), np.zeros(8, np.uint8))
     ranks = np.unique(np.ndarray(around.size, ">u8", flat.tobytes(), strides=(1,)), return_inverse=True)[1]
-    column = np.tile(np.arange(width, dtype=np.int16), len(around))
+    column = np.tile(np.arange(width), len(around))
+    ends = np.repeat(BEFORE + after, width)
     sizes = np.bincount(ranks)
     ranks = (np.cumsum(sizes) - sizes)[ranks]
-    places = np.flatnonzero(column <= width - 8)
+    places = np.flatnonzero(column >= np.repeat(BEFORE - before, width))
     for length, step in ((16, 8), (32, 16), (LENGTH, LENGTH - 32)):
-        places = places[column[places] <= width - length]
+        places = places[column[places] + length <= ends[places]]
         places = places[np.bincount(ranks[places], minlength=1)[ranks[places]] > 1]
         keys = (ranks[places].astype(np.int64) << 32) | ranks[places + step]
         order = np.argsort(keys)
@@ -227,7 +278,7 @@ def string_ranks(around: np.ndarray) -> np.ndarray:
 
 
 def first_documents(around: np.ndarray, before: np.ndarray, after: np.ndarray, docs: np.ndarray,
-                    shard: int = SHARD_SURROUNDINGS) -> np.ndarray:
+                    shard: int = SHARD_SEGMENTS) -> np.ndarray:
     """For each row and start column, the smallest document whose row holds the same string."""
     never = np.iinfo(np.int64).max
     first = np.full((len(around), BEFORE + 1), never)
@@ -235,7 +286,7 @@ def first_documents(around: np.ndarray, before: np.ndarray, after: np.ndarray, d
     columns = np.arange(BEFORE + 1)
     for start in range(0, len(around), shard):
         rows = slice(start, start + shard)
-        ranks = string_ranks(around[rows])
+        ranks = string_ranks(around[rows], before[rows], after[rows])
         real = (columns >= BEFORE - before[rows, None]) & (columns - BEFORE + LENGTH <= after[rows, None])
         owners = np.where(real, docs[rows, None], never)
         least = np.full(ranks.max(initial=0) + 1, never)
@@ -271,41 +322,26 @@ def string_digests(strings: np.ndarray) -> np.ndarray:
     return digests
 
 
-def _distinct(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The place of one of each different row, and for every row the number of its like."""
-    digests = string_digests(rows)
-    order = np.lexsort(digests.T)
-    new = np.ones(len(rows), bool)
-    new[1:] = (digests[order[1:]] != digests[order[:-1]]).any(1)
-    same = np.empty(len(rows), np.int64)
-    same[order] = np.cumsum(new) - 1
-    return order[new], same
-
-
 def _repeated_starts(buckets: int):
-    """Where in each document strings start that a document with a smaller id in the bucket holds too.
+    """Where in each document strings stand that a document with a smaller id in the bucket holds too.
 
-    Strings around common anchors may stand in other buckets as well. Those of the first document here are
+    Strings of common anchors may stand in other buckets as well. Those of the first document here are
     listed with their digests, by a bucket that depends on the string.
     """
     def run(table: pa.Table) -> pa.Table:
         docs = _unplaned(table.column("docs"), "<i8")
         places = _unplaned(table.column("places"), "<u4").reshape(-1, 4).astype(np.int64)
         around = np.frombuffer(b"".join(table.column("bytes").to_pylist()), np.uint8).reshape(-1, AROUND)
-        one, same = _distinct(np.concatenate([around, places[:, 1:3].astype(np.uint8)], axis=1))
-        least = np.full(len(one), np.iinfo(np.int64).max)
-        np.minimum.at(least, same, docs)
-        first = first_documents(around[one], places[one, 1], places[one, 2], least)
-        row, column = np.nonzero(first[same] < docs[:, None])
-        rows = [(*found, None, None, None) for found in _by_document(docs[row], places[row, 0] - BEFORE + column)]
+        first = first_documents(around, places[:, 1], places[:, 2], docs)
+        row, column = np.nonzero(first < docs[:, None])
+        start = places[row, 0] - BEFORE + column
+        rows = [(*found, *[None] * 4) for found in _by_document(docs[row], start, start + LENGTH)]
         common = np.flatnonzero(places[:, 3])
-        row, column = np.nonzero(first[same[common]] == docs[common, None])
+        row, column = np.nonzero(first[common] == docs[common, None])
         row = common[row]
-        start = places[row, 0] - BEFORE + column
-        _, single = np.unique(np.stack([docs[row], start], axis=1), axis=0, return_index=True)
-        row, column, start = row[single], column[single], start[single].astype("<u4")
+        start = (places[row, 0] - BEFORE + column).astype("<u4")
         digests = string_digests(around[row[:, None], column[:, None] + np.arange(LENGTH)])
-        rows += [(None, start[k].tobytes(), bucket, docs[row[k]].tobytes(), digests[k].tobytes())
+        rows += [(None, None, bucket, _planes(docs[row[k]]), start[k].tobytes(), digests[k].tobytes())
                  for bucket, k in _parts((digests[:, 0] % np.uint64(buckets)).astype(np.int64))]
         return _table(_FOUND, rows)
 
@@ -314,21 +350,20 @@ def _repeated_starts(buckets: int):
 
 def _repeated_elsewhere(table: pa.Table) -> pa.Table:
     """Of the listed strings of one bucket, those that a document with a smaller id holds too."""
-    docs = np.frombuffer(b"".join(table.column("docs").to_pylist()), np.int64)
-    starts = np.frombuffer(b"".join(table.column("starts").to_pylist()), "<u4")
-    digests = np.frombuffer(b"".join(table.column("strings").to_pylist()), "V16")
-    _, same = np.unique(digests, return_inverse=True)
-    least = np.full(same.max(initial=-1) + 1, np.iinfo(np.int64).max)
-    np.minimum.at(least, same, docs)
-    later = least[same] < docs
-    return _table(_STARTS, _by_document(docs[later], starts[later]))
-
-
-def without_starts(text: bytes, starts: np.ndarray) -> tuple[bytes, int]:
-    """The text without the strings at ``starts``, and the number of runs removed."""
+    docs = _unplaned(table.column("docs"), "<i8")
+    starts = np.frombuffer(b"".join(table.column("starts").to_pylist()), "<u4").astype(np.int64)
+    digests = np.frombuffer(b"".join(table.column("strings").to_pylist()), "<u8").reshape(-1, 2)
+    order = np.lexsort((docs, *digests.T))
+    new = np.append(True, (digests[order[1:]] != digests[order[:-1]]).any(1))[:len(order)]
+    later = order[docs[order] > docs[order[new]][np.cumsum(new) - 1]]
+    return _table(_SPANS, _by_document(docs[later], starts[later], starts[later] + LENGTH))
+
+
+def without_spans(text: bytes, spans: np.ndarray) -> tuple[bytes, int]:
+    """The text without the stretches in ``spans`` (start, end), and the number of runs removed."""
     change = np.zeros(len(text) + 1, np.int64)
-    np.add.at(change, starts, 1)
-    np.add.at(change, starts + LENGTH, -1)
+    np.add.at(change, spans[:, 0], 1)
+    np.add.at(change, spans[:, 1], -1)
     gone = np.cumsum(change)[:-1] > 0
     return np.frombuffer(text, np.uint8)[~gone].tobytes(), int(np.count_nonzero(np.diff(gone, prepend=False) & gone))
 
@@ -340,13 +375,13 @@ _RESULT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_remove
 def _remove(batches):
     for block in blocks(batches, "packed", PACKED_BYTES):
         rows = []
-        for doc, text, copy, starts in zip(block.column(0).to_pylist(), _unpacked(block), block.column(2).to_pylist(),
-                                           block.column(3).to_pylist()):
+        for doc, text, copy, found in zip(block.column(0).to_pylist(), _unpacked(block), block.column(2).to_pylist(),
+                                          block.column(3).to_pylist()):
             kept, spans = text, 0
             if copy and len(text) >= LENGTH:
                 kept, spans = b"", 1
-            elif starts:
-                kept, spans = without_starts(text, np.unique(np.frombuffer(b"".join(starts), "<u4")).astype(np.int64))
+            elif found:
+                kept, spans = without_spans(text, np.frombuffer(b"".join(found), "<u4").reshape(-1, 2).astype(np.int64))
             rows.append((doc, len(text), len(text) - len(kept), spans, hashlib.sha256(kept).hexdigest()))
         yield from _table(_RESULT, rows).to_batches()
 
@@ -383,17 +418,19 @@ def _remove_repeated(texts: DataFrame, bucket_bytes: int, common: int) -> DataFr
     packed = stored(texts.mapInArrow(_pack, "doc_id bigint,packed binary"))
     listed = packed.where("doc_id is not null").join(copies, "doc_id", "left_anti").mapInArrow(
         _list_anchors(buckets), _ddl(_ANCHORS))
-    shared = listed.groupBy("bucket").applyInArrow(
-        lambda table: _shared_anchors(table, common), _ddl(_SHARED))
-    wanted = shared.groupBy("doc_id").agg(F.collect_list("hashes").alias("hashes"), F.collect_list("common").alias("common"))
-    around = packed.where("doc_id is not null").join(wanted, "doc_id").select("doc_id", "packed", "hashes", "common").mapInArrow(
-        _list_surroundings(buckets), _ddl(_AROUND))
-    found = stored(around.groupBy("bucket").applyInArrow(_repeated_starts(buckets), _ddl(_FOUND)))
-    elsewhere = found.where("bucket is not null").groupBy("bucket").applyInArrow(_repeated_elsewhere, _ddl(_STARTS))
-    starts = found.where("bucket is null").select("doc_id", "starts").unionByName(elsewhere)
-    removed = starts.groupBy("doc_id").agg(F.collect_list("starts").alias("starts"))
+    known = listed.groupBy("bucket").applyInArrow(lambda table: _known_segments(table, common), _ddl(_KNOWN))
+    lists = known.groupBy("doc_id").agg(*[F.collect_list(name).alias(name) for name in _KNOWN.names[1:]])
+    segments = stored(packed.where("doc_id is not null").join(lists, "doc_id").select(
+        "doc_id", "packed", *_KNOWN.names[1:]).mapInArrow(_list_segments(buckets), _ddl(_SEGMENTS)))
+    found = stored(segments.where("bucket is not null").groupBy("bucket").applyInArrow(
+        _repeated_starts(buckets), _ddl(_FOUND)))
+    elsewhere = found.where("bucket is not null").groupBy("bucket").applyInArrow(_repeated_elsewhere, _ddl(_SPANS))
+    spans = elsewhere
+    for part in (segments, found):
+        spans = spans.unionByName(part.where("bucket is null").select("doc_id", "spans"))
+    removed = spans.groupBy("doc_id").agg(F.collect_list("spans").alias("spans"))
     return packed.join(copies, "doc_id", "left").join(removed, "doc_id", "left").select(
-        "doc_id", "packed", "copy", "starts").mapInArrow(
+        "doc_id", "packed", "copy", "spans").mapInArrow(
         _remove, "doc_id bigint,n_bytes bigint,n_removed bigint,n_spans bigint,kept_sha256 string")
 
 

@@ -31,7 +31,8 @@ class Words:
     per_text: np.ndarray
 
 
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def prefix_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of an odd base and of its inverse, modulo 2 to the 64th."""
     up, down = np.full(n, _BASE, np.uint64), np.full(n, pow(_BASE, -1, 1 << 64), np.uint64)
     up[:1] = down[:1] = 1
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
@@ -49,7 +50,7 @@ def split_words(texts: list[str]) -> Words:
     ends_all = np.append(change[1:], len(data))
     inside = kinds[change] > 0
     starts, ends = change[inside], ends_all[inside]
-    up, down = _powers(len(data) + 1)
+    up, down = prefix_powers(len(data) + 1)
     values = mixed(np.arange(1, 257, dtype=np.uint64) * _MIX)
     totals = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(values[data] * up[:-1], out=totals[1:])

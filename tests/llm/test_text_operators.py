@@ -112,14 +112,14 @@ def test_common_passages_spread_over_buckets_without_loss(spark):
     whole, spread = ({tuple(row) for row in repeated_passages.remove_repeated_passages(docs, 4000, common).collect()}
                      for common in (10 ** 9, 20))
     assert whole == spread and sum(row[2] > 0 for row in spread) > 190
-    ids = np.arange(50)
-    block = pa.RecordBatch.from_pydict({"doc_id": ids, "text": [SHARED] * 50})
-    block, = repeated_passages._pack([block])
-    text, _, hashes = repeated_passages.anchors([SHARED.encode()] * 50)
-    lists = [[hashes[text == k].astype("<u4").tobytes()] for k in ids]
-    block = block.append_column("hashes", pa.array(lists)).append_column("common", pa.array(lists))
-    sent = pa.Table.from_batches(repeated_passages._list_surroundings(10)([block]))
-    assert max(len(docs) for docs in sent.column("docs").to_pylist()) < 8 * len(text) / 2
+    listed = repeated_passages.anchors([SHARED.encode()] * 50)
+    packed, = repeated_passages._pack([pa.RecordBatch.from_pydict({"doc_id": np.arange(50), "text": [SHARED] * 50})])
+    lists = pa.array([[listed.digest[listed.text == k].tobytes()] for k in range(50)])
+    for name, column in (("copied", pa.array([[]] * 50, lists.type)), ("open", pa.array([[]] * 50, lists.type)),
+                         ("common", lists)):
+        packed = packed.append_column(name, column)
+    sent = pa.Table.from_batches(repeated_passages._list_segments(10)([packed]))
+    assert max(len(docs) for docs in sent.column("docs").to_pylist()) < 8 * len(listed.text) / 2
 
 
 def test_shards_of_surroundings_merge_without_loss():
