@@ -153,9 +153,9 @@ def _ddl(schema: pa.Schema) -> str:
 
 def _list_anchors(buckets: int):
     def run(batches):
-        for block in blocks(batches, "packed", PACKED_BYTES):
+        for block in blocks(batches, max_bytes=BLOCK_BYTES):
             ids = block.column(0).to_numpy(zero_copy_only=False)
-            found = anchors(_unpacked(block))
+            found = anchors(_texts(block))
             rows = [(bucket, _planes(ids[found.text[k]]), found.hash[k].astype("<u4").tobytes(), found.digest[k].tobytes())
                     for bucket, k in _parts(_bucket(found.hash, buckets))]
             yield from _table(_ANCHORS, rows).to_batches()
@@ -252,24 +252,24 @@ def string_ranks(around: np.ndarray, before: np.ndarray, after: np.ndarray) -> n
     differ from all others keep their rank, and only the groups of equal ones are sorted on.
     """
     width = around.shape[1]
-    flat = np.append(around.ravel(), np.zeros(8, np.uint8))
-    ranks = np.unique(np.ndarray(around.size, ">u8", flat.tobytes(), strides=(1,)), return_inverse=True)[1]
     column = np.tile(np.arange(width), len(around))
     ends = np.repeat(BEFORE + after, width)
-    sizes = np.bincount(ranks)
-    ranks = (np.cumsum(sizes) - sizes)[ranks]
-    places = np.flatnonzero(column >= np.repeat(BEFORE - before, width))
+    places = np.flatnonzero((column >= np.repeat(BEFORE - before, width)) & (column + 8 <= ends))
+    flat = np.append(around.ravel(), np.zeros(8, np.uint8))
+    leads = np.unique(np.ndarray(around.size, ">u8", flat, strides=(1,))[places].astype(np.uint64), return_inverse=True)[1]
+    sizes = np.bincount(leads, minlength=1)
+    ranks = np.zeros(around.size, np.int64)
+    ranks[places] = (np.cumsum(sizes) - sizes)[leads]
     for length, step in ((16, 8), (32, 16), (LENGTH, LENGTH - 32)):
         places = places[column[places] + length <= ends[places]]
         places = places[np.bincount(ranks[places], minlength=1)[ranks[places]] > 1]
-        keys = (ranks[places].astype(np.int64) << 32) | ranks[places + step]
+        keys = (ranks[places] << 32) | ranks[places + step]
         order = np.argsort(keys)
         places, keys = places[order], keys[order]
         at = np.arange(len(keys))
         part = np.maximum.accumulate(np.where(np.diff(keys, prepend=-1) != 0, at, 0))
         group = np.maximum.accumulate(np.where(np.diff(keys >> 32, prepend=-1) != 0, at, 0))
         refined = (keys >> 32) + part - group
-        ranks = ranks.copy()
         ranks[places] = refined
     ranks = ranks.reshape(around.shape)[:, :BEFORE + 1]
     used = np.zeros(ranks.max(initial=0) + 1, bool)
@@ -415,11 +415,12 @@ def _remove_repeated(texts: DataFrame, bucket_bytes: int, common: int) -> DataFr
     firsts = ids.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
     copies = ids.join(firsts, "digest").where("doc_id > first_id").select("doc_id", F.lit(True).alias("copy"))
     copies = stored(copies)
-    packed = stored(texts.mapInArrow(_pack, "doc_id bigint,packed binary"))
-    listed = packed.where("doc_id is not null").join(copies, "doc_id", "left_anti").mapInArrow(
+    packed = texts.mapInArrow(_pack, "doc_id bigint,packed binary")
+    listed = texts.where("doc_id is not null").join(copies, "doc_id", "left_anti").mapInArrow(
         _list_anchors(buckets), _ddl(_ANCHORS))
     known = listed.groupBy("bucket").applyInArrow(lambda table: _known_segments(table, common), _ddl(_KNOWN))
     lists = known.groupBy("doc_id").agg(*[F.collect_list(name).alias(name) for name in _KNOWN.names[1:]])
+    buckets *= 2
     segments = stored(packed.where("doc_id is not null").join(lists, "doc_id").select(
         "doc_id", "packed", *_KNOWN.names[1:]).mapInArrow(_list_segments(buckets), _ddl(_SEGMENTS)))
     found = stored(segments.where("bucket is not null").groupBy("bucket").applyInArrow(
