@@ -9,39 +9,30 @@ stream picks them up. Two kinds of jobs:
   manifest records the last applied run, so a batch replayed after a crash
   or restart is skipped, and each run becomes visible at once.
 
-* **Latest-state totals** keep running totals that count each entry's
-  latest landed version once. A stateful operator keyed by entry number
-  (``applyInPandasWithState``, state kept in Spark's checkpointed state
-  store) remembers the version each entry contributes; when a newer version
-  lands it emits a retraction of the old contribution and the new one.
-  ``foreachBatch`` adds these signed deltas into a small totals table, one
-  row per group, recording the batch id so a replayed batch is not counted
-  twice.
+* **Totals over latest states** count each entry's latest landed version once.
+  A micro-batch adds the newest version of its entries to a table of states.
+  Totals are read from that table at any time: the newest state of each entry,
+  summed per group. A version that lands again, or a batch that is replayed
+  after a crash, adds nothing. When the table has grown by many batches, it is
+  written anew with one row per entry.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import sys
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgermart.operators.conform import conform_columns
 from ledgermart.plans.contracts import ENTITIES
 from ledgermart.plans.staging import DEFAULT_LOOKBACK, DEFAULT_START, Warehouse, replay_runs
 from ledgermart.sources.landing import LANDING_SCHEMAS, runs_of
-from ledgermart.sources.tables import Manifest, VersionedTable
+from ledgermart.sources.tables import VersionedTable
 
-# The state operator runs in Python workers, which need not have this package
-# installed: ship this module's code with the task instead of a reference.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+#: Batches that a table of states takes before it is written anew.
+MOST_BATCHES = 50
 
 
 def landing_stream(spark: SparkSession, folder: str, landing: str, max_files: int | None = None) -> DataFrame:
@@ -74,84 +65,48 @@ def start_staging_stream(spark: SparkSession, folder: str, warehouse: Warehouse,
     return writer.start()
 
 
-# -- latest-state totals ------------------------------------------------------------------
-def totals_table(spark: SparkSession, path: str, landing: str) -> VersionedTable:
-    """The versioned table holding a totals stream's running sums."""
-    probe = spark.createDataFrame([], LANDING_SCHEMAS[landing])
-    groups, measures = SPECS[landing](probe)
-    return VersionedTable(spark, path, ", ".join(f"`{n}` {t}" for n, _, t in groups + measures))
-
-
-def _delta_schema(groups: list[tuple[str, str]], measures: list[tuple[str, str]]) -> T.StructType:
-    fields = [T.StructField(n, T._parse_datatype_string(t)) for n, t in groups]
-    fields += [T.StructField(n, T._parse_datatype_string(t)) for n, t in measures]
-    return T.StructType(fields)
-
-
-def latest_version_deltas(rows: DataFrame, key: str, version: str, groups: list[tuple[str, Column, str]],
-                          measures: list[tuple[str, Column, str]]) -> DataFrame:
-    """Signed contributions of each entry's latest version, retracting the version it replaces.
-
-    ``groups`` and ``measures`` are (name, expression, type) over the landed
-    rows; a contribution is the entry's group values and measures. Versions
-    not newer than the one in state are ignored, so re-landed or late pages
-    never count twice.
-    """
-    shaped = rows.where(F.col(key).isNotNull()).select(
-        F.col(key).alias("_key"), F.col(version).alias("_version"),
-        *[e.alias(n) for n, e, _ in groups], *[e.alias(n) for n, e, _ in measures])
-    gnames = [n for n, _, _ in groups]
-    mnames = [n for n, _, _ in measures]
-    out_schema = _delta_schema([(n, t) for n, _, t in groups], [(n, t) for n, _, t in measures])
-    state_schema = _delta_schema([("_version", "timestamp_ntz")] + [(n, t) for n, _, t in groups],
-                                 [(n, t) for n, _, t in measures])
-
-    def step(key_values, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        frame = pd.concat(list(batches), ignore_index=True)
-        newest = frame.loc[frame["_version"] == frame["_version"].max()].iloc[0]
-        out = []
-        if state.exists:
-            old = state.get
-            if old[0] is not None and pd.Timestamp(old[0]) >= pd.Timestamp(newest["_version"]):
-                return
-            retract = list(old[1:1 + len(gnames)]) + [-v if v is not None else None for v in old[1 + len(gnames):]]
-            out.append(retract)
-        new_row = [newest[n] for n in gnames] + [newest[n] for n in mnames]
-        new_row = [None if (not isinstance(v, str) and pd.isna(v)) else v for v in new_row]
-        out.append(new_row)
-        state.update(tuple([pd.Timestamp(newest["_version"]).to_pydatetime()] + new_row))
-        yield pd.DataFrame(out, columns=gnames + mnames)
-
-    return shaped.groupBy("_key").applyInPandasWithState(
-        step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
-
-
-def start_totals_stream(spark: SparkSession, folder: str, landing: str, totals_path: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
-    """Running totals over each entry's latest version, kept in a versioned totals table.
-
-    The groups and measures are those of ``SPECS[landing]``.
-    """
-    stream = landing_stream(spark, folder, landing)
-    groups, measures = SPECS[landing](stream)
-    gnames = [n for n, _, _ in groups]
-    table = totals_table(spark, totals_path, landing)
-    deltas = latest_version_deltas(stream, "entry_no", "extracted_at", groups, measures)
-
-    def add_deltas(batch: DataFrame, epoch_id: int) -> None:
-        current = table.manifest()
-        if current is not None and int(current.meta.get("epoch", -1)) >= epoch_id:
-            return
-        merged = table.read(current).unionByName(batch).groupBy(*gnames).agg(
-            *[F.sum(n).cast(t).alias(n) for n, _, t in measures])
-        parts = table.write_parts(merged)
-        table.commit(Manifest((current.version if current else 0) + 1, parts, {"epoch": epoch_id}))
-
-    writer = deltas.writeStream.foreachBatch(add_deltas).option("checkpointLocation", checkpoint)
+# -- totals over latest states -------------------------------------------------------------
+def entry_states(rows: DataFrame, landing: str) -> DataFrame:
+    """The newest landed version of each entry in ``rows``: its number, version, groups and measures."""
+    groups, measures = SPECS[landing](rows)
+    return newest_states(rows.where(F.col("entry_no").isNotNull()).select(
+        "entry_no", F.col("extracted_at").alias("version"), *[e.cast(t).alias(n) for n, e, t in groups + measures]))
+
+
+def newest_states(states: DataFrame) -> DataFrame:
+    """One row per entry: its newest version. Map tasks combine the versions before they are shuffled."""
+    rest = [c for c in states.columns if c != "entry_no"]
+    return states.groupBy("entry_no").agg(F.max(F.struct(*rest)).alias("newest")).select("entry_no", "newest.*")
+
+
+def states_table(spark: SparkSession, path: str, landing: str) -> VersionedTable:
+    """The table that a totals stream keeps its entries' states in."""
+    return VersionedTable(spark, path, entry_states(spark.createDataFrame([], LANDING_SCHEMAS[landing]), landing).schema)
+
+
+def start_totals_stream(spark: SparkSession, folder: str, landing: str, path: str, checkpoint: str,
+                        available_now: bool = True, most_batches: int = MOST_BATCHES) -> StreamingQuery:
+    """Keep the states of a ledger's entries current in the table at ``path``; :func:`read_totals` sums them up."""
+    table = states_table(spark, path, landing)
+
+    def add_states(batch: DataFrame, epoch_id: int) -> None:
+        added = table.append(entry_states(batch, landing))
+        if added is not None and len(added.parts) > most_batches:
+            table.overwrite(newest_states(table.read(added)))
+
+    writer = landing_stream(spark, folder, landing).writeStream.foreachBatch(add_states).option(
+        "checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def read_totals(spark: SparkSession, path: str, landing: str) -> DataFrame:
+    """The current totals per group of ``SPECS[landing]``, counting each entry's newest version once."""
+    states = newest_states(states_table(spark, path, landing).read())
+    groups, measures = SPECS[landing](spark.createDataFrame([], LANDING_SCHEMAS[landing]))
+    return states.groupBy(*[n for n, _, _ in groups]).agg(*[F.sum(n).cast(t).alias(n) for n, _, t in measures])
+
+
 def conformed(stream: DataFrame, landing: str) -> dict[str, Column]:
     """The landing's contract columns over a stream, cleaned and parsed as in staging."""
     contract = ENTITIES[landing]
