@@ -114,7 +114,10 @@ def fit_languages(docs: DataFrame, usable: Column | None = None, sample_docs: in
     """
     rows = docs.where(F.col("lang").isNotNull()) if usable is None else docs.where(F.col("lang").isNotNull() & usable)
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (rows.select("doc_id", "lang").withColumn("rank", F.row_number().over(order))
+    # Twice the sample by the same hash, cut off where the rows are read, holds the sample and keeps ranking small.
+    counts = F.broadcast(rows.groupBy("lang").agg(F.count("*").alias("of_language")))
+    near = F.xxhash64("doc_id") / F.lit(2.0 ** 64) + 0.5 < F.lit(2.0 * sample_docs + 100) / F.col("of_language")
+    chosen = (rows.select("doc_id", "lang").join(counts, "lang").where(near).withColumn("rank", F.row_number().over(order))
               .where(F.col("rank") <= sample_docs).select("doc_id").distinct())
     sample = rows.join(F.broadcast(chosen), "doc_id").select("lang", F.substring("text", 1, sample_chars).alias("text"))
     by_language: dict[str, set[tuple[bytes, ...]]] = {}

@@ -13,8 +13,10 @@ import json
 import math
 import random
 import re
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 import pyarrow as pa
@@ -227,6 +229,7 @@ def all_spans(text: str, field: SpanField) -> tuple[list[Span], list[Span]]:
         else:
             regions.append([start, end])
     taken = sorted((start, end) for _, start, end in regular)
+    starts, reach = [start for start, _ in taken], list(accumulate((end for _, end in taken), max))
     added = set()
     for start, end in regions:
         while 0 < start < end and _UNIT.match(text[start - 1]) and _UNIT.match(text[start]):
@@ -236,7 +239,8 @@ def all_spans(text: str, field: SpanField) -> tuple[list[Span], list[Span]]:
             b -= len(inside[a:b]) - len(inside[a:b].rstrip(".)/"))
             if end < len(text) and b == len(inside) and _UNIT.match(text[end]):
                 continue
-            if not any(x < start + b and start + a < y for x, y in taken):
+            before = bisect_left(starts, start + b)
+            if not before or reach[before - 1] <= start + a:
                 added.add((kind, start + a, start + b))
     kept: list[Span] = []
     for span in sorted(added, key=lambda s: (s[1], s[2])):

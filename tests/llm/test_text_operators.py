@@ -6,6 +6,7 @@ import hashlib
 from collections import defaultdict
 import os
 import textwrap
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ledgermart.llm import (
     fingerprints, language, licenses, near_duplicates, packing, personal_data, quality, repeated_passages)
 from ledgermart.llm.textio import tokenizer_file
@@ -288,3 +290,21 @@ def test_permuted_tables_find_all_close_fingerprints(spark):
     frames = [spark.createDataFrame([(v,) for v in values], "fp bigint") for values in (asked, stored)]
     expected = {(a, b) for a in asked for b in stored if ((a ^ b) % 2 ** 64).bit_count() <= 3}
     assert {(row.query, row.fp) for row in fingerprints.within_radius(*frames).collect()} == expected
+
+
+def test_long_logs_full_of_addresses_take_seconds():
+    text = "\n".join(f"10.{k % 250}.{k // 250 % 250}.7 get /page{k} ann{k}@example.org" for k in range(15_000))
+    start = time.monotonic()
+    regular, every = personal_data.all_spans(text, personal_data.SpanField())
+    assert len(regular) == 30_000 and len(every) >= len(regular) and len(text) > 600_000
+    assert time.monotonic() - start < 60
+
+
+def test_pipeline_runs_on_columns_that_clash(spark, tmp_path):
+    rows = [(k, f"{text} number{k}" if text else text, "en", "web" if k % 3 else "book", "mine", "its")
+            for k, text in enumerate(TEXTS * 2)]
+    docs = spark.createDataFrame(
+        rows, "doc_id bigint, text string, lang string, source string, reading_block string, place string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert pieces and {piece.doc_id for piece in pieces} <= set(range(len(rows)))
