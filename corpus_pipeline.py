@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 from ledgermart.llm import language, mixing, near_duplicates, packing, personal_data
 from ledgermart.llm.textio import read_table, stored, tokenizer_file
 
-ORDER = ("reading_block", "reading_place")
-
-
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language can't be told."""
     return language.keep_identified(docs)
@@ -33,14 +30,16 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat documents of small sources, at most twice, so that large ones weigh less.
 
-    Two more columns say in which block and at which place each is read.
+    Two more columns, the last ones, say in which block and at which place each is read.
     """
-    return mixing.mix_sources(docs).select("row.*", *[F.col(old).alias(new) for old, new in zip(("block", "place"), ORDER)])
+    width = max(map(len, docs.columns))  # longer names than all others clash with none
+    return mixing.mix_sources(docs).select(
+        "row.*", *[F.col(name).alias(f"reading_{name}".ljust(width + 1, "_")) for name in ("block", "place")])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Fill sequences of 4096 tokens with related documents of the same blocks."""
-    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), order=ORDER)
+    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), order=tuple(docs.columns[-2:]))
 
 
 STAGES = [
