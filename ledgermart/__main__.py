@@ -2,7 +2,9 @@
 
     python -m ledgermart full-load /landing
     python -m ledgermart incremental-load /landing --lookback-days 14
+    python -m ledgermart undo-load /landing --warehouse /warehouse --to 2026-06-22
     python -m ledgermart report v_plan_actual_vendor /landing --out /reports/plan_actual
+    python -m ledgermart pages /landing --warehouse /warehouse --as-of 2026-06-30 --vendor K0000042
 
 Loads print the row count of every written table. Reports are written as
 Parquet to ``--out`` (or shown when omitted). The session comes from
@@ -42,6 +44,17 @@ def main(argv: list[str] | None = None) -> int:
     r.add_argument("landing_dir")
     r.add_argument("--warehouse", help="report on the mart published there, without loading (default: load first)")
     r.add_argument("--out", help="write the report as Parquet here instead of showing it")
+    u = sub.add_parser("undo-load")
+    u.add_argument("landing_dir")
+    u.add_argument("--warehouse", required=True, help="warehouse of the incremental load")
+    u.add_argument("--to", type=dt.date.fromisoformat, help="last extraction date to keep (default: the second latest)")
+    g = sub.add_parser("pages")
+    g.add_argument("landing_dir")
+    g.add_argument("--warehouse", required=True, help="warehouse of the published mart")
+    g.add_argument("--as-of", type=dt.date.fromisoformat, help="report date (default: the date of the mart's data)")
+    g.add_argument("--year", type=int, help="report year (default: that of the report date)")
+    for name in ("customer", "vendor", "project"):
+        g.add_argument(f"--{name}", action="append", metavar="NO", help=f"only this {name} number; may be repeated")
     args = parser.parse_args(argv)
 
     from pyspark.sql import SparkSession
@@ -54,6 +67,11 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "incremental-load":
         result = jobs.run_incremental_load(spark, args.landing_dir, start_date=args.start_date,
                                            lookback_days=args.lookback_days, warehouse=args.warehouse)
+    elif args.command == "undo-load":
+        result = jobs.undo_incremental_load(spark, args.landing_dir, args.warehouse, args.to)
+    elif args.command == "pages":
+        result = jobs.publish_report_pages(spark, args.landing_dir, args.warehouse, args.as_of, args.year, args.customer,
+                                           args.vendor, args.project)
     else:
         result = getattr(jobs, args.name)(spark, args.landing_dir, published=args.warehouse)
         if args.out:
