@@ -7,6 +7,7 @@ from collections import defaultdict
 import os
 import textwrap
 import time
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -142,6 +143,9 @@ def test_packing_places_every_token_once(docs, nothing):
     sequences = {}
     for piece in pieces:
         placed[piece.doc_id] += range(piece.start, piece.start + piece.length)
+        own = np.array(ids[piece.doc_id], "<u4")
+        assert piece.doc_tokens == len(own)
+        assert piece.ids_crc32 == zlib.crc32(own[piece.start:piece.start + piece.length].tobytes())
         sequences.setdefault(piece.sequence_id, []).append((piece.offset, piece.length))
     assert {k: sorted(v) for k, v in placed.items()} == {k: list(range(len(v))) for k, v in ids.items()}
     for parts in sequences.values():
@@ -155,7 +159,8 @@ def test_related_documents_meet_in_one_shard(spark):
     """Pairs that share a rare word, among documents of common words."""
     pick = np.random.default_rng(6)
     rows = [(k, " ".join([*pick.choice(list("abcdefgh"), 30), f"topic{k % 400}"])) for k in range(800)]
-    dealt = packing.deal_by_content(spark.createDataFrame(rows, "doc_id bigint, text string"), shard_docs=20)
+    dealt = packing.deal_by_content(
+        spark.createDataFrame(rows, "doc_id bigint, text string"), tokenizer_file("word_bpe_49k.json"), shard_docs=20)
     order = [row.doc_id for row in dealt.collect()]
     assert sorted(order) == list(range(800))
     assert all(a % 400 == b % 400 for a, b in zip(order[::2], order[1::2]))
