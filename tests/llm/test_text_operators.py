@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 from collections import defaultdict
 import os
+import re
 import textwrap
 import time
 import zlib
@@ -275,6 +276,39 @@ def test_paragraphs_of_licence_texts_are_found_across_lines(spark):
     assert {(row.doc_id, row.license, row.dice) for row in found} == {(0, "MIT", 1.0), (1, "ISC", 1.0)}
 
 
+def test_licences_equal_comparing_every_stretch(spark):
+    """Random lines around notices, some with words changed, and the forms that licences take in real files."""
+    pick = np.random.default_rng(3)
+    texts = [" ".join(["Released under the MIT License."] * 30), "// SPDX-License-Identifier: MIT", None, "", "license",
+             "You may copy this book, which is licensed under the MIT License, as you like.",
+             "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\nEveryone may copy."]
+    for _ in range(60):
+        words = licenses.NOTICES[pick.integers(len(licenses.NOTICES))][1].split()
+        for at in pick.integers(len(words), size=pick.integers(3)):
+            words[at] = "other"
+        texts.append(" ".join([*pick.choice(["the", "under", "license", "tree"], pick.integers(6)), *words, "and", "so"]))
+
+    def pairs(text):
+        words = re.sub(r"[\W_]+", " ", text.lower()).split()
+        return [f"{a} {b}" for a, b in zip(words, words[1:])]
+
+    def dice(a, b):
+        return 2 * len(set(a) & set(b)) / (len(set(a)) + len(set(b)))
+
+    notices = [(name, pairs(text)) for name, text in licenses.NOTICES]
+    expected = {}
+    for k, text in enumerate(texts):
+        for no, passage in enumerate([*(text or "").split("\n"), *((text or "").split("\n\n") if "\n\n" in (text or "") else [])]):
+            own = pairs(passage)
+            best = max((max([dice(own, notice), *[dice(own[i:i + len(notice)], notice) for i in range(len(own)) if own[i] in notice]]), name)
+                       for name, notice in notices)
+            if best[0] >= 0.8:
+                expected[k, no] = best[1], round(best[0], 9)
+    rows = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert {(row.doc_id, row.passage_no): (row.license, round(row.dice, 9)) for row in rows} == expected
+    assert [expected.get(key, [None])[0] for key in ((0, 0), (1, 0), (5, 0), (6, 4))] == ["MIT", "MIT", "MIT", "GPL-3.0"]
+
+
 def test_fingerprints_compare_each_text_with_the_next(docs, nothing):
     texts = [text or "" for text in TEXTS]
     found = by_id(fingerprints.compare_with_next(docs))
