@@ -29,6 +29,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ledgermart.llm.textio import blocks, read_table, stored
 from ledgermart.llm.words import mixed, prefix_powers
@@ -177,7 +178,17 @@ def _by_document(docs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list
     return rows
 
 
-def _known_segments(table: pa.Table, common: int) -> pa.Table:
+def _shared(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Whether documents with different ids have the same key, for each row."""
+    order = np.lexsort((docs, keys))
+    starts = np.flatnonzero(np.append(True, np.diff(keys[order]) != 0)[:len(order)])
+    sizes = np.diff(np.append(starts, len(order)))
+    several = np.empty(len(order), bool)
+    several[order] = np.repeat(docs[order[starts]] < docs[order[starts + sizes - 1]], sizes)
+    return several
+
+
+def _known_segments(table: pa.Table, common: int, row_bits: int = 0) -> pa.Table:
     """What a bucket's anchors tell each document: its copied segments, and those to compare byte by byte."""
     docs = _unplaned(table.column("docs"), "<i8")
     hashes = np.frombuffer(b"".join(table.column("hashes").to_pylist()), "<u4")
@@ -186,12 +197,11 @@ def _known_segments(table: pa.Table, common: int) -> pa.Table:
     docs, hashes, digests = docs[order], hashes[order], digests[order]
     new_anchor = np.diff(hashes.astype(np.int64), prepend=-1) != 0
     new = new_anchor | np.append(True, digests[1:] != digests[:-1])[:len(docs)]
-    copied = docs > docs[new][np.cumsum(new) - 1]
-    one = np.flatnonzero(new)
+    owners = docs >> row_bits
+    copied = owners > owners[new][np.cumsum(new) - 1]
+    one = np.flatnonzero(~copied & (new | (np.diff(docs, prepend=docs[:1]) != 0)))
     anchor = np.cumsum(new_anchor)[one] - 1
-    bounds = np.flatnonzero(np.diff(anchor, prepend=-1))
-    several = (np.minimum.reduceat(docs[one], bounds) < np.maximum.reduceat(docs[one], bounds))[anchor] if len(one) \
-        else np.zeros(0, bool)
+    several = _shared(anchor, owners[one])
     often = np.bincount(anchor, minlength=1)[anchor] > common
     kind = np.where(copied, 0, -1)
     kind[one[several]] = 1 + often[several]
@@ -282,31 +292,29 @@ def first_documents(around: np.ndarray, before: np.ndarray, after: np.ndarray, d
     """For each row and start column, the smallest document whose row holds the same string."""
     never = np.iinfo(np.int64).max
     first = np.full((len(around), BEFORE + 1), never)
-    merged: list[tuple[np.ndarray, np.ndarray, np.ndarray, slice]] = []
+    merged: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
     columns = np.arange(BEFORE + 1)
     for start in range(0, len(around), shard):
         rows = slice(start, start + shard)
         ranks = string_ranks(around[rows], before[rows], after[rows])
-        real = (columns >= BEFORE - before[rows, None]) & (columns - BEFORE + LENGTH <= after[rows, None])
-        owners = np.where(real, docs[rows, None], never)
-        least = np.full(ranks.max(initial=0) + 1, never)
-        np.minimum.at(least, ranks.ravel(), owners.ravel())
-        if len(around) > shard:
-            sample = np.zeros(len(least), np.int64)
-            sample[ranks.ravel()] = np.arange(ranks.size)
-            row, column = np.divmod(sample, BEFORE + 1)
-            strings = around[rows][row[:, None], column[:, None] + np.arange(LENGTH)]
-            merged.append((np.ascontiguousarray(strings).view(f"S{LENGTH}").ravel(), least, ranks, rows))
-        else:
-            first[rows] = np.where(real, least[ranks], never)
-    for strings, least, ranks, rows in merged:
+        row, column = np.nonzero((columns >= BEFORE - before[rows, None]) & (columns - BEFORE + LENGTH <= after[rows, None]))
+        ranks, row = ranks[row, column], row + start
+        used = np.bincount(ranks) > 0  # other columns have ranks too, which mean nothing
+        ranks = (np.cumsum(used) - 1)[ranks]
+        least, sample = np.full(np.count_nonzero(used), never), np.zeros(np.count_nonzero(used), np.int64)
+        np.minimum.at(least, ranks, docs[row])
+        sample[ranks] = np.arange(len(ranks))
+        place = row * (BEFORE + 1) + column
+        strings = around[row[sample][:, None], column[sample][:, None] + np.arange(LENGTH)] if len(around) > shard \
+            else np.zeros((0, LENGTH), np.uint8)
+        merged.append((np.ascontiguousarray(strings).view(f"S{LENGTH}").ravel(), least, ranks, place))
+    for k, (strings, least, ranks, place) in enumerate(merged):
         known = least.copy()
-        for others, their, _, at in merged:
-            if at != rows:
-                place = np.minimum(np.searchsorted(others, strings), len(others) - 1)
-                known = np.where(others[place] == strings, np.minimum(known, their[place]), known)
-        real = (columns >= BEFORE - before[rows, None]) & (columns - BEFORE + LENGTH <= after[rows, None])
-        first[rows] = np.where(real, known[ranks], never)
+        for j, (others, their, _, _) in enumerate(merged):
+            if j != k and len(others):
+                at = np.minimum(np.searchsorted(others, strings), len(others) - 1)
+                known = np.where(others[at] == strings, np.minimum(known, their[at]), known)
+        first.ravel()[place] = known[ranks]
     return first
 
 
@@ -322,7 +330,7 @@ def string_digests(strings: np.ndarray) -> np.ndarray:
     return digests
 
 
-def _repeated_starts(buckets: int):
+def _repeated_starts(buckets: int, row_bits: int = 0):
     """Where in each document strings stand that a document with a smaller id in the bucket holds too.
 
     Strings of common anchors may stand in other buckets as well. Those of the first document here are
@@ -333,11 +341,12 @@ def _repeated_starts(buckets: int):
         places = _unplaned(table.column("places"), "<u4").reshape(-1, 4).astype(np.int64)
         around = np.frombuffer(b"".join(table.column("bytes").to_pylist()), np.uint8).reshape(-1, AROUND)
         first = first_documents(around, places[:, 1], places[:, 2], docs)
-        row, column = np.nonzero(first < docs[:, None])
+        first, owners = first >> row_bits, docs >> row_bits
+        row, column = np.nonzero(first < owners[:, None])
         start = places[row, 0] - BEFORE + column
         rows = [(*found, *[None] * 4) for found in _by_document(docs[row], start, start + LENGTH)]
         common = np.flatnonzero(places[:, 3])
-        row, column = np.nonzero(first[common] == docs[common, None])
+        row, column = np.nonzero(first[common] == owners[common, None])
         row = common[row]
         start = (places[row, 0] - BEFORE + column).astype("<u4")
         digests = string_digests(around[row[:, None], column[:, None] + np.arange(LENGTH)])
@@ -348,14 +357,15 @@ def _repeated_starts(buckets: int):
     return run
 
 
-def _repeated_elsewhere(table: pa.Table) -> pa.Table:
+def _repeated_elsewhere(table: pa.Table, row_bits: int = 0) -> pa.Table:
     """Of the listed strings of one bucket, those that a document with a smaller id holds too."""
     docs = _unplaned(table.column("docs"), "<i8")
     starts = np.frombuffer(b"".join(table.column("starts").to_pylist()), "<u4").astype(np.int64)
     digests = np.frombuffer(b"".join(table.column("strings").to_pylist()), "<u8").reshape(-1, 2)
     order = np.lexsort((docs, *digests.T))
     new = np.append(True, (digests[order[1:]] != digests[order[:-1]]).any(1))[:len(order)]
-    later = order[docs[order] > docs[order[new]][np.cumsum(new) - 1]]
+    owners = docs[order] >> row_bits
+    later = order[owners > owners[new][np.cumsum(new) - 1]]
     return _table(_SPANS, _by_document(docs[later], starts[later], starts[later] + LENGTH))
 
 
@@ -391,41 +401,46 @@ def remove_repeated_passages(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES,
 
     Every byte goes that lies in a string of 50 bytes which also starts in a document with a smaller id. Strings
     are judged on the texts as given. Null text counts as empty, and rows without an id keep their text. Rows that
-    share an id count as documents that follow each other in the order of their texts' digests. Whole copies are
-    set aside first, so they add nothing to the search. Anchors that stand more than ``common`` times are spread
-    over all buckets, which changes no result.
+    share an id take nothing from each other, since none has a smaller one. Whole copies are set aside first, so they
+    add nothing to the search. Anchors with more than ``common`` different segments are spread over all buckets, which
+    changes no result.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     known = texts.where("doc_id is not null")
-    if known.groupBy("doc_id").count().where("count > 1").isEmpty():
+    most = known.groupBy("doc_id").count().agg(F.max("count")).first()[0] or 1
+    if most == 1:
         return _remove_repeated(texts, bucket_bytes, common)
-    placed = number_rows(known.withColumn("digest", F.md5(F.coalesce("text", F.lit("")).cast("binary"))),
-                         ["doc_id", "digest"], "place", id_type="bigint")
-    placed = stored(placed.select("place", "doc_id", "text"))
+    row_bits = most.bit_length()
+    ranks = number_rows(known.select("doc_id").distinct(), ["doc_id"], "rank", id_type="bigint")
+    row = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.md5(F.col("text").cast("binary"))))
+    placed = stored(known.withColumn("row", row).join(ranks, "doc_id").select(
+        (F.shiftleft("rank", row_bits) + F.col("row")).alias("place"), "doc_id", "text"))
     rows = placed.select(F.col("place").alias("doc_id"), "text").unionByName(texts.where("doc_id is null"))
-    found = _remove_repeated(rows, bucket_bytes, common).withColumnRenamed("doc_id", "place")
+    found = _remove_repeated(rows, bucket_bytes, common, row_bits).withColumnRenamed("doc_id", "place")
     return found.join(placed.select("place", "doc_id"), "place", "left").select("doc_id", *_RESULT.names[1:])
 
 
-def _remove_repeated(texts: DataFrame, bucket_bytes: int, common: int) -> DataFrame:
-    """The result for texts whose ids differ."""
+def _remove_repeated(texts: DataFrame, bucket_bytes: int, common: int, row_bits: int = 0) -> DataFrame:
+    """The result for texts whose ids differ. The last ``row_bits`` bits only tell rows of one document apart."""
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(8, math.ceil(total / bucket_bytes))
     ids = texts.where("doc_id is not null").select("doc_id", F.md5(F.col("text").cast("binary")).alias("digest"))
     firsts = ids.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
-    copies = ids.join(firsts, "digest").where("doc_id > first_id").select("doc_id", F.lit(True).alias("copy"))
+    copies = ids.join(firsts, "digest").where(
+        F.shiftright("doc_id", row_bits) > F.shiftright("first_id", row_bits)).select("doc_id", F.lit(True).alias("copy"))
     copies = stored(copies)
     packed = texts.mapInArrow(_pack, "doc_id bigint,packed binary")
     listed = texts.where("doc_id is not null").join(copies, "doc_id", "left_anti").mapInArrow(
         _list_anchors(buckets), _ddl(_ANCHORS))
-    known = listed.groupBy("bucket").applyInArrow(lambda table: _known_segments(table, common), _ddl(_KNOWN))
+    known = listed.groupBy("bucket").applyInArrow(lambda table: _known_segments(table, common, row_bits), _ddl(_KNOWN))
     lists = known.groupBy("doc_id").agg(*[F.collect_list(name).alias(name) for name in _KNOWN.names[1:]])
     buckets *= 2
     segments = stored(packed.where("doc_id is not null").join(lists, "doc_id").select(
         "doc_id", "packed", *_KNOWN.names[1:]).mapInArrow(_list_segments(buckets), _ddl(_SEGMENTS)))
     found = stored(segments.where("bucket is not null").groupBy("bucket").applyInArrow(
-        _repeated_starts(buckets), _ddl(_FOUND)))
-    elsewhere = found.where("bucket is not null").groupBy("bucket").applyInArrow(_repeated_elsewhere, _ddl(_SPANS))
+        _repeated_starts(buckets, row_bits), _ddl(_FOUND)))
+    elsewhere = found.where("bucket is not null").groupBy("bucket").applyInArrow(
+        lambda table: _repeated_elsewhere(table, row_bits), _ddl(_SPANS))
     spans = elsewhere
     for part in (segments, found):
         spans = spans.unionByName(part.where("bucket is null").select("doc_id", "spans"))

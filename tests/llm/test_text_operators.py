@@ -101,11 +101,11 @@ def test_repeated_passages_match_a_search_for_every_string(docs, nothing):
 
 def test_rows_that_share_an_id_are_judged_apart(spark):
     own = "a text of its own that no other row has, longer than fifty bytes"
-    rows = [(1, SHARED), (5, own), (5, SHARED), (5, None), (5, own), (None, SHARED), (7, own[:20])]
+    rows = [(1, SHARED), (5, own), (5, SHARED), (5, None), (5, own), (None, SHARED), (7, own[:20]), (8, own)]
     found = repeated_passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id int, text string"))
     left = sorted((r.doc_id or 0, r.n_bytes, r.n_removed) for r in found.collect())
     assert left == sorted([(1, len(SHARED), 0), (5, len(own), 0), (5, len(SHARED), len(SHARED)), (5, 0, 0),
-                           (5, len(own), len(own)), (0, len(SHARED), 0), (7, 20, 0)])
+                           (5, len(own), 0), (0, len(SHARED), 0), (7, 20, 0), (8, len(own), len(own))])
 
 
 def test_common_passages_spread_over_buckets_without_loss(spark):
@@ -135,6 +135,30 @@ def test_shards_of_surroundings_merge_without_loss():
     assert (whole == parts).all() and (whole[30:] < 30).all()
 
 
+def test_shards_merge_strings_of_cut_surroundings():
+    pick = np.random.default_rng(6)
+    pool = pick.integers(97, 99, 300).astype(np.uint8)
+    middle, width = repeated_passages.BEFORE, repeated_passages.LENGTH
+    before = pick.integers(0, middle + 1, 60)
+    after = pick.integers(width - before, width + 1)
+    around = np.zeros((60, repeated_passages.AROUND), np.uint8)
+    docs = pick.integers(0, 20, 60)
+    least, never = {}, np.iinfo(np.int64).max
+    places = [(row, column) for row in range(60)
+              for column in range(middle - before[row], middle + min(after[row] - width, 0) + 1)]
+    for row in range(60):
+        start = 10 * pick.integers(0, 5)
+        around[row, middle - before[row]:middle + after[row]] = pool[start:start + before[row] + after[row]]
+    for row, column in places:
+        string = around[row, column:column + width].tobytes()
+        least[string] = min(least.get(string, never), docs[row])
+    expected = np.full((60, middle + 1), never)
+    for row, column in places:
+        expected[row, column] = least[around[row, column:column + width].tobytes()]
+    for size in (7, 100):
+        assert (repeated_passages.first_documents(around, before, after, docs, size) == expected).all()
+
+
 def test_packing_places_every_token_once(docs, nothing):
     path = tokenizer_file("word_bpe_49k.json")
     plain = Tokenizer.from_file(path)
@@ -167,6 +191,7 @@ def test_related_documents_meet_in_one_shard(spark):
     assert all(a % 400 == b % 400 for a, b in zip(order[::2], order[1::2]))
 
 
+
 def test_neighbours_go_on_after_the_first_are_used():
     terms = [np.array([k % 2, 2 + k % 2]) for k in range(400)]
     pieces = list(packing.pack([1] * 400, packing.LexicalIndex(terms), 200))
