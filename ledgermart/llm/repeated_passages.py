@@ -8,10 +8,12 @@ string share its anchor, so segments meet in buckets by anchor, in three steps:
 
 1. Segments are compared by digest. All but the first of equal ones are copies
    as a whole, which settles the inside of passages.
-2. Where one anchor has different segments, as at the ends of passages, the
-   bytes of the first document of each travel. Bounded shards sort all their
-   suffixes, binary search merges the shards, and every string learns the first
-   document that holds it.
+2. Where one anchor has different segments, as at the ends of passages, those
+   may share a string that also share the bytes on one side of the anchor: half
+   of a string's other bytes at least lie on one side. The bytes of the first
+   document of each travel. Bounded shards sort all their suffixes, binary
+   search merges the shards, and every string learns the first document that
+   holds it.
 3. An anchor with very many different segments would fill one bucket, so its
    segments travel by document instead. Each bucket then names one document per
    string, and these few meet again by string.
@@ -39,6 +41,7 @@ LENGTH = 50
 ANCHOR = 16
 BEFORE = LENGTH - ANCHOR
 AROUND = BEFORE + LENGTH
+SIDE = BEFORE // 2
 BUCKET_BYTES = 4 << 20
 
 #: Hashes and their minima take about a hundred times the room of the text.
@@ -54,7 +57,11 @@ _BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F
 
 @dataclass
 class Anchors:
-    """Anchors in order: their text, place and hash, the first and last start of their strings, the segment's digest."""
+    """Anchors in order: their text, place and hash, the first and last start of their strings, the segment's digest.
+
+    ``left`` and ``right`` are hashes of the anchor with ``SIDE`` more bytes on that side. Strings that are equal
+    have one of them in common. Where no string of a segment holds these bytes, the digest stands for them.
+    """
 
     text: np.ndarray
     place: np.ndarray
@@ -62,6 +69,8 @@ class Anchors:
     first: np.ndarray
     last: np.ndarray
     digest: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
 
 
 def anchors(texts: list[bytes]) -> Anchors:
@@ -72,7 +81,7 @@ def anchors(texts: list[bytes]) -> Anchors:
     n = len(data) - 2 * LENGTH
     starts = np.flatnonzero(np.arange(n) + LENGTH <= np.repeat(ends, sizes))
     if not len(starts):
-        return Anchors(*(np.zeros(0, kind) for kind in ("i8", "i8", "u8", "i8", "i8", "u8")))
+        return Anchors(*(np.zeros(0, kind) for kind in ("i8", "i8", "u8", "i8", "i8", "u8", "u4", "u4")))
     words = np.ndarray(n + LENGTH, "<u8", data, strides=(1,))
     hashes = mixed(mixed(words[:-8]) * np.uint64(3) + words[8:])
     least = (hashes & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(hashes), dtype=np.uint64)
@@ -89,9 +98,14 @@ def anchors(texts: list[bytes]) -> Anchors:
     totals = np.zeros(n + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[np.frombuffer(data, np.uint8, n)] * up[:-1], out=totals[1:])
     digest = mixed((totals[last + LENGTH] - totals[first]) * down[first] + (last - first).astype(np.uint64))
+    sides = []
+    for start, held in ((place - SIDE, first <= place - SIDE), (place, last >= place - SIDE)):
+        start = np.where(held, start, 0)
+        end = np.where(held, start + ANCHOR + SIDE, 0)
+        sides.append(np.where(held, mixed((totals[end] - totals[start]) * down[start]), digest).astype("<u4"))
     text = np.searchsorted(ends, place, "right")
     offset = (ends - sizes)[text]
-    return Anchors(text, place - offset, hashes[place], first - offset, last - offset, digest)
+    return Anchors(text, place - offset, hashes[place], first - offset, last - offset, digest, *sides)
 
 
 def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
@@ -129,7 +143,8 @@ def _table(schema: pa.Schema, rows: list[tuple]) -> pa.Table:
         else schema.empty_table()
 
 
-_ANCHORS = pa.schema([("bucket", pa.int64()), ("docs", pa.binary()), ("hashes", pa.binary()), ("digests", pa.binary())])
+_ANCHORS = pa.schema([("bucket", pa.int64()), ("docs", pa.binary()), ("hashes", pa.binary()), ("digests", pa.binary()),
+                     ("sides", pa.binary())])
 _KNOWN = pa.schema([("doc_id", pa.int64()), ("copied", pa.binary()), ("open", pa.binary()), ("common", pa.binary())])
 _SPANS = pa.schema([("doc_id", pa.int64()), ("spans", pa.binary())])
 _SEGMENTS = pa.schema([*_SPANS, ("bucket", pa.int64()), ("docs", pa.binary()), ("places", pa.binary()), ("bytes", pa.binary())])
@@ -157,7 +172,9 @@ def _list_anchors(buckets: int):
         for block in blocks(batches, max_bytes=BLOCK_BYTES):
             ids = block.column(0).to_numpy(zero_copy_only=False)
             found = anchors(_texts(block))
-            rows = [(bucket, _planes(ids[found.text[k]]), found.hash[k].astype("<u4").tobytes(), found.digest[k].tobytes())
+            sides = np.stack([found.left, found.right], axis=1)
+            rows = [(bucket, _planes(ids[found.text[k]]), found.hash[k].astype("<u4").tobytes(), found.digest[k].tobytes(),
+                     sides[k].tobytes())
                     for bucket, k in _parts(_bucket(found.hash, buckets))]
             yield from _table(_ANCHORS, rows).to_batches()
 
@@ -193,16 +210,19 @@ def _known_segments(table: pa.Table, common: int, row_bits: int = 0) -> pa.Table
     docs = _unplaned(table.column("docs"), "<i8")
     hashes = np.frombuffer(b"".join(table.column("hashes").to_pylist()), "<u4")
     digests = np.frombuffer(b"".join(table.column("digests").to_pylist()), "<u8")
+    sides = np.frombuffer(b"".join(table.column("sides").to_pylist()), "<u4").reshape(-1, 2)
     order = np.lexsort((docs, digests, hashes))
-    docs, hashes, digests = docs[order], hashes[order], digests[order]
+    docs, hashes, digests, sides = docs[order], hashes[order], digests[order], sides[order]
     new_anchor = np.diff(hashes.astype(np.int64), prepend=-1) != 0
     new = new_anchor | np.append(True, digests[1:] != digests[:-1])[:len(docs)]
     owners = docs >> row_bits
     copied = owners > owners[new][np.cumsum(new) - 1]
     one = np.flatnonzero(~copied & (new | (np.diff(docs, prepend=docs[:1]) != 0)))
     anchor = np.cumsum(new_anchor)[one] - 1
-    several = _shared(anchor, owners[one])
-    often = np.bincount(anchor, minlength=1)[anchor] > common
+    several = np.zeros(len(one), bool)
+    for side in sides[one].T:
+        several |= _shared((anchor.astype(np.uint64) << np.uint64(32)) | side, owners[one])
+    often = np.bincount(anchor[several], minlength=len(one))[anchor] > common
     kind = np.where(copied, 0, -1)
     kind[one[several]] = 1 + often[several]
     keep = np.flatnonzero(kind >= 0)
