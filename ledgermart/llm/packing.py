@@ -9,9 +9,11 @@ opens the next window.
 from __future__ import annotations
 
 import math
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from ledgermart.llm.textio import blocks, read_table, texts_of, tokenizer_file
-from ledgermart.llm.tokens import BEFORE_MARK, WordEncoder, checksums
+from ledgermart.llm.tokens import WordEncoder
+from ledgermart.llm.words import prefix_powers, split_words
 
 WINDOW = 4096
 END_OF_DOCUMENT = 2
@@ -29,9 +32,11 @@ SHARD_BYTES = 4 << 20
 SHARD_DOCS = 4000
 NEIGHBOURS = 64
 
-#: Frequencies of terms come from about so many documents, and so many characters of each.
-SAMPLE_DOCS = 10_000
-SAMPLE_CHARS = 2000
+#: A term leads documents to a shard if at least one in so many documents has it. That bounds the list of such terms.
+RAREST_SHARE = 5000
+COUNTED_BYTES = 64 << 20
+COUNTED_AT_ONCE = 1 << 20
+MOST_WAITING = 4_000_000
 
 
 class LexicalIndex:
@@ -119,30 +124,91 @@ def pack(lengths: list[int], index: LexicalIndex, window: int = WINDOW,
 
 @dataclass
 class RareTerms:
-    """Terms of a sample, the rarest first, by their checksums, and over how many parts their documents spread."""
+    """Terms, the rarest first, by their hashes, and over how many parts their documents spread."""
 
-    checksums: np.ndarray
+    hashes: np.ndarray
     parts: np.ndarray
 
-    def ranks(self, checksums: np.ndarray) -> np.ndarray:
-        """The place of each term in the order of frequency; the last place is that of all unknown terms."""
-        order = np.argsort(self.checksums, kind="stable")
-        if not len(order):
-            return np.zeros(len(checksums), np.int64)
-        at = order[np.minimum(np.searchsorted(self.checksums, checksums, sorter=order), len(order) - 1)]
-        return np.where(self.checksums[at] == checksums, at, len(order))
+    def __post_init__(self):
+        self.order = np.argsort(self.hashes, kind="stable")
+        self.sorted = self.hashes[self.order]
+
+    def ranks(self, words: list[str]) -> np.ndarray:
+        """The place of each word's term in the order of frequency; the last place is that of all other terms."""
+        hashes = term_hashes(words)
+        if not len(self.sorted):
+            return np.zeros(len(hashes), np.int64)
+        at = np.minimum(np.searchsorted(self.sorted, hashes), len(self.sorted) - 1)
+        return np.where(self.sorted[at] == hashes, self.order[at], len(self.sorted))
+
+
+def term_hashes(words: list[str]) -> np.ndarray:
+    """A word's term is its first run of letters and digits, without marks before it, or else its marks."""
+    found = split_words(words)
+    hashes = np.zeros(len(words), np.uint32)
+    for kind in (2, 1):
+        own = np.flatnonzero(found.kind == kind)[::-1]  # of several values, the last one stays
+        hashes[found.text[own]] = found.hash[own].astype(np.uint32)
+    return hashes
+
+
+def _counts(terms: np.ndarray, numbers: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Each term once, with the sum of its numbers, which are 1 by default."""
+    if numbers is None:
+        terms = np.sort(terms)
+    else:
+        order = np.argsort(terms)
+        terms, numbers = terms[order], numbers[order]
+    starts = np.flatnonzero(np.append(True, terms[1:] != terms[:-1])[:len(terms)])
+    if numbers is None:
+        return terms[starts], np.diff(np.append(starts, len(terms)))
+    return terms[starts], np.add.reduceat(numbers, starts) if len(starts) else numbers
+
+
+def _count_terms(buckets: int):
+    """In how many documents each term occurs, by a bucket that depends on the term."""
+    def run(batches):
+        powers, waiting = prefix_powers(2 * COUNTED_AT_ONCE), []
+        counted = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        for block in blocks(batches, max_bytes=COUNTED_AT_ONCE):
+            texts = [text if text.isascii() else unicodedata.normalize("NFC", text).lower() for text in texts_of(block)]
+            words = split_words(texts, powers)
+            keys = (words.text.astype(np.uint64) << np.uint64(32)) | (words.hash & np.uint64(0xFFFFFFFF))
+            keys.sort()
+            waiting.append(keys[np.append(True, keys[1:] != keys[:-1])[:len(keys)]].astype(np.uint32))
+            if sum(map(len, waiting)) > max(MOST_WAITING, len(counted[0])):
+                counted, waiting = _counts(*map(np.append, counted, _counts(np.concatenate(waiting)))), []
+        terms, numbers = _counts(*map(np.append, counted, _counts(np.concatenate([counted[0][:0], *waiting]))))
+        bounds = np.searchsorted(terms, np.arange(buckets + 1, dtype=np.uint64) * np.uint64((1 << 32) // buckets + 1))
+        parts = [slice(a, b) for a, b in zip(bounds, bounds[1:])]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(range(buckets), pa.int64()), pa.array([terms[k].tobytes() for k in parts], pa.binary()),
+             pa.array([numbers[k].tobytes() for k in parts], pa.binary())], names=["bucket", "terms", "numbers"])
+
+    return run
+
+
+def find_rare_terms(docs: DataFrame, shard_docs: int = SHARD_DOCS, rarest_share: int = RAREST_SHARE) -> RareTerms:
+    """How many documents have each term, counted over the whole texts of all documents.
+
+    Terms of at least two documents and one in ``rarest_share`` are listed: rarer ones would part documents into
+    groups too small to fill a sequence.
+    """
+    total, size = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    least = max(2, math.ceil(total / rarest_share))
 
+    def common(table: pa.Table) -> pa.Table:
+        terms, numbers = _counts(*[np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+                                   for name, kind in (("terms", np.uint32), ("numbers", np.int64))])
+        return pa.table({"term": terms[numbers >= least].astype(np.int64), "n": numbers[numbers >= least]})
 
-def find_rare_terms(docs: DataFrame, shard_docs: int = SHARD_DOCS) -> RareTerms:
-    """How frequent terms are in a sample of bounded size. It only decides which documents meet and drops none."""
-    total = docs.count()
-    share = min(1.0, SAMPLE_DOCS / max(1, total))
-    sample = docs.where(F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(1_000_000)) < math.ceil(share * 1_000_000))
-    apart = F.regexp_replace(F.lower(F.substring("text", 1, SAMPLE_CHARS)), BEFORE_MARK, "$1 $2")
-    found = (sample.select(F.explode(F.array_distinct(F.split(apart, r"\s+"))).alias("term")).where("term != ''")
-             .groupBy("term").agg(F.count("*").alias("n")).where("n > 1").sort("n", "term").toArrow())
-    parts = np.ceil(found.column("n").to_numpy() / share / shard_docs).astype(np.int64)
-    return RareTerms(checksums(found.column("term").to_pylist()), np.append(parts, max(1, math.ceil(total / shard_docs))))
+    counted = docs.select("text").mapInArrow(_count_terms(max(8, math.ceil(size / COUNTED_BYTES))),
+                                             "bucket bigint,terms binary,numbers binary")
+    found = counted.groupBy("bucket").applyInArrow(common, "term bigint,n bigint").toArrow()
+    terms, numbers = (found.column(name).to_numpy() for name in ("term", "n"))
+    order = np.lexsort((terms, numbers))
+    parts = np.ceil(numbers[order] / shard_docs).astype(np.int64)
+    return RareTerms(terms[order].astype(np.uint32), np.append(parts, max(1, math.ceil(total / shard_docs))))
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str, rare: RareTerms | None = None) -> DataFrame:
@@ -158,6 +224,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, rare: RareTerms | Non
 
     def run(batches):
         encoder = WordEncoder(tokenizer_path)
+        known, ranks = encoder.numbers, np.zeros(0, np.int64)
         width = "<u2" if encoder.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         for block in blocks(batches):
             ids, numbers = encoder.encode(texts_of(block))
@@ -166,7 +233,10 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, rare: RareTerms | Non
                        pa.array([encoder.checksums[own].tobytes() for own in numbers], pa.binary()),
                        pa.array(map(len, ids), pa.int64())]
             if rare:
-                ranks, none = rare.ranks(encoder.checksums), len(rare.checksums)
+                none = len(rare.hashes)
+                if encoder.numbers is not known:  # the encoder has forgotten its words
+                    known, ranks = encoder.numbers, ranks[:0]
+                ranks = np.append(ranks, rare.ranks([*islice(known, len(ranks), None)]))
                 rarest = np.full((len(numbers), 2), none)
                 for k, own in enumerate(numbers):
                     own = ranks[own]

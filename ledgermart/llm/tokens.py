@@ -13,11 +13,10 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer, normalizers
 
 #: What makes a text's ids depend on more than its single words in lower case: marks that combine across letters,
-#: control characters that only some definitions count as white space, and a letter whose lower case has two forms.
-#: The first control character also separates words while they are encoded.
-_IRREGULAR = re.compile("[\u0300-\u036f\x01\x1c-\x1f\u03a3]")
+#: control characters that only some definitions count as white space, a letter whose lower case has two forms, and the
+#: start of special tokens. The first control character also separates words while they are encoded.
+_IRREGULAR = "[\u0300-\u036f\x01\x1c-\x1f\u03a3]|<\\|"
 _SEPARATOR = "\x01"
-_SPECIAL = "<|"
 _LETTERS = re.compile("[a-z\u00e0-\u00f6\u00f8-\u00ff]+")
 #: Letters never share an id with a mark after them, so both are looked up apart: far fewer distinct words remain.
 BEFORE_MARK = r"([\pL\pN])([!-/:-@\[-`{-~])"
@@ -115,9 +114,10 @@ class WordEncoder:
         ends = np.cumsum(sizes)
         every = self.ids[np.repeat(self.starts[number] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
         ends = np.append(0, ends)[bounds]
+        whole = pc.match_substring_regex(pa.array(texts, pa.large_string()), _IRREGULAR).to_numpy(zero_copy_only=False)
         for k, text in enumerate(texts):
             numbers.append(number[bounds[k]:bounds[k + 1]] if plain[k] else number[:0])
-            if _SPECIAL in text or _IRREGULAR.search(text):
+            if whole[k]:
                 ids.append(self._encode_whole(text))
             else:
                 ids.append(every[ends[k]:ends[k + 1]] if plain[k] else every[:0])

@@ -38,10 +38,11 @@ def prefix_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
-def split_words(texts: list[str]) -> Words:
+def split_words(texts: list[str], powers: tuple[np.ndarray, np.ndarray] | None = None) -> Words:
     """Words are runs of letters and digits or runs of punctuation, compared in lower case for ASCII letters.
 
-    Sums of byte values times powers of an odd base give every word's hash from two running totals.
+    Sums of byte values times powers of an odd base give every word's hash from two running totals. ``powers`` are
+    those of :func:`prefix_powers`, for callers with many blocks.
     """
     raw = [text.encode("utf-8", "replace").lower() for text in texts]
     data = np.frombuffer(b"\n".join(raw) + b"\n", np.uint8)
@@ -50,10 +51,10 @@ def split_words(texts: list[str]) -> Words:
     ends_all = np.append(change[1:], len(data))
     inside = kinds[change] > 0
     starts, ends = change[inside], ends_all[inside]
-    up, down = prefix_powers(len(data) + 1)
+    up, down = powers if powers and len(powers[0]) > len(data) else prefix_powers(len(data) + 1)
     values = mixed(np.arange(1, 257, dtype=np.uint64) * _MIX)
     totals = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(values[data] * up[:-1], out=totals[1:])
+    np.cumsum(values[data] * up[:len(data)], out=totals[1:])
     hashes = mixed((totals[ends] - totals[starts]) * down[starts])
     bounds = np.cumsum([len(x) + 1 for x in raw]) if raw else np.zeros(0, np.int64)
     text = np.searchsorted(bounds, starts, "right")

@@ -192,6 +192,13 @@ def test_related_documents_meet_in_one_shard(spark):
 
 
 
+def test_terms_are_counted_over_whole_texts(spark):
+    rows = [(k, "the same start " * 300 + f"topic{k // 2}, own{k}") for k in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    dealt = packing.deal_by_content(docs, tokenizer_file("word_bpe_49k.json")).collect()
+    rarest = {row.doc_id: row.rarest for row in dealt}
+    assert len(set(rarest.values())) == 10 and all(rarest[k] == rarest[k + 1] for k in range(0, 20, 2))
+
 def test_neighbours_go_on_after_the_first_are_used():
     terms = [np.array([k % 2, 2 + k % 2]) for k in range(400)]
     pieces = list(packing.pack([1] * 400, packing.LexicalIndex(terms), 200))
