@@ -153,3 +153,14 @@ def test_full_load_registers_the_warehouse_for_sql(spark, small_dir):
     names = {t.name for t in spark.catalog.listTables()}
     assert {"staging_stg_gl_ledger_entries", "mart_fact_gl_entries", "v_plan_actual_vendor"} <= names
     assert spark.sql("SELECT count(*) FROM mart_dim_date").collect()[0][0] > 0
+
+
+def test_a_warehouse_keeps_generated_methods_small_enough_to_compile(spark, tmp_path):
+    key = "spark.sql.codegen.hugeMethodLimit"
+    spark.conf.unset(key)
+    Warehouse(spark, str(tmp_path))
+    assert int(spark.conf.get(key)) == 8000
+    spark.conf.set(key, "20000")
+    Warehouse(spark, str(tmp_path))
+    assert int(spark.conf.get(key)) == 20000
+    spark.conf.unset(key)
