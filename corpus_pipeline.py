@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from ledgermart.llm import language, mixing, near_duplicates, packing, personal_data
 from ledgermart.llm.textio import read_table, stored, tokenizer_file
 
+#: The columns that say in which block and at which place each document is read.
+ORDER = ("reading_block", "reading_place")
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language can't be told."""
     return language.keep_identified(docs)
@@ -30,11 +34,11 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat documents of small sources, at most twice, so that large ones weigh less.
 
-    Two more columns, the last ones, say in which block and at which place each is read.
+    The columns of ``ORDER`` follow as the last ones.
     """
     width = max(map(len, docs.columns))  # longer names than all others clash with none
     return mixing.mix_sources(docs).select(
-        "row.*", *[F.col(name).alias(f"reading_{name}".ljust(width + 1, "_")) for name in ("block", "place")])
+        "row.*", *[F.col(name).alias(column.ljust(width + 1, "_")) for name, column in zip(("block", "place"), ORDER)])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
