@@ -31,6 +31,18 @@ def test_clean_text_strips_unicode_space(spark):
     assert got == ["a", None, "x y", None, "z"]
 
 
+def test_clean_text_searches_white_space_only_where_it_can_be(spark):
+    values = ["a b", "\u3000a", "a\u3000", "é ", "é", "a\t", "\x7fa\x85", "~", "!", ""]
+    assert _one_col(spark, values, clean_text) == [v.strip() or None for v in values]
+    plan = spark.range(1).select(clean_text(F.lit("a").cast("string")))._jdf.queryExecution().analyzed().toString()
+    assert "CASE WHEN" in plan and plan.index(">= !") < plan.index("btrim")
+
+
+def test_text_that_only_resembles_a_plain_date_is_none(spark):
+    assert _one_col(spark, ["2026-1-1T0", "2026-10-1T", "2026-10- 1", "2026-10--1", "12026-1-12", "+202-10-12", "2023-02-29"],
+                    parse_date) == [None] * 7
+
+
 def test_dates_iso_then_month_first_then_day_first(spark):
     got = _one_col(spark, ["03.04.2024", "13.04.2024", "0001-01-01", "2024-02-30", "2026-06-16T00:00:00Z",
                            "01/31/2024", "n/a", "31.02.2025"], lambda c: parse_date(clean_text(c)))
