@@ -185,3 +185,15 @@ def test_new_vendors_are_numbered_above_the_target(spark):
 
     got = sorted((r["vendor_id"], r["vendor_no"], r["vendor_name"]) for r in merge_vendors(target, incoming).collect())
     assert got == [(1, "V1", "Alpha"), (5, "V5", "Epsilon"), (6, "V2", "C"), (7, "V3", "C")]
+
+
+def test_a_dimension_alone_equals_that_of_a_full_load(spark, small_dir, monkeypatch):
+    from ledgermart.plans import jobs
+
+    loaded = jobs.full_load(spark, small_dir)
+    monkeypatch.setattr(jobs, "full_load", None)  # one dimension needs no load of the mart
+    for name in ("dim_date", "dim_pnl_structure", "dim_gl_account", "dim_vendor", "dim_customer", "dim_project",
+                 "dim_cost_center"):
+        alone = getattr(jobs, name)(spark, small_dir)
+        assert alone.columns == loaded.mart(name).columns
+        assert sorted(map(repr, alone.collect())) == sorted(map(repr, loaded.mart(name).collect()))
