@@ -45,6 +45,15 @@ def test_refresh_matches_brute_force(spark, small_dir, landing, contract, job):
     assert got == brute_force_replay(spark, small_dir, landing, contract)
 
 
+def test_later_runs_share_one_scan_of_the_landing(spark, small_dir, monkeypatch):
+    from ledgermart.plans import staging
+
+    scanned, scan = [], staging.run_rows
+    monkeypatch.setattr(staging, "run_rows", lambda raw, day: scanned.append(day) or scan(raw, day))
+    stats = refresh_ledger_incremental(spark, small_dir, Warehouse(spark, new_warehouse(spark)), "gl_entries_raw")
+    assert len(stats) > 2 and scanned == [dt.date.fromisoformat(stats[0].extraction_date)]
+
+
 def test_restart_anywhere_gives_the_same_table(spark, small_dir):
     full = jobs.refresh_gl_entries_incremental(spark, small_dir).drop("loaded_at")
     for stops in [(1,), (2, 3), (1, 1, 4)]:
