@@ -47,7 +47,11 @@ def landing_stream(spark: SparkSession, folder: str, landing: str, max_files: in
 def start_staging_stream(spark: SparkSession, folder: str, warehouse: Warehouse, landing: str, checkpoint: str,
                          start_date: _dt.date = DEFAULT_START, lookback_days: int = DEFAULT_LOOKBACK,
                          available_now: bool = True) -> StreamingQuery:
-    """Stream a ledger landing into its staging table, run by run."""
+    """Stream a ledger landing into its staging table, run by run.
+
+    The stream itself carries only extraction times. They tell which runs have new rows, and these are read from the
+    files that hold them, not from the whole folder.
+    """
     contract = ENTITIES[landing]
     table = warehouse.staging(contract.table)
 
@@ -57,9 +61,12 @@ def start_staging_stream(spark: SparkSession, folder: str, warehouse: Warehouse,
         if first is not None:
             landed = spark.read.schema(LANDING_SCHEMAS[landing]).parquet(folder)
             landed = landed.where(F.col("extracted_at") >= F.lit(first).cast("date").cast("timestamp_ntz"))
+            file = F.col("_metadata.file_path")
+            landed = landed.where(file.isin([r[0] for r in landed.select(file).distinct().collect()]))
             replay_runs(table, contract, landed, runs_of(landed), start_date, lookback_days)
 
-    writer = landing_stream(spark, folder, landing).writeStream.foreachBatch(apply_batch).option(
+    times = landing_stream(spark, folder, landing).select("extracted_at")
+    writer = times.writeStream.foreachBatch(apply_batch).option(
         "checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -60,6 +60,20 @@ def test_stream_takes_late_parts_of_a_run(spark, small_dir, whole, tmp_path):
     assert rows(warehouse.read_staging(TABLE)) == whole
 
 
+def test_stream_reads_only_files_with_rows_of_the_new_run(spark, small_dir, tmp_path, monkeypatch):
+    from ledgermart.sources.landing import landing_runs, read_landing, run_rows
+    from ledgermart.streaming import ledger_streams
+
+    read, replay = [], ledger_streams.replay_runs
+    monkeypatch.setattr(ledger_streams, "replay_runs", lambda table, contract, landed, *rest: (
+        read.append(landed._jdf.queryExecution().optimizedPlan().toString()), replay(table, contract, landed, *rest)))
+    warehouse = Warehouse(spark, new_warehouse(spark))
+    for run, name in zip(landing_runs(spark, small_dir, LEDGER), ("first", "second")):
+        run_rows(read_landing(spark, small_dir, LEDGER), run.day).coalesce(1).write.parquet(f"{tmp_path}/in/{name}")
+        start_staging_stream(spark, f"{tmp_path}/in/*", warehouse, LEDGER, f"{tmp_path}/state").awaitTermination()
+    assert "/in/first/" in read[0] and "/in/second/" in read[1] and "/in/first/" not in read[1]
+
+
 def test_integers_are_cut_not_rounded(spark):
     cases = {"7.9999999": 7, "-7.9999999": -7, "7." + "9" * 30: 7, "-0." + "9" * 25: 0, "1.2345678e7": 12345678,
              "7.99999999999999999999999e0": 7, "79999999999999999999e-19": 7, "-12e-1": -1,
