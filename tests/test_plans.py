@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from ledgermart.operators.members import harvest_members
 from ledgermart.plans import facts as M
 from ledgermart.plans import jobs
 from ledgermart.plans import views as V
@@ -75,3 +76,14 @@ def test_conforming_is_one_narrow_stage(spark, small_dir):
     text = plan_text(staged_landing(spark, small_dir, "vendor_master", loaded_at=dt.datetime(2026, 1, 1)))
     assert "Exchange" not in text
     assert not any(n in text for n in PYTHON_NODES)
+
+
+def first_aggregate(df) -> str:
+    """The aggregate next to the scan, which sees every row."""
+    return [line for line in plan_text(df).split("\n") if "Aggregate(" in line][-1]
+
+
+def test_members_are_harvested_without_sorting_the_ledger(loaded):
+    gl = loaded.staging("stg_gl_ledger_entries")
+    found = harvest_members(gl, [("account", "gl_account_no", "gl_account_name"), ("project", "job_no", None)])
+    assert "HashAggregate(" in first_aggregate(found)
