@@ -46,6 +46,18 @@ def test_facts_stay_in_the_jvm_without_windows(fact_plans):
         assert "Window" not in text, name
 
 
+def test_entries_find_their_documents_without_being_sorted(spark):
+    entries = spark.createDataFrame([(1, "D1"), (2, "D2"), (3, None)], "entry_no bigint, document_no string")
+    partner = "entry_no bigint, document_no string, {} string, global_dimension_1_code string, global_dimension_2_code string"
+    vendors = spark.createDataFrame([(7, "D1", "V2", None, None), (6, "D1", "V1", "K", None)], partner.format("vendor_no"))
+    customers = spark.createDataFrame([(8, "D2", "C1", None, "P")], partner.format("customer_no"))
+    found = M.with_documents(entries, vendors, customers)
+    joins = [line for line in plan_text(found).split("\n") if "Join " in line]
+    assert "ShuffledHashJoin" in joins[0]
+    assert {(r["entry_no"], r["v_vendor_no"], r["c_customer_no"]) for r in found.collect()} == {
+        (1, "V1", None), (2, None, "C1"), (3, None, None)}
+
+
 def test_views_and_reports_stay_in_the_jvm(loaded):
     for name in V.VIEWS:
         text = plan_text(loaded.view(name))
